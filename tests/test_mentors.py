@@ -1,0 +1,25 @@
+import pytest
+
+from tests.compare import assert_same
+from tutorgrid.operators import mentors as M
+from tutorgrid.operators import reference_sql
+
+REPORTS = {
+    "mentor_directory": M.mentor_directory_job,
+    "mentor_ratings": M.mentor_ratings_job,
+    "recent_reviews": M.recent_reviews_job,
+    "mentor_detail": M.mentor_detail_job,
+    "open_slots": M.open_slots_job,
+    "mentor_calendar": M.mentor_calendar_job,
+    "mentor_stack_facets": M.mentor_stack_facets_job,
+    "admin_mentors": M.admin_mentors_job,
+    "mentor_earnings": M.mentor_earnings_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, name, folder):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(REPORTS[name](spark, root), root, reference_sql(name))
