@@ -1,0 +1,32 @@
+import os
+
+import pytest
+
+from tests.compare import assert_same
+from tutorgrid.operators import courses as C
+from tutorgrid.operators import payments as P
+from tutorgrid.operators import reference_sql
+
+REPORTS = {
+    "course_catalog": C.course_catalog_job,
+    "course_detail": C.course_detail_job,
+    "course_stack_facets": C.course_stack_facets_job,
+    "instructor_courses": C.instructor_courses_job,
+    "admin_courses": C.admin_courses_job,
+    "course_roster": C.course_roster_job,
+    "student_enrollments": C.student_enrollments_job,
+    "latest_payment": P.latest_payment_job,
+    "purchase_paid_flags": P.purchase_paid_flags_job,
+    "payment_queue": P.payment_queue_job,
+    "revenue_totals": P.revenue_totals_job,
+    "booking_ledger": P.booking_ledger_job,
+    "student_bookings": P.student_bookings_job,
+    "mentor_bookings": P.mentor_bookings_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, name, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(REPORTS[name](spark, root), root, reference_sql(name))
