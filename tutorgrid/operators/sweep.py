@@ -89,3 +89,57 @@ def sweep_all(t: dict[str, DataFrame], as_of: datetime) -> dict[str, DataFrame]:
             pay = sweep_enrollment_payments(pay, out["enrollments"])
         out["payments"] = pay
     return out
+
+
+def _changes(entity: str, old: DataFrame, new: DataFrame, col: str = "status") -> DataFrame:
+    o = old.select("id", F.col(col).alias("_old"))
+    n = new.select("id", F.col(col).alias("_new"))
+    return (o.join(n, "id").filter(~F.col("_old").eqNullSafe(F.col("_new")))
+            .select(F.lit(entity).alias("entity"), "id", F.col("_old").alias("old"), F.col("_new").alias("new")))
+
+
+def expire_booking_holds(bookings: DataFrame, slots: DataFrame, payments: DataFrame, as_of: datetime
+                         ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """``(tables, changes)``: the swept bookings, slots and payments and one row per changed row."""
+    new_b = sweep_bookings(bookings, as_of)
+    new_s = sweep_slots(slots, bookings, as_of)
+    new_p = sweep_booking_payments(payments, new_b)
+    changes = (_changes("booking", bookings, new_b).unionByName(_changes("slot", slots, new_s))
+               .unionByName(_changes("payment", payments, new_p))
+               .select("entity", "id", F.col("old").alias("old_status"), F.col("new").alias("new_status")))
+    return {"bookings": new_b, "mentor_slots": new_s, "payments": new_p}, changes
+
+
+def expire_enrollment_holds(courses: DataFrame, enrollments: DataFrame, payments: DataFrame, as_of: datetime
+                            ) -> tuple[dict[str, DataFrame], DataFrame]:
+    new_e = sweep_enrollments(enrollments, as_of)
+    new_c = sweep_courses(courses, enrollments, as_of)
+    new_p = sweep_enrollment_payments(payments, new_e)
+    none_s = F.lit(None).cast("string")
+    none_i = F.lit(None).cast("int")
+    status_changes = (_changes("enrollment", enrollments, new_e).unionByName(_changes("payment", payments, new_p))
+                      .select("entity", "id", F.col("old").alias("old_status"), F.col("new").alias("new_status"),
+                              none_i.alias("old_count"), none_i.alias("new_count")))
+    count_changes = _changes("course", courses, new_c, "enrolled_count").select(
+        "entity", "id", none_s.alias("old_status"), none_s.alias("new_status"),
+        F.col("old").cast("int").alias("old_count"), F.col("new").cast("int").alias("new_count"))
+    return ({"courses": new_c, "enrollments": new_e, "payments": new_p},
+            status_changes.unionByName(count_changes))
+
+
+def expire_booking_holds_job(spark, root: str, as_of: datetime | None = None) -> DataFrame:
+    from tutorgrid import SNAPSHOT_AS_OF
+    from tutorgrid.plans.snapshots import write_outputs
+    from tutorgrid.sources.tables import read_tables
+    t = read_tables(spark, root, "bookings", "mentor_slots", "payments")
+    tables, changes = expire_booking_holds(t["bookings"], t["mentor_slots"], t["payments"], as_of or SNAPSHOT_AS_OF)
+    return write_outputs(spark, "expire_booking_holds", tables, changes)
+
+
+def expire_enrollment_holds_job(spark, root: str, as_of: datetime | None = None) -> DataFrame:
+    from tutorgrid import SNAPSHOT_AS_OF
+    from tutorgrid.plans.snapshots import write_outputs
+    from tutorgrid.sources.tables import read_tables
+    t = read_tables(spark, root, "courses", "enrollments", "payments")
+    tables, changes = expire_enrollment_holds(t["courses"], t["enrollments"], t["payments"], as_of or SNAPSHOT_AS_OF)
+    return write_outputs(spark, "expire_enrollment_holds", tables, changes)
