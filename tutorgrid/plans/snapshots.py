@@ -80,3 +80,42 @@ def write_pointer(spark: SparkSession, root: str, record: dict) -> None:
 
 def new_version_dir(root: str) -> str:
     return f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
+
+
+def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> DataFrame:
+    """Write every table under a new version of ``store`` and switch to it only if the
+    integrity audit of the written copies is clean.
+
+    Returns ``table, rows, published`` per table.  A failed audit, or a stop
+    before the pointer file is created, leaves the current version as it was.
+    """
+    from pyspark.sql import functions as F
+
+    from tutorgrid.operators.audit import constraint_audit
+    from tutorgrid.sources.tables import read_table
+
+    version = new_version_dir(store)
+    for name, df in tables.items():
+        write_table(df, version, name)
+    written = {name: read_table(spark, version, name) for name in tables}
+    counts = {name: written[name].count() for name in tables}
+    clean = constraint_audit(written).isEmpty()
+    if clean:
+        write_pointer(spark, store, {"version": version, "rows": counts})
+    rows = [(name, counts[name], clean) for name in tables]
+    return spark.createDataFrame(rows, "table string, rows bigint, published boolean").select(
+        "table", "rows", F.col("published"))
+
+
+def current_tables(spark: SparkSession, store: str, names: list[str]) -> dict[str, DataFrame] | None:
+    """The tables of the published version of ``store``, or None before the first publish."""
+    from tutorgrid.sources.tables import read_table
+    record = read_pointer(spark, store)
+    if record is None:
+        return None
+    return {name: read_table(spark, record["version"], name) for name in names}
+
+
+def snapshot_publish_job(spark: SparkSession, root: str) -> DataFrame:
+    from tutorgrid.sources.tables import SNAPSHOT_TABLES, read_tables
+    return publish_snapshot(spark, read_tables(spark, root, *SNAPSHOT_TABLES), new_work_dir(spark, "snapshot_store"))
