@@ -44,3 +44,14 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "pos", partitio
             .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0))
                                + (F.col("_mid") - F.shiftleft(F.col("_part"), 33)) + 1).cast(dtype))
             .drop("_mid", "_part", "_off"))
+
+
+def position_among(keys: list[str], member: Column, order: list[Column]) -> Column:
+    """1.. among the rows of each key for which ``member`` holds, in ``order``; NULL for the others.
+
+    Members sort before non-members inside the window, so non-members never
+    take a number from a member.
+    """
+    flag = F.coalesce(member, F.lit(False))
+    ranked = F.row_number().over(Window.partitionBy(*keys).orderBy((~flag).asc(), *order))
+    return F.when(flag, ranked)
