@@ -25,15 +25,19 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "pos", partitio
 
     The rows are range-partitioned and sorted on the order keys; each row gets
     ``monotonically_increasing_id`` (partition index in the high bits, row index
-    in the low bits), the per-partition row counts (one small row per
-    partition) are turned into start offsets, and each row adds its
-    partition's offset.  ``order`` must be a total order (end with a unique
+    in the low bits) and the numbered rows are checkpointed; the per-partition
+    row counts (one small row per partition) are turned into start offsets,
+    and each row adds its partition's offset.  ``order`` must be a total order (end with a unique
     key) so the result is deterministic.
     """
+    from tutorgrid.session import ensure_checkpoint_dir
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The numbered rows are checkpointed: the counts and the rows must see the same
+    # physical partitions, which adaptive execution could otherwise coalesce differently.
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_mid", F.monotonically_increasing_id()))
+               .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
     ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), 33))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

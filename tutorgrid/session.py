@@ -56,3 +56,9 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tutorgrid/{label}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's checkpoint folder at ``spark.checkpoint.dir`` if it has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
