@@ -201,8 +201,8 @@ def extract_responses(responses: DataFrame) -> DataFrame:
     refused (``reason``) and logs no usage.
     """
     parsed = responses.withColumn("r", F.from_json("body", RESPONSE_SCHEMA))
-    text = F.col("r.candidates")[0]["content"]["parts"][0]["text"]
-    reason = first_failed([("http_status", F.col("status") != 200), ("bad_body", F.col("r").isNull()),
+    text = F.get(F.get(F.col("r.candidates"), 0)["content"]["parts"], 0)["text"]
+    reason = first_failed([("http_status", F.col("status") != 200), ("bad_body", F.try_parse_json(F.col("body")).isNull()),
                            ("no_parts", text.isNull())])
     return parsed.select(
         "response_id", reason.alias("reason"), F.when(reason.isNull(), text).alias("text"),
