@@ -23,6 +23,7 @@ from tutorgrid.operators.sweep import sweep_all
 from tutorgrid.operators.users import is_admin_caller, next_ids
 from tutorgrid.operators.validate import first_failed, mentor_rules, clean_stacks
 from tutorgrid.plans.snapshots import write_outputs
+from tutorgrid.session import cut_lineage
 from tutorgrid.sources.requests import commands, route_requests
 from tutorgrid.sources.tables import read_tables
 
@@ -128,7 +129,7 @@ def publish_slots(cmds: DataFrame, mentors: DataFrame, slots: DataFrame, as_of:
     decided = stored_overlap.unionByName(folded)
     outcomes = (c.join(decided, "request_id", "left")
                 .select("request_id", F.coalesce("early", "reason").alias("reason"), "start", "mentor_id", "link", "ts"))
-    outcomes = outcomes.withColumn("accepted", F.col("reason").isNull())
+    outcomes = cut_lineage(outcomes.withColumn("accepted", F.col("reason").isNull()))
     accepted = outcomes.filter("accepted")
     new = next_ids(spark, slots, accepted, command_order(), name="id").select(
         "id", "mentor_id", F.col("start").alias("start_at"), (F.col("start") + _slot_minutes()).alias("end_at"),
@@ -155,7 +156,7 @@ def withdraw_slots(cmds: DataFrame, mentors: DataFrame, slots: DataFrame, bookin
                            ("bad_id", raw_id.isNull() | F.col("slot_id").isNull()),
                            ("not_found", ~F.coalesce(owned, F.lit(False)) | (F.col("_n") != 1)
                             | (F.col("slot_status") != "open"))])
-    c = c.withColumn("reason", reason)
+    c = cut_lineage(c.withColumn("reason", reason))
     done = c.filter(F.col("reason").isNull()).select(F.col("slot_id").alias("_w"))
     sj = t["mentor_slots"].join(done, t["mentor_slots"]["id"] == done["_w"], "left")
     new_s = sj.withColumn("status", F.when(F.col("_w").isNotNull(), F.lit("cancelled"))
@@ -227,8 +228,8 @@ def complete_sessions(cmds: DataFrame, mentors: DataFrame, bookings: DataFrame,
     c = c.withColumn("_n", position_among(["booking_id"], F.col("_static").isNull(), command_order()))
     c = c.withColumn("reason", F.coalesce(F.col("_static"), F.when(
         (F.col("_n") != 1) | (F.col("b_status") != "confirmed"), F.lit("not_confirmed"))))
-    c = c.withColumn("new_status", F.when(F.col("reason").isNull(),
-                                          F.when(F.col("no_show"), F.lit("no_show")).otherwise(F.lit("completed"))))
+    c = cut_lineage(c.withColumn("new_status", F.when(F.col("reason").isNull(), F.when(
+        F.col("no_show"), F.lit("no_show")).otherwise(F.lit("completed")))))
     done = c.filter(F.col("reason").isNull())
     status = done.select(F.col("booking_id").alias("_b"), F.col("new_status").alias("_s"))
     bj = bookings.join(status, bookings["id"] == status["_b"], "left")
@@ -260,7 +261,7 @@ def record_ratings(cmds: DataFrame, bookings: DataFrame, feedback: DataFrame, me
         ("bad_rating", F.col("rating").isNull() | (F.col("rating") < 1) | (F.col("rating") > 5)),
         ("not_found", F.col("b_status").isNull() | (F.col("student_id") != F.col("user_id"))),
         ("not_completed", F.col("b_status") != "completed")])
-    c = c.withColumn("reason", reason)
+    c = cut_lineage(c.withColumn("reason", reason))
     last = (c.filter(F.col("reason").isNull()).groupBy("booking_id")
             .agg(F.max(F.struct("ts", "request_id", "rating", "comment", "mentor_id")).alias("l"))
             .select("booking_id", F.col("l.rating").cast("int").alias("student_rating"),
@@ -294,7 +295,7 @@ def upsert_mentors(cmds: DataFrame, mentors: DataFrame, stacks: DataFrame, as_of
                     F.coalesce(fld.long("hourly_rate_bdt"), F.lit(500)).alias("hourly_rate_bdt"),
                     F.when(F.col("ok"), clean_stacks()).alias("stacks"))
     existing = mentors.select("user_id", F.col("id").alias("_mid"))
-    c = c.join(existing, "user_id", "left")
+    c = cut_lineage(c.join(existing, "user_id", "left"))
     acc = c.filter(F.col("reason").isNull())
     c = c.withColumn("_first", position_among(["user_id"], F.col("reason").isNull(), command_order()))
     created_flag = F.when(F.col("reason").isNull(), (F.col("_first") == 1) & F.col("_mid").isNull())
@@ -341,7 +342,7 @@ def moderate_mentors(cmds: DataFrame, users: DataFrame, mentors: DataFrame, slot
     reason = first_failed([("bad_json", ~F.col("ok")), ("forbidden", ~F.col("is_admin")),
                            ("bad_status", ~F.coalesce(F.col("status"), F.lit("")).isin(*MENTOR_STATUSES)),
                            ("not_found", F.col("_known").isNull())])
-    c = c.withColumn("reason", reason)
+    c = cut_lineage(c.withColumn("reason", reason))
     acc = c.filter(F.col("reason").isNull())
     final = acc.groupBy(F.col("mentor_id").alias("_m")).agg(
         F.max(F.struct("ts", "request_id", "status")).alias("_l"),

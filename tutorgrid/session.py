@@ -62,3 +62,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint folder at ``spark.checkpoint.dir`` if it has none."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and continue from the saved copy.
+
+    Used where one decided table feeds several outputs, so the decision is
+    computed once and a lost executor re-reads files instead of recomputing.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
