@@ -59,3 +59,19 @@ def position_among(keys: list[str], member: Column, order: list[Column]) -> Colu
     flag = F.coalesce(member, F.lit(False))
     ranked = F.row_number().over(Window.partitionBy(*keys).orderBy((~flag).asc(), *order))
     return F.when(flag, ranked)
+
+
+def mark_first(df: DataFrame, keys: list[str], member: Column, name: str,
+               order: tuple[str, str] = ("ts", "request_id")) -> DataFrame:
+    """Add boolean ``name``: the row is the first member of its key in ``order``.
+
+    The first row per key is found with a ``min`` over ``struct(order)``, which
+    combines partially before the shuffle, and is joined back on the unique
+    ``request_id``; a key holding a large share of the rows never lands in one
+    task.
+    """
+    firsts = (df.filter(F.coalesce(member, F.lit(False))).groupBy(*keys)
+              .agg(F.min(F.struct(*order)).alias("_first"))
+              .select(F.col(f"_first.{order[1]}").alias(order[1]), F.lit(True).alias(name)))
+    return (df.join(firsts, order[1], "left")
+            .withColumn(name, F.coalesce(F.col(name), F.lit(False))))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tutorgrid import SNAPSHOT_AS_OF
 from tutorgrid.functions import fields as fld
-from tutorgrid.functions.ordering import position_among
+from tutorgrid.functions.ordering import mark_first
 from tutorgrid.functions.text import blank_to_null, is_https, jtrim
 from tutorgrid.operators.mentors import mentor_ratings
 from tutorgrid.operators.purchases import command_order
@@ -150,11 +150,10 @@ def withdraw_slots(cmds: DataFrame, mentors: DataFrame, slots: DataFrame, bookin
     owners = mentors.select(F.col("id").alias("mentor_id"), F.col("user_id").alias("owner"))
     c = c.join(s, "slot_id", "left").join(owners, "mentor_id", "left")
     owned = F.col("slot_status").isNotNull() & (F.col("owner") == F.col("user_id"))
-    c = c.withColumn("_n", position_among(["slot_id"], owned & F.col("user_id").isNotNull()
-                                          & F.col("slot_id").isNotNull(), command_order()))
+    c = mark_first(c, ["slot_id"], owned & F.col("user_id").isNotNull() & F.col("slot_id").isNotNull(), "_first")
     reason = first_failed([("unauthenticated", F.col("user_id").isNull()),
                            ("bad_id", raw_id.isNull() | F.col("slot_id").isNull()),
-                           ("not_found", ~F.coalesce(owned, F.lit(False)) | (F.col("_n") != 1)
+                           ("not_found", ~F.coalesce(owned, F.lit(False)) | ~F.col("_first")
                             | (F.col("slot_status") != "open"))])
     c = cut_lineage(c.withColumn("reason", reason))
     done = c.filter(F.col("reason").isNull()).select(F.col("slot_id").alias("_w"))
@@ -225,9 +224,9 @@ def complete_sessions(cmds: DataFrame, mentors: DataFrame, bookings: DataFrame,
         ("bad_verdict", ~F.col("no_show") & ~F.col("verdict").isin("", *VERDICTS)),
         ("not_found", F.col("b_status").isNull() | (F.coalesce(F.col("owner"), F.lit(-1)) != F.col("user_id")))])
     c = c.withColumn("_static", static)
-    c = c.withColumn("_n", position_among(["booking_id"], F.col("_static").isNull(), command_order()))
+    c = mark_first(c, ["booking_id"], F.col("_static").isNull(), "_first")
     c = c.withColumn("reason", F.coalesce(F.col("_static"), F.when(
-        (F.col("_n") != 1) | (F.col("b_status") != "confirmed"), F.lit("not_confirmed"))))
+        ~F.col("_first") | (F.col("b_status") != "confirmed"), F.lit("not_confirmed"))))
     c = cut_lineage(c.withColumn("new_status", F.when(F.col("reason").isNull(), F.when(
         F.col("no_show"), F.lit("no_show")).otherwise(F.lit("completed")))))
     done = c.filter(F.col("reason").isNull())
@@ -297,8 +296,8 @@ def upsert_mentors(cmds: DataFrame, mentors: DataFrame, stacks: DataFrame, as_of
     existing = mentors.select("user_id", F.col("id").alias("_mid"))
     c = cut_lineage(c.join(existing, "user_id", "left"))
     acc = c.filter(F.col("reason").isNull())
-    c = c.withColumn("_first", position_among(["user_id"], F.col("reason").isNull(), command_order()))
-    created_flag = F.when(F.col("reason").isNull(), (F.col("_first") == 1) & F.col("_mid").isNull())
+    c = mark_first(c, ["user_id"], F.col("reason").isNull(), "_first")
+    created_flag = F.when(F.col("reason").isNull(), F.col("_first") & F.col("_mid").isNull())
     outcomes = c.select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
                         created_flag.alias("created"))
     last = (acc.groupBy("user_id")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorgrid.functions import fields as fld
-from tutorgrid.functions.ordering import position_among, with_ordinal
+from tutorgrid.functions.ordering import mark_first, with_ordinal
 from tutorgrid.functions.text import is_blank, jtrim
 from tutorgrid.operators.validate import first_failed, validate_content
 from tutorgrid.session import new_work_dir
@@ -55,10 +55,9 @@ def import_users(signups: DataFrame, users: DataFrame) -> tuple[DataFrame, DataF
     s = signups.select("request_id", "ts", "ok", fld.raw("email").alias("email"), fld.raw("name").alias("name"))
     taken = users.select(F.col("email").alias("_taken")).filter(F.col("_taken").isNotNull()).distinct()
     s = s.join(taken, s["email"] == taken["_taken"], "left")
-    s = s.withColumn("_first", position_among(
-        ["email"], F.col("ok") & ~is_blank(F.col("email")) & F.col("_taken").isNull(), _order()))
+    s = mark_first(s, ["email"], F.col("ok") & ~is_blank(F.col("email")) & F.col("_taken").isNull(), "_first")
     reason = first_failed([("bad_json", ~F.col("ok")), ("email_blank", is_blank(F.col("email"))),
-                           ("email_taken", F.col("_taken").isNotNull() | (F.col("_first") > 1))])
+                           ("email_taken", F.col("_taken").isNotNull() | ~F.col("_first"))])
     outcomes = s.select("request_id", "ts", "email", "name", reason.alias("reason")).withColumn(
         "accepted", F.col("reason").isNull())
     accepted = outcomes.filter("accepted").select("request_id", "ts", "email", "name")
