@@ -19,9 +19,17 @@ def per_key_position(keys: list[str], order: list[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
 
 
+# Up to this many rows, a global position is computed in one sorted task.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def with_ordinal(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None,
-                 dtype: str = "int") -> DataFrame:
-    """Add a global 1..n position in ``order`` without gathering rows in one task.
+                 dtype: str = "int", single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add a global 1..n position in ``order``.
+
+    The row count is checked first: up to ``single_task_rows`` rows are
+    numbered by one sorted window (the bound is proven by the count).  Larger
+    inputs are never gathered in one task:
 
     The rows are range-partitioned and sorted on the order keys; each row gets
     ``monotonically_increasing_id`` (partition index in the high bits, row index
@@ -32,6 +40,8 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "pos", partitio
     """
     from tutorgrid.session import ensure_checkpoint_dir
     spark = df.sparkSession
+    if df.count() <= single_task_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(dtype))
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The numbered rows are checkpointed: the counts and the rows must see the same

@@ -38,7 +38,7 @@ def _order():
 
 
 def next_ids(spark: SparkSession, table: DataFrame, rows: DataFrame, order: list[Column], name: str = "new_id",
-             id_col: str = "id") -> DataFrame:
+             id_col: str = "id", position: str | None = None) -> DataFrame:
     """Give ``rows`` ids above every id of ``table``, increasing in ``order``.
 
     The current maximum is one aggregate value read by the driver; the
@@ -46,7 +46,8 @@ def next_ids(spark: SparkSession, table: DataFrame, rows: DataFrame, order: list
     """
     top = table.agg(F.max(id_col).alias("m")).first()["m"] or 0
     numbered = with_ordinal(rows, order, name="_n", dtype="bigint")
-    return numbered.withColumn(name, F.col("_n") + F.lit(int(top))).drop("_n")
+    out = numbered.withColumn(name, F.col("_n") + F.lit(int(top)))
+    return out.withColumnRenamed("_n", position) if position else out.drop("_n")
 
 
 def import_users(signups: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
