@@ -54,9 +54,12 @@ def daily_quota(attempts: DataFrame, messages: DataFrame, limit: int = DEFAULT_D
 
     Only stored questions count: for each attempt, the user's stored
     ``user`` turns of that UTC day created strictly before the attempt.  The
-    count is a running sum over the union of stored turns and attempts per
-    ``(user, day)``, ordered by time with attempts before turns of the same
-    instant, so no attempt is paired with every turn of its day.
+    count is split by hour so that a busy user's day is spread over up to 24
+    tasks: turns of the earlier hours of the day come from a small per-hour
+    aggregate (a prefix sum over at most 24 rows per user and day), and turns
+    earlier in the same hour from a running sum over the union of turns and
+    attempts of that hour, ordered by time with attempts before turns of the
+    same instant.  No attempt is paired with the turns of its day.
     """
     a = attempts.select("request_id", "ts", "user_id", first_failed(followup_rules()).alias("early"))
     checked = a.filter(F.col("early").isNull()).select(
@@ -64,11 +67,22 @@ def daily_quota(attempts: DataFrame, messages: DataFrame, limit: int = DEFAULT_D
     turns = messages.filter((F.col("role") == "user") & F.col("user_id").isNotNull()).select(
         F.lit(None).cast("bigint").alias("request_id"), F.col("created_at").alias("t"), "user_id",
         F.lit(1).alias("is_turn"))
-    both = checked.unionByName(turns).withColumn("day", F.to_date("t"))
-    w = (Window.partitionBy("user_id", "day").orderBy("t", "is_turn", "request_id")
+    both = (checked.unionByName(turns).withColumn("day", F.to_date("t"))
+            .withColumn("hour", F.hour("t")))
+    per_hour = (turns.select("user_id", F.to_date("t").alias("day"), F.hour("t").alias("h"))
+                .groupBy("user_id", "day", "h").agg(F.count(F.lit(1)).alias("n")))
+    # Each hour's count is added to every later hour of the same day (at most 23 rows each).
+    earlier = (per_hour.select("user_id", "day", "n",
+                               F.explode(F.sequence(F.col("h") + 1, F.greatest(F.col("h") + 1, F.lit(23))))
+                               .alias("hour"))
+               .filter(F.col("hour") <= 23)
+               .groupBy("user_id", "day", "hour").agg(F.sum("n").alias("earlier_hours")))
+    w = (Window.partitionBy("user_id", "day", "hour").orderBy("t", "is_turn", "request_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    used = (both.withColumn("used", F.sum("is_turn").over(w)).filter(F.col("is_turn") == 0)
-            .select("request_id", F.col("used").cast("bigint").alias("used")))
+    in_hour = both.withColumn("same_hour", F.sum("is_turn").over(w)).filter(F.col("is_turn") == 0)
+    used = (in_hour.join(earlier, ["user_id", "day", "hour"], "left")
+            .select("request_id", (F.col("same_hour") + F.coalesce("earlier_hours", F.lit(0)))
+                    .cast("bigint").alias("used")))
     out = a.join(used, "request_id", "left")
     reason = F.coalesce(F.col("early"), F.when(F.col("used") >= F.lit(limit), F.lit("quota")))
     return out.select("request_id", "user_id", reason.isNull().alias("admitted"), reason.alias("reason"), "used")
