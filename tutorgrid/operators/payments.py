@@ -19,6 +19,7 @@ from tutorgrid.functions.ordering import per_key_position, with_ordinal
 from tutorgrid.functions.text import iso_instant
 from tutorgrid.operators.sweep import sweep_all, sweep_booking_payments, sweep_bookings
 from tutorgrid.sources.requests import commands
+from tutorgrid.session import cut_lineage
 from tutorgrid.sources.tables import read_tables
 
 PLATFORM_FEE_PERCENT = 20
@@ -185,8 +186,9 @@ def booking_ledger(bookings: DataFrame, slots: DataFrame, mentors: DataFrame, us
     swept = sweep_bookings(bookings, as_of)
     order = [F.col("created_at").desc(), F.col("id").desc()]
     top = swept.orderBy(*order).limit(k)
-    # k rows at most: numbering them in one partition is bounded by k.
-    top = top.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+    # k rows at most: numbering them in one partition is bounded by k.  They are
+    # materialized once, since four lookups below use them.
+    top = cut_lineage(top.withColumn("pos", F.row_number().over(Window.orderBy(*order))))
     ids = F.broadcast(top.select(F.col("id").alias("_bid"), "slot_id", "mentor_id", "student_id"))
     s = slots.join(ids.select(F.col("slot_id").alias("id")), "id", "left_semi").select(
         F.col("id").alias("slot_id"), "start_at")
@@ -195,7 +197,7 @@ def booking_ledger(bookings: DataFrame, slots: DataFrame, mentors: DataFrame, us
     u = users.join(ids.select(F.col("student_id").alias("id")), "id", "left_semi").select(
         F.col("id").alias("student_id"), F.col("name").alias("student_name"))
     pays = sweep_booking_payments(
-        payments.join(ids.select(F.col("_bid").alias("booking_id")), "booking_id", "left_semi"), swept)
+        payments.join(ids.select(F.col("_bid").alias("booking_id")), "booking_id", "left_semi"), top)
     latest = latest_payment_by(pays, "booking_id").select(
         F.col("booking_id").alias("_bid"), "payment_id", "payment_status", "provider_txn_id")
     out = (top.join(s, "slot_id", "left").join(m, "mentor_id", "left").join(u, "student_id", "left")
