@@ -1,6 +1,8 @@
 """Batch commands must equal their commands applied one at a time; these cases
 exercise the order-dependent rules with small made-up snapshots."""
 
+from pyspark.sql import functions as F
+
 from tests.builders import at, cmds, outcomes, table
 from tutorgrid.operators import course_commands, mentor_commands, payment_commands, purchases, users
 
@@ -224,3 +226,15 @@ def test_repeat_cancel_is_refused_and_refund_flagged(spark):
     assert tables["payments"].first()["status"] == "refund_pending"
     assert tables["mentor_slots"].first()["status"] == "open"
     assert tables["bookings"].first()["status"] == "cancelled"
+
+
+def test_seeding_twice_adds_nothing(spark):
+    from tutorgrid.operators.merge import insert_if_absent
+    mentors = table(spark, "mentors", [_mentor(1, 100), _mentor(2, 200, status="pending")])
+    slots = table(spark, "mentor_slots", [{"id": 5, "mentor_id": 1, "start_at": at(days=2, minutes=15 * 60),
+                                           "end_at": at(days=2, minutes=15 * 60 + 30), "status": "cancelled",
+                                           "created_at": at(days=-1)}])
+    new = mentor_commands.seed_slot_templates(mentors, slots)
+    assert sorted(r["start_at"].hour for r in new.collect()) == [14, 16]
+    grown = insert_if_absent(slots, new.withColumn("id", F.lit(None).cast("bigint")), ["mentor_id", "start_at"])
+    assert mentor_commands.seed_slot_templates(mentors, grown).count() == 0

@@ -17,6 +17,7 @@ from tutorgrid import SNAPSHOT_AS_OF
 from tutorgrid.functions import fields as fld
 from tutorgrid.functions.ordering import mark_first
 from tutorgrid.functions.text import blank_to_null, is_https, jtrim
+from tutorgrid.operators.merge import insert_if_absent
 from tutorgrid.operators.mentors import mentor_ratings
 from tutorgrid.operators.purchases import command_order
 from tutorgrid.operators.sweep import sweep_all
@@ -433,8 +434,8 @@ def seed_slot_templates_job(spark: SparkSession, root: str, as_of: datetime = SN
     new = spark.read.parquet(f"{out}/new_slots.parquet")
     rows = next_ids(spark, t["mentor_slots"], new.withColumn("ts", F.col("start_at")).withColumn(
         "request_id", F.col("mentor_id")), command_order(), name="id")
-    appended = t["mentor_slots"].unionByName(rows.select(
+    appended = insert_if_absent(t["mentor_slots"], rows.select(
         "id", "mentor_id", "start_at", "end_at", "status", F.lit(None).cast("string").alias("meeting_link"),
-        F.lit(as_of).cast("timestamp").alias("created_at")))
+        F.lit(as_of).cast("timestamp").alias("created_at")), ["mentor_id", "start_at"])
     write_table(appended, out, "mentor_slots")
     return new

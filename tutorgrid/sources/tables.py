@@ -87,3 +87,22 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, partition_column: str = "id",
+                    lower: int = 0, upper: int = 1, partitions: int = 8, properties: dict | None = None
+                    ) -> DataFrame:
+    """Typed scan of one table from a database, read in ``partitions`` id ranges in parallel.
+
+    The ranges only split the work; rows outside ``[lower, upper)`` still go to
+    the first and last range.  Columns are projected onto the declared schema.
+    """
+    from pyspark.sql import functions as F
+    df = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower, upperBound=upper,
+                         numPartitions=partitions, properties=properties or {})
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema(name).fields])
+
+
+def write_jdbc_table(df: DataFrame, url: str, name: str, properties: dict | None = None) -> None:
+    """Write a new version of one table to a database table of that name (replacing it)."""
+    df.write.jdbc(url, name, mode="overwrite", properties=properties or {})
