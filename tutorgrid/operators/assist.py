@@ -262,9 +262,10 @@ def explanation_backfill(prompts: DataFrame, cache: DataFrame, generate: Callabl
     Misses are prompts without a cached explanation (every prompt when
     ``regenerate``).  ``generate`` maps a pandas Series of request JSON to a
     DataFrame with ``status`` and ``body`` columns (raw responses); it runs
-    in Arrow batches inside ``mapInPandas`` on the spread-out misses.  The
-    caller should store the raw responses once (a retried task calls
-    ``generate`` again) and derive cache and usage from the stored copy.
+    in Arrow batches inside ``mapInPandas`` on the spread-out misses.  The raw
+    responses are checkpointed as soon as they are produced and cache and usage
+    are derived from that copy (a retried task before the checkpoint still
+    calls ``generate`` again, so it should be idempotent).
     """
     misses = prompts if regenerate else prompts.join(cache, ["resource_type", "resource_id"], "left_anti")
     n = partitions or int(prompts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -277,8 +278,11 @@ def explanation_backfill(prompts: DataFrame, cache: DataFrame, generate: Callabl
                                 "status": out["status"].astype("int32").values,
                                 "body": out["body"].values})
 
-    raw = misses.repartition(n).mapInPandas(
-        call, "resource_type string, resource_id bigint, status int, body string")
+    # The raw responses are stored once; cache and usage are derived from the stored
+    # copy, so a later action or a lost executor never calls the generator again.
+    from tutorgrid.session import cut_lineage
+    raw = cut_lineage(misses.repartition(n).mapInPandas(
+        call, "resource_type string, resource_id bigint, status int, body string"))
     parsed = extract_responses(raw.withColumn("response_id", F.concat_ws(":", "resource_type", "resource_id")))
     parsed = parsed.join(raw.select(F.concat_ws(":", "resource_type", "resource_id").alias("response_id"),
                                     "resource_type", "resource_id"), "response_id")
