@@ -1,6 +1,3 @@
-import os
-
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.builders import at, requests
@@ -78,4 +75,3 @@ def test_visitor_totals_count_flags_not_distinct(spark, sf01):
            "AS unique_visits FROM (SELECT DISTINCT ON (request_id) * FROM api_requests "
            "WHERE method = 'POST' AND path = '/track-visit')")
     assert_same(traffic.visitor_totals_job(spark, sf01), sf01, sql)
-    assert isinstance(pd, object) and os.path.isdir(sf01)

@@ -1,8 +1,6 @@
 """Users and assistant jobs on made-up rows and against brute-force counts."""
 
 import json
-import os
-from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -139,4 +137,3 @@ def test_second_backfill_generates_nothing(spark):
     assert usage.count() == 2 and rejects.count() == 0
     _, usage2, _ = assist.explanation_backfill(prompts, cache, _echo, at())
     assert usage2.count() == 0
-    assert os.environ["TEST_DATA_DIR"] and timedelta(0) == timedelta(0)

@@ -3,7 +3,6 @@ attribution, resource suggestions and their moderation."""
 
 from __future__ import annotations
 
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
