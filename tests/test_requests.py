@@ -75,3 +75,15 @@ def test_visitor_totals_count_flags_not_distinct(spark, sf01):
            "AS unique_visits FROM (SELECT DISTINCT ON (request_id) * FROM api_requests "
            "WHERE method = 'POST' AND path = '/track-visit')")
     assert_same(traffic.visitor_totals_job(spark, sf01), sf01, sql)
+
+
+def test_positions_per_key_split_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from tutorgrid.functions.ordering import with_position_per_key
+    rows = [(1 if i % 3 else 2, i, (i * 7919) % 1000) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, id int, v int")
+    order = [F.col("v"), F.col("id")]
+    split = with_position_per_key(df, ["k"], order, single_task_rows=10, partitions=7)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, want.collect()))

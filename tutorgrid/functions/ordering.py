@@ -85,3 +85,40 @@ def mark_first(df: DataFrame, keys: list[str], member: Column, name: str,
               .select(F.col(f"_first.{order[1]}").alias(order[1]), F.lit(True).alias(name)))
     return (df.join(firsts, order[1], "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
+
+
+def with_position_per_key(df: DataFrame, keys: list[str], order: list[Column], name: str = "pos",
+                          partitions: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add a 1.. position within each key in ``order`` (``order`` must end with a unique column).
+
+    One aggregate finds the largest key group.  While it is under
+    ``single_task_rows`` a window per key is used (each key's rows fit one
+    task by that check).  Above it, a key may hold a large share of all rows,
+    so the rows are range-partitioned on ``keys + order`` (a hot key then
+    spans several partitions), numbered inside each partition, and each
+    (partition, key) adds the row count of the same key in earlier
+    partitions.
+    """
+    from tutorgrid.session import ensure_checkpoint_dir
+    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c")).first()[0] or 0
+    if largest <= single_task_rows:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_order = [F.col(k) for k in keys] + list(order)
+    numbered = (df.repartitionByRange(n, *key_order).sortWithinPartitions(*key_order)
+                .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
+    numbered = numbered.withColumn("_part", F.shiftright(F.col("_mid"), 33))
+    first = (numbered.groupBy("_part", *keys)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
+    offsets = first.select(F.col("_part").alias("_p"), *[F.col(k).alias(f"_k_{k}") for k in keys], "_first",
+                           F.coalesce(F.sum("_n").over(
+                               Window.partitionBy(*keys).orderBy("_part")
+                               .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    cond = F.col("_part") == F.col("_p")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    return (numbered.join(offsets, cond)
+            .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+            .drop("_mid", "_part", "_p", "_first", "_off", *[f"_k_{k}" for k in keys]))

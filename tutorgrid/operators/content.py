@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorgrid.functions import fields as fld
-from tutorgrid.functions.ordering import curated_sort_key, per_key_position
+from tutorgrid.functions.ordering import curated_sort_key, with_position_per_key
 from tutorgrid.operators.validate import first_failed, content_rules
 
 # Columns a full-row update of each entity replaces.
@@ -20,8 +20,10 @@ CONTENT_COLUMNS = {
 }
 
 
-def _curated(parent: str):
-    return per_key_position([parent], [curated_sort_key(F.col("sort_order")).asc_nulls_last(), F.col("id")])
+def _curated(df: DataFrame, parent: str, name: str = "rank") -> DataFrame:
+    """Curated position within each parent: explicit sort order, then unset (0), then NULL; then id."""
+    return with_position_per_key(df, [parent], [curated_sort_key(F.col("sort_order")).asc_nulls_last(),
+                                                F.col("id")], name)
 
 
 def category_list(categories: DataFrame) -> DataFrame:
@@ -34,23 +36,23 @@ def topic_names(topics: DataFrame) -> DataFrame:
 
 def topics_by_category(topics: DataFrame) -> DataFrame:
     """Topics of each category in curated order: explicit sort order, then unset, then NULL."""
-    return topics.select("category_id", _curated("category_id").alias("rank"), "id", "name",
+    ranked = _curated(topics, "category_id")
+    return ranked.select("category_id", "rank", "id", "name",
                          F.coalesce("sort_order", F.lit(0)).alias("sort_order"), "is_interview")
 
 
 def subtopics_by_topic(subtopics: DataFrame) -> DataFrame:
     s = subtopics.filter(F.col("topic_id").isNotNull())
-    return s.select("topic_id", _curated("topic_id").alias("rank"), "id", "name",
-                    F.coalesce("sort_order", F.lit(0)).alias("sort_order"))
+    return _curated(s, "topic_id").select("topic_id", "rank", "id", "name",
+                                          F.coalesce("sort_order", F.lit(0)).alias("sort_order"))
 
 
 def resources_by_parent(resources: DataFrame) -> DataFrame:
     """Resources listed under each topic (all of them) and each subtopic, in curated order."""
     parts = []
     for kind, parent in (("topic", "topic_id"), ("subtopic", "subtopic_id")):
-        r = resources.filter(F.col(parent).isNotNull())
-        parts.append(r.select(F.lit(kind).alias("parent_kind"), F.col(parent).alias("parent_id"),
-                              _curated(parent).alias("rank"), "id",
+        r = _curated(resources.filter(F.col(parent).isNotNull()), parent)
+        parts.append(r.select(F.lit(kind).alias("parent_kind"), F.col(parent).alias("parent_id"), "rank", "id",
                               F.coalesce("title", F.lit("")).alias("title"),
                               F.coalesce("url", F.lit("")).alias("url"),
                               F.coalesce("type", F.lit("")).alias("type")))

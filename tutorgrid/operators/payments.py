@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tutorgrid import SNAPSHOT_AS_OF
 from tutorgrid.functions import fields as fld
-from tutorgrid.functions.ordering import per_key_position, with_ordinal
+from tutorgrid.functions.ordering import with_ordinal, with_position_per_key
 from tutorgrid.functions.text import iso_instant
 from tutorgrid.operators.sweep import sweep_all, sweep_booking_payments, sweep_bookings
 from tutorgrid.sources.requests import commands
@@ -220,11 +220,11 @@ def student_bookings(bookings: DataFrame, slots: DataFrame, mentors: DataFrame,
     out = (swept.join(s, "slot_id").join(m, "mentor_id")
            .join(latest, swept["id"] == latest["_bid"], "left")
            .join(f, swept["id"] == f["_fb"], "left"))
-    return out.select(
+    rows = out.select(
         "id", "student_id", "status", "stack", "amount_bdt", "hold_expires_at", "created_at", "start_at", "end_at",
         "mentor_id", "mentor_name", "payment_id", "payment_status", "student_rating", "mentor_verdict",
-        F.when(F.col("status").isin("confirmed", "completed"), F.col("meeting_link")).alias("meeting_link"),
-        per_key_position(["student_id"], [F.col("start_at").desc(), F.col("id").desc()]).alias("pos"))
+        F.when(F.col("status").isin("confirmed", "completed"), F.col("meeting_link")).alias("meeting_link"))
+    return with_position_per_key(rows, ["student_id"], [F.col("start_at").desc(), F.col("id").desc()], "pos")
 
 
 def mentor_bookings(bookings: DataFrame, slots: DataFrame, users: DataFrame, feedback: DataFrame) -> DataFrame:
@@ -236,11 +236,11 @@ def mentor_bookings(bookings: DataFrame, slots: DataFrame, users: DataFrame, fee
                         "mentor_notes")
     out = (held.join(s, "slot_id", "left").join(u, "student_id", "left")
            .join(f, held["id"] == f["_fb"], "left"))
-    return out.select(
+    rows = out.select(
         "id", "mentor_id", "status", "stack", "notes", "start_at", "end_at", "student_id", "student_name",
         "student_email", "meeting_link", "student_rating", "student_comment", "mentor_verdict", "mentor_notes",
-        (F.col("amount_bdt") - F.col("platform_fee_bdt")).alias("payout_bdt"),
-        per_key_position(["mentor_id"], [F.col("start_at").desc(), F.col("id").desc()]).alias("pos"))
+        (F.col("amount_bdt") - F.col("platform_fee_bdt")).alias("payout_bdt"))
+    return with_position_per_key(rows, ["mentor_id"], [F.col("start_at").desc(), F.col("id").desc()], "pos")
 
 
 # -- jobs over a snapshot folder ------------------------------------------------------------
