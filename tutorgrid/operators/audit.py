@@ -64,7 +64,7 @@ def constraint_audit(t: dict[str, DataFrame]) -> DataFrame:
                      .select(F.lit(table).alias("tbl"), F.lit(f"fk_{col}").alias("rule"), "key", "n"))
     c = F.col
     parts += [
-        _repeated(t["mentors"], "mentors", "uq_user_id", [c("user_id")]),
+        _repeated(t["mentors"], "mentors", "uq_mentors", [c("user_id")]),
         _repeated(t["mentor_stacks"], "mentor_stacks", "uq_stack", [c("mentor_id"), c("stack")]),
         _repeated(t["mentor_slots"], "mentor_slots", "uq_slot", [c("mentor_id"), c("start_at")]),
         _repeated(t["course_syllabus"], "course_syllabus", "uq_syllabus", [c("course_id"), c("position")]),

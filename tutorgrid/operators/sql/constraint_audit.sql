@@ -20,7 +20,7 @@ fk AS (
   UNION ALL SELECT 'enrollments', 'fk_course_id', course_id FROM enrollments WHERE course_id NOT IN (SELECT id FROM courses WHERE id IS NOT NULL)
   UNION ALL SELECT 'enrollments', 'fk_student_id', student_id FROM enrollments WHERE student_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL)),
 uq AS (
-  SELECT 'mentors' AS tbl, 'uq_user_id' AS rule, coalesce(user_id::VARCHAR, 'NULL') AS key FROM mentors
+  SELECT 'mentors' AS tbl, 'uq_mentors' AS rule, coalesce(user_id::VARCHAR, 'NULL') AS key FROM mentors
   UNION ALL SELECT 'mentor_stacks', 'uq_stack', coalesce(mentor_id::VARCHAR, 'NULL') || ',' || coalesce(stack, 'NULL') FROM mentor_stacks
   UNION ALL SELECT 'mentor_slots', 'uq_slot', coalesce(mentor_id::VARCHAR, 'NULL') || ',' || coalesce(strftime(start_at, '%Y-%m-%d %H:%M:%S.%f'), 'NULL') FROM mentor_slots
   UNION ALL SELECT 'course_syllabus', 'uq_syllabus', coalesce(course_id::VARCHAR, 'NULL') || ',' || coalesce(position::VARCHAR, 'NULL') FROM course_syllabus
