@@ -202,3 +202,40 @@ def test_cascade_blocks_when_a_booking_would_dangle(spark):
     tables, report = cascade.cascade_delete(t, none, none, none, spark.createDataFrame([(3,)], "id bigint"), none)
     assert [r["outcome"] for r in report.collect()] == ["deleted"]
     assert tables["interview_feedback"].count() == 0 and tables["bookings"].count() == 0
+
+
+def test_every_audit_rule_fires(spark):
+    from tutorgrid.operators.audit import constraint_audit
+    t = _snapshot(spark)
+    t["users"] = table(spark, "users", [{"id": 1}, {"id": 9}, {"id": 9}, {"id": None}])
+    t["mentors"] = table(spark, "mentors", [_mentor(1, 1), _mentor(2, 1), _mentor(3, 77)])
+    t["mentor_stacks"] = table(spark, "mentor_stacks", [{"id": 1, "mentor_id": 1, "stack": "Go"},
+                                                        {"id": 2, "mentor_id": 1, "stack": "Go"}])
+    t["mentor_slots"] = table(spark, "mentor_slots", [
+        {"id": 5, "mentor_id": 2, "start_at": at(), "end_at": at(), "status": "open", "created_at": at()},
+        {"id": 6, "mentor_id": 2, "start_at": at(), "end_at": at(), "status": "open", "created_at": at()}])
+    t["bookings"] = table(spark, "bookings", [_booking(3, "completed", slot=5), _booking(4, "confirmed", slot=5)])
+    t["interview_feedback"] = table(spark, "interview_feedback", [
+        {"id": 1, "booking_id": 3, "student_rating": 7, "created_at": at()},
+        {"id": 2, "booking_id": 3, "created_at": at()}])
+    t["courses"] = table(spark, "courses", [{"id": 7, "mentor_id": 1, "title": "C", "stack": "Go", "level": "x",
+                                            "price_bdt": 1, "duration_weeks": 1, "seat_limit": 1,
+                                            "enrolled_count": 2, "status": "draft", "created_at": at(),
+                                            "updated_at": at()}])
+    t["course_syllabus"] = table(spark, "course_syllabus", [{"id": 1, "course_id": 7, "position": 1, "title": "A"},
+                                                            {"id": 2, "course_id": 7, "position": 1, "title": "B"}])
+    t["enrollments"] = table(spark, "enrollments", [
+        {"id": e, "course_id": 7, "student_id": 9, "amount_bdt": 1, "platform_fee_bdt": 0, "status": "active",
+         "created_at": at()} for e in (1, 2)])
+    t["payments"] = table(spark, "payments", [
+        {"id": 1, "booking_id": 3, "enrollment_id": 1, "provider": "manual", "amount_bdt": 1, "status": "paid",
+         "provider_txn_id": "ab12cd34", "idempotency_key": "k", "created_at": at(), "updated_at": at()},
+        {"id": 2, "booking_id": 99, "provider": "manual", "amount_bdt": 1, "status": "paid",
+         "provider_txn_id": "AB12CD34", "idempotency_key": "k", "created_at": at(), "updated_at": at()}])
+    rules = {(r["tbl"], r["rule"]) for r in constraint_audit(t).collect()}
+    assert rules == {
+        ("users", "pk"), ("mentors", "fk_user_id"), ("mentors", "uq_mentors"), ("mentor_stacks", "uq_stack"),
+        ("mentor_slots", "uq_slot"), ("bookings", "uq_live_booking"), ("payments", "fk_booking_id"),
+        ("payments", "uq_idem"), ("payments", "uq_txn"), ("payments", "target"),
+        ("interview_feedback", "uq_feedback"), ("interview_feedback", "rating"), ("courses", "seats"),
+        ("course_syllabus", "uq_syllabus"), ("enrollments", "uq_live_enrollment")}
