@@ -238,3 +238,18 @@ def test_seeding_twice_adds_nothing(spark):
     assert sorted(r["start_at"].hour for r in new.collect()) == [14, 16]
     grown = insert_if_absent(slots, new.withColumn("id", F.lit(None).cast("bigint")), ["mentor_id", "start_at"])
     assert mentor_commands.seed_slot_templates(mentors, grown).count() == 0
+
+
+def test_overlap_runs_follow_chains_across_buckets(spark):
+    from datetime import timedelta
+    base = at(days=1)
+    offsets = [0, 29, 58, 87, 116, 146, 300, 301, 331]
+    rows = [(1, base + timedelta(minutes=m)) for m in offsets] + [(2, base)]
+    df = spark.createDataFrame(rows, "mentor_id bigint, start timestamp")
+    runs = {(r["mentor_id"], r["bucket"]): r["run"] for r in mentor_commands.overlap_runs(df).collect()}
+    bucket = {m: int((base + timedelta(minutes=m)).timestamp()) // 1800 for m in offsets}
+    run_of = [runs[(1, bucket[m])] for m in offsets]
+    assert len(set(run_of[:5])) == 1
+    assert run_of[5] != run_of[4]
+    assert run_of[6] == run_of[7] and run_of[6] != run_of[5]
+    assert run_of[8] != run_of[7]

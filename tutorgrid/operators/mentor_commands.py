@@ -70,6 +70,30 @@ def stored_conflicts(proposals: DataFrame, slots: DataFrame) -> DataFrame:
     return hits.select("request_id").distinct()
 
 
+def overlap_runs(proposals: DataFrame) -> DataFrame:
+    """``(mentor_id, bucket, run)``: the run of mutually reachable overlaps each half-hour bucket belongs to.
+
+    Proposals last 30 minutes, so two can conflict only when their starts are
+    less than 30 minutes apart, and all starts inside one half-hour bucket
+    belong to one run.  A bucket starts a new run when the previous bucket is
+    empty or its latest start is at least 30 minutes before this bucket's
+    earliest start.  The run of a bucket is the latest run start at or before
+    it.  Everything is computed on per-(mentor, bucket) aggregates, whose
+    size is bounded by the time span, not by the number of proposals, so a
+    mentor with many proposals does not load one task.
+    """
+    width = SLOT_MINUTES * 60
+    with_bucket = proposals.withColumn("bucket", F.floor(F.unix_seconds("start") / width))
+    b = with_bucket.groupBy("mentor_id", "bucket").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    prev = b.select("mentor_id", (F.col("bucket") + 1).alias("bucket"), F.col("last").alias("prev_last"))
+    starts = (b.join(prev, ["mentor_id", "bucket"], "left")
+              .withColumn("_start", F.when(F.col("prev_last").isNull()
+                                           | (F.col("first") - F.col("prev_last") >= _slot_minutes()),
+                                           F.col("bucket"))))
+    w = Window.partitionBy("mentor_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    return starts.select("mentor_id", "bucket", F.max("_start").over(w).alias("run"))
+
+
 def _fold_run(pdf: pd.DataFrame) -> pd.DataFrame:
     """Accept proposals of one run in command order unless they overlap an accepted one."""
     pdf = pdf.sort_values(["ts", "request_id"])
@@ -92,9 +116,8 @@ def publish_slots(cmds: DataFrame, mentors: DataFrame, slots: DataFrame, as_of:
     """Mentors propose 30-minute slots; overlaps with stored slots and with slots
     accepted earlier in the batch are refused.
 
-    Proposals that can only conflict with each other form *runs*: per mentor,
-    sorted by start, a new run begins where the gap to the previous start is
-    at least 30 minutes.  Each run is folded in command order in one
+    Proposals that can only conflict with each other form *runs* (see
+    ``overlap_runs``).  Each run is folded in command order in one
     ``applyInPandas`` group; runs are independent, so a busy mentor's
     proposals spread over many groups.
     """
@@ -111,7 +134,8 @@ def publish_slots(cmds: DataFrame, mentors: DataFrame, slots: DataFrame, as_of:
         ("bad_link", F.col("link").isNotNull() & ~is_https(F.col("link"))),
         ("not_approved", F.coalesce(F.col("mentor_status"), F.lit("")) != "approved")])
     c = c.withColumn("early", early)
-    checked = c.filter(F.col("early").isNull())
+    checked = c.filter(F.col("early").isNull()).withColumn(
+        "bucket", F.floor(F.unix_seconds("start") / (SLOT_MINUTES * 60)))
     conflicts = stored_conflicts(checked, slots).withColumn("_stored_overlap", F.lit(True))
     dups = (slots.select("mentor_id", F.col("start_at").alias("start")).distinct()
             .withColumn("dup", F.lit(True)))
@@ -120,11 +144,7 @@ def publish_slots(cmds: DataFrame, mentors: DataFrame, slots: DataFrame, as_of:
     stored_overlap = checked.filter(F.col("_stored_overlap").isNotNull()).select(
         "request_id", F.lit("overlap").alias("reason"))
     free = checked.filter(F.col("_stored_overlap").isNull())
-    gap = F.col("start") - F.lag("start").over(Window.partitionBy("mentor_id").orderBy("start", "ts", "request_id"))
-    runs = free.withColumn("_new", F.when(gap.isNull() | (gap >= _slot_minutes()), 1).otherwise(0))
-    runs = runs.withColumn("run", F.sum("_new").over(
-        Window.partitionBy("mentor_id").orderBy("start", "ts", "request_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = free.join(overlap_runs(free), ["mentor_id", "bucket"])
     folded = (runs.select("mentor_id", "run", "request_id", "ts", "start", "dup")
               .groupBy("mentor_id", "run").applyInPandas(_fold_run, "request_id bigint, reason string"))
     decided = stored_overlap.unionByName(folded)
