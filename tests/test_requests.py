@@ -87,3 +87,26 @@ def test_positions_per_key_split_a_hot_key(spark):
     split = with_position_per_key(df, ["k"], order, single_task_rows=10, partitions=7)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_sorted_folds_carry_groups_across_batches(spark):
+    import pandas as pd
+
+    from tutorgrid.functions.folds import fold_sorted_groups
+
+    def running(pdf):
+        pdf = pdf.sort_values(["ts", "request_id"])
+        return pd.DataFrame({"request_id": pdf["request_id"].values, "n": range(1, len(pdf) + 1)})
+
+    rows = [(f"k{i % 7}", i, 100 - i) for i in range(60)]
+    df = spark.createDataFrame(rows, "grp string, request_id long, ts long")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        got = {r["request_id"]: r["n"] for r in fold_sorted_groups(
+            df, "grp", ["ts", "request_id"], running, "request_id long, n long").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    want = {r["request_id"]: r["n"] for r in df.groupBy("grp").applyInPandas(
+        running, "request_id long, n long").collect()}
+    assert got == want and len(got) == 60

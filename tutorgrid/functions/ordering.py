@@ -38,16 +38,15 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "pos", partitio
     and each row adds its partition's offset.  ``order`` must be a total order (end with a unique
     key) so the result is deterministic.
     """
-    from tutorgrid.session import ensure_checkpoint_dir
+    from tutorgrid.session import cut_lineage
     spark = df.sparkSession
     if df.count() <= single_task_rows:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(dtype))
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The numbered rows are checkpointed: the counts and the rows must see the same
-    # physical partitions, which adaptive execution could otherwise coalesce differently.
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
+    # The numbered rows are written once: the counts and the rows must see the same
+    # ids, which a recomputation under adaptive execution could assign differently.
+    ordered = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), 33))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -99,16 +98,15 @@ def with_position_per_key(df: DataFrame, keys: list[str], order: list[Column], n
     (partition, key) adds the row count of the same key in earlier
     partitions.
     """
-    from tutorgrid.session import ensure_checkpoint_dir
+    from tutorgrid.session import cut_lineage
     largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c")).first()[0] or 0
     if largest <= single_task_rows:
         return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_order = [F.col(k) for k in keys] + list(order)
-    numbered = (df.repartitionByRange(n, *key_order).sortWithinPartitions(*key_order)
-                .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
+    numbered = cut_lineage(df.repartitionByRange(n, *key_order).sortWithinPartitions(*key_order)
+                           .withColumn("_mid", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_part", F.shiftright(F.col("_mid"), 33))
     first = (numbered.groupBy("_part", *keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tutorgrid import SNAPSHOT_AS_OF
 from tutorgrid.functions import fields as fld
+from tutorgrid.functions.folds import fold_sorted_groups
 from tutorgrid.functions.ordering import mark_first
 from tutorgrid.functions.text import blank_to_null, is_https, jtrim
 from tutorgrid.operators.merge import insert_if_absent
@@ -117,8 +118,8 @@ def publish_slots(cmds: DataFrame, mentors: DataFrame, slots: DataFrame, as_of:
     accepted earlier in the batch are refused.
 
     Proposals that can only conflict with each other form *runs* (see
-    ``overlap_runs``).  Each run is folded in command order in one
-    ``applyInPandas`` group; runs are independent, so a busy mentor's
+    ``overlap_runs``).  Each run is folded in command order in pandas
+    (``fold_sorted_groups``); runs are independent, so a busy mentor's
     proposals spread over many groups.
     """
     spark = cmds.sparkSession
@@ -145,8 +146,10 @@ def publish_slots(cmds: DataFrame, mentors: DataFrame, slots: DataFrame, as_of:
         "request_id", F.lit("overlap").alias("reason"))
     free = checked.filter(F.col("_stored_overlap").isNull())
     runs = free.join(overlap_runs(free), ["mentor_id", "bucket"])
-    folded = (runs.select("mentor_id", "run", "request_id", "ts", "start", "dup")
-              .groupBy("mentor_id", "run").applyInPandas(_fold_run, "request_id bigint, reason string"))
+    folded = fold_sorted_groups(
+        runs.select(F.concat_ws(":", F.col("mentor_id").cast("string"), F.col("run").cast("string")).alias("grp"),
+                    "request_id", "ts", "start", "dup"),
+        "grp", ["ts", "request_id"], _fold_run, "request_id bigint, reason string")
     decided = stored_overlap.unionByName(folded)
     outcomes = (c.join(decided, "request_id", "left")
                 .select("request_id", F.coalesce("early", "reason").alias("reason"), "start", "mentor_id", "link", "ts"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tutorgrid import SNAPSHOT_AS_OF
@@ -134,10 +134,11 @@ def payment_instructions(bookings: DataFrame, enrollments: DataFrame, payments:
     return rows.withColumn("instructions", instructions)
 
 
-def fee_of(amount, percent: int = PLATFORM_FEE_PERCENT):
-    """Platform fee: ``amount * percent div 100`` with the percent clamped to 0..100."""
+def fee_of(amount: Column, percent: int = PLATFORM_FEE_PERCENT) -> Column:
+    """Platform fee: ``amount * percent div 100`` (integer division) with the percent clamped to 0..100."""
     p = max(0, min(100, int(percent)))
-    return (amount * F.lit(p)).cast("bigint").cast("decimal(20,0)").__truediv__(F.lit(100)).cast("bigint")
+    # Exact decimal division; the cast to bigint truncates like integer division.
+    return ((amount * F.lit(p)).cast("decimal(38,0)") / F.lit(100)).cast("bigint")
 
 
 def price_purchases(slot_claims: DataFrame, seat_claims: DataFrame, slots: DataFrame, mentors: DataFrame,

@@ -66,10 +66,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df):
-    """Materialize ``df`` in the shared checkpoint folder and continue from the saved copy.
+    """Write ``df`` once to a new folder below the shared checkpoint root and continue from it.
 
     Used where one decided table feeds several outputs, so the decision is
     computed once and a lost executor re-reads files instead of recomputing.
+    (A ``checkpoint()`` of an unpersisted Dataset computes its plan twice: once
+    for the action and once to write the checkpoint.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
