@@ -11,7 +11,7 @@ from tutorgrid.functions import fields as fld
 from tutorgrid.functions.ordering import mark_first, with_ordinal
 from tutorgrid.functions.text import is_blank, jtrim
 from tutorgrid.operators.validate import first_failed, validate_content
-from tutorgrid.session import new_work_dir
+from tutorgrid.session import cut_lineage, new_work_dir
 from tutorgrid.sources.requests import commands, distinct_requests
 from tutorgrid.sources.tables import read_table, read_tables, write_table
 
@@ -205,7 +205,7 @@ def moderate_suggestions(cmds: DataFrame, suggestions: DataFrame, users: DataFra
                            ("missing", F.col("sid").isNull() | (F.col("sid") == 0) | F.col("st_blank")),
                            ("bad_status", ~F.col("st").isin("approved", "rejected")),
                            ("not_found", F.col("_known").isNull())])
-    c = c.withColumn("_static", static)
+    c = cut_lineage(c.withColumn("_static", static))
     valid = c.filter(F.col("_static").isNull())
     first_approval = (valid.filter(F.col("st") == "approved").groupBy("sid")
                       .agg(F.min(F.struct("ts", "request_id")).alias("_fa")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tutorgrid.session import new_work_dir
+from tutorgrid.session import cut_lineage, new_work_dir
 from tutorgrid.sources.tables import SNAPSHOT_TABLES, read_tables, write_table
 
 
@@ -80,6 +80,8 @@ def cascade_delete(t: dict[str, DataFrame], users: DataFrame, mentors: DataFrame
 
     report_parts, deletions = [], {k: [] for k in SNAPSHOT_TABLES}
     for kind, root in roots.items():
+        if root.isEmpty():
+            continue
         d = closure(kind, root)
         # Which root does each deleted row come from?  Blocks are checked per root.
         surviving_bookings = t["bookings"] if d["bookings"] is None else t["bookings"].join(
@@ -132,14 +134,15 @@ def cascade_delete(t: dict[str, DataFrame], users: DataFrame, mentors: DataFrame
                      F.when(F.col("_bb").isNotNull(), F.lit("blocked_booking"))
                      .when(F.col("_bv").isNotNull(), F.lit("blocked_verifier")).otherwise(F.lit("deleted"))
                      .alias("outcome"))
+        r = cut_lineage(r)
         report_parts.append(r)
         allowed = r.filter(F.col("outcome") == "deleted").select("id")
         d_ok = closure(kind, allowed)
         for name, ids in d_ok.items():
             if ids is not None:
                 deletions[name].append(ids)
-    report = report_parts[0]
-    for p in report_parts[1:]:
+    report = t["users"].select(F.lit("user").alias("kind"), "id", F.lit("deleted").alias("outcome")).limit(0)
+    for p in report_parts:
         report = report.unionByName(p)
     requested = []
     for kind, df in (("user", users), ("mentor", mentors), ("course", courses), ("booking", bookings),
