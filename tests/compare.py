@@ -18,7 +18,15 @@ def duck(root: str, sql: str) -> list[tuple]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    types = [str(d[1]) for d in cur.description]
+    rows = cur.fetchall()
+    # DuckDB returns MAP values as plain dicts, like structs; mark them by column type.
+    maps = [t.upper().startswith("MAP") for t in types]
+    return cols, [tuple(_Map(v) if m and isinstance(v, dict) else v for v, m in zip(r, maps)) for r in rows]
+
+
+class _Map(dict):
+    """A DuckDB MAP value (compared as key-value pairs, not as a struct)."""
 
 
 def norm(v, duck_side=False):
@@ -30,6 +38,8 @@ def norm(v, duck_side=False):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v != 0 else decimal.Decimal(0)
+    if isinstance(v, _Map):
+        return tuple(sorted((str(k), norm(x, duck_side)) for k, x in v.items()))
     if isinstance(v, dict):
         if duck_side and set(v) == {"key", "value"} and isinstance(v["key"], list):
             return tuple(sorted((str(k), norm(x, duck_side)) for k, x in zip(v["key"], v["value"])))

@@ -22,7 +22,7 @@ fk AS (
 uq AS (
   SELECT 'mentors' AS tbl, 'uq_mentors' AS rule, coalesce(user_id::VARCHAR, 'NULL') AS key FROM mentors
   UNION ALL SELECT 'mentor_stacks', 'uq_stack', coalesce(mentor_id::VARCHAR, 'NULL') || ',' || coalesce(stack, 'NULL') FROM mentor_stacks
-  UNION ALL SELECT 'mentor_slots', 'uq_slot', coalesce(mentor_id::VARCHAR, 'NULL') || ',' || coalesce(strftime(start_at, '%Y-%m-%d %H:%M:%S.%f'), 'NULL') FROM mentor_slots
+  UNION ALL SELECT 'mentor_slots', 'uq_slot', coalesce(mentor_id::VARCHAR, 'NULL') || ',' || coalesce(strftime(start_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'), 'NULL') FROM mentor_slots
   UNION ALL SELECT 'course_syllabus', 'uq_syllabus', coalesce(course_id::VARCHAR, 'NULL') || ',' || coalesce(position::VARCHAR, 'NULL') FROM course_syllabus
   UNION ALL SELECT 'interview_feedback', 'uq_feedback', coalesce(booking_id::VARCHAR, 'NULL') FROM interview_feedback
   UNION ALL SELECT 'payments', 'uq_idem', idempotency_key FROM payments WHERE idempotency_key IS NOT NULL

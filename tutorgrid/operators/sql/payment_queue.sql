@@ -3,7 +3,7 @@ SELECT p.id, CASE WHEN p.booking_id IS NOT NULL THEN 'booking' ELSE 'enrollment'
        p.provider_txn_id, p.payer_msisdn, p.created_at,
        CASE WHEN p.booking_id IS NOT NULL THEN b.stack ELSE c.title END AS item,
        CASE WHEN p.booking_id IS NOT NULL THEN b.stack ELSE c.stack END AS stack,
-       CASE WHEN p.booking_id IS NOT NULL THEN strftime(s.start_at, '%Y-%m-%dT%H:%M:%SZ')
+       CASE WHEN p.booking_id IS NOT NULL THEN strftime(s.start_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ')
             ELSE strftime(c.start_date, '%Y-%m-%d') END AS when_text,
        CASE WHEN p.booking_id IS NOT NULL THEN b.status ELSE e.status END AS purchase_status,
        CASE WHEN p.booking_id IS NOT NULL THEN mb.display_name ELSE mc.display_name END AS mentor_name,
