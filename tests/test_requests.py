@@ -110,3 +110,20 @@ def test_sorted_folds_carry_groups_across_batches(spark):
     want = {r["request_id"]: r["n"] for r in df.groupBy("grp").applyInPandas(
         running, "request_id long, n long").collect()}
     assert got == want and len(got) == 60
+
+
+def test_utc_parts_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from tutorgrid.functions.text import iso_instant, utc_date, utc_hour
+    ts = dt.datetime(2025, 5, 31, 23, 30, 5, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,), (None,)], "ts timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Dhaka")
+    try:
+        rows = df.select(utc_date(F.col("ts")).alias("d"), utc_hour(F.col("ts")).alias("h"),
+                         iso_instant(F.col("ts")).alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (rows[0]["d"], rows[0]["h"], rows[0]["s"]) == (dt.date(2025, 5, 31), 23, "2025-05-31T23:30:05Z")
+    assert (rows[1]["d"], rows[1]["h"], rows[1]["s"]) == (None, None, None)

@@ -56,6 +56,26 @@ def like_contains_pattern(q: Column) -> Column:
     return F.concat(F.lit("%"), escaped, F.lit("%"))
 
 
+_DAY_MICROS = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The UTC hour (0..23) of an instant, whatever the session time zone."""
+    return (F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) % 24).cast("int")
+
+
 def iso_instant(ts: Column) -> Column:
-    """An ISO-8601 UTC instant such as ``2025-06-01T00:00:00Z``."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """An ISO-8601 UTC instant such as ``2025-06-01T00:00:00Z``, whatever the session time zone."""
+    seconds = F.floor(F.unix_micros(ts) / F.lit(1_000_000))
+    of_day = seconds - F.floor(seconds / 86400) * 86400
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("int").cast("string"), 2, "0")
+    return F.when(ts.isNotNull(), F.concat(
+        F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("T"), two(F.floor(of_day / 3600)), F.lit(":"),
+        two(F.floor(of_day / 60) % 60), F.lit(":"), two(of_day % 60), F.lit("Z")))

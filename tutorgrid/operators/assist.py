@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tutorgrid.functions import fields as fld
-from tutorgrid.functions.text import is_blank
+from tutorgrid.functions.text import is_blank, utc_date, utc_hour
 from tutorgrid.operators.validate import first_failed
 from tutorgrid.sources.requests import commands
 from tutorgrid.sources.tables import read_table, read_tables
@@ -37,7 +37,7 @@ FOLLOWUP_SUFFIX = "\n\n(Answer briefly, in a few sentences.)"
 def daily_message_counts(messages: DataFrame) -> DataFrame:
     """Stored questions (role exactly ``user``) per user and UTC day."""
     q = messages.filter((F.col("role") == "user") & F.col("user_id").isNotNull())
-    return (q.groupBy("user_id", F.to_date("created_at").alias("day"))
+    return (q.groupBy("user_id", utc_date(F.col("created_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("sent")))
 
 
@@ -67,9 +67,9 @@ def daily_quota(attempts: DataFrame, messages: DataFrame, limit: int = DEFAULT_D
     turns = messages.filter((F.col("role") == "user") & F.col("user_id").isNotNull()).select(
         F.lit(None).cast("bigint").alias("request_id"), F.col("created_at").alias("t"), "user_id",
         F.lit(1).alias("is_turn"))
-    both = (checked.unionByName(turns).withColumn("day", F.to_date("t"))
-            .withColumn("hour", F.hour("t")))
-    per_hour = (turns.select("user_id", F.to_date("t").alias("day"), F.hour("t").alias("h"))
+    both = (checked.unionByName(turns).withColumn("day", utc_date(F.col("t")))
+            .withColumn("hour", utc_hour(F.col("t"))))
+    per_hour = (turns.select("user_id", utc_date(F.col("t")).alias("day"), utc_hour(F.col("t")).alias("h"))
                 .groupBy("user_id", "day", "h").agg(F.count(F.lit(1)).alias("n")))
     # Each hour's count is added to every later hour of the same day (at most 23 rows each).
     earlier = (per_hour.select("user_id", "day", "n",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tutorgrid.functions import fields as fld
 from tutorgrid.functions.ordering import mark_first, with_ordinal
-from tutorgrid.functions.text import is_blank, jtrim
+from tutorgrid.functions.text import is_blank, jtrim, utc_date
 from tutorgrid.operators.validate import first_failed, validate_content
 from tutorgrid.session import cut_lineage, new_work_dir
 from tutorgrid.sources.requests import commands, distinct_requests
@@ -122,8 +122,8 @@ def open_session_at(events: DataFrame, sessions: DataFrame, end_col: str | None
     """
     days = sessions.select(
         "token", "user_id", "created_at", "expires_at", *([end_col] if end_col else []),
-        F.explode(F.sequence(F.to_date("created_at"), F.to_date("expires_at"))).alias("day"))
-    ev = events.withColumn("day", F.to_date("at"))
+        F.explode(F.sequence(utc_date(F.col("created_at")), utc_date(F.col("expires_at")))).alias("day"))
+    ev = events.withColumn("day", utc_date(F.col("at")))
     valid = (F.col("created_at") <= F.col("at")) & (F.col("expires_at") >= F.col("at"))
     if end_col:
         valid = valid & (F.col(end_col).isNull() | (F.col(end_col) > F.col("at")))
