@@ -1,6 +1,7 @@
 """Batch commands must equal their commands applied one at a time; these cases
 exercise the order-dependent rules with small made-up snapshots."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, cmds, outcomes, table
@@ -253,3 +254,42 @@ def test_overlap_runs_follow_chains_across_buckets(spark):
     assert run_of[5] != run_of[4]
     assert run_of[6] == run_of[7] and run_of[6] != run_of[5]
     assert run_of[8] != run_of[7]
+
+
+@pytest.mark.parametrize("seed", [7, 11, 23])
+def test_submission_rounds_equal_serial_on_random_batches(spark, seed):
+    import random
+    rng = random.Random(seed)
+    n_book = 6
+    bookings = table(spark, "bookings", [
+        {"id": b, "slot_id": b, "mentor_id": 1, "student_id": 9, "stack": "Go", "amount_bdt": 1000,
+         "platform_fee_bdt": 200, "status": "pending_payment", "hold_expires_at": at(minutes=20),
+         "created_at": at(minutes=-10)} for b in range(1, n_book + 1)])
+    payments = table(spark, "payments", [
+        {"id": 100 + b, "booking_id": b, "provider": "manual" if b % 2 else "wallet", "amount_bdt": 1000,
+         "status": "initiated", "created_at": at(minutes=-10), "updated_at": at(minutes=-10)}
+        for b in range(1, n_book + 1)] + [
+        {"id": 99, "booking_id": 1, "provider": "manual", "amount_bdt": 1, "status": "failed",
+         "provider_txn_id": "used0000", "created_at": at(minutes=-20), "updated_at": at(minutes=-20)}])
+    trx = ["TXNA0001", "txna0001", "TXNB0002", "TXNC0003", "USED0000", "TXND0004", "bad-id"]
+    rows = [{"user_id": 9, "body": {"booking_id": rng.randint(1, n_book), "trx_id": rng.choice(trx)}}
+            for _ in range(40)]
+    c = cmds(spark, "/payments/submit", rows)
+    _, out = payment_commands.submit_payments(c, bookings, table(spark, "enrollments", []), payments)
+    got = outcomes(out)
+    provider = {b: "manual" if b % 2 else "wallet" for b in range(1, n_book + 1)}
+    used = {("manual", "USED0000")}
+    pending = set(range(1, n_book + 1))
+    for i, r in enumerate(rows, start=1):
+        b, t = r["body"]["booking_id"], r["body"]["trx_id"].upper()
+        if b not in pending:
+            want = "not_pending"
+        elif t == "BAD-ID":
+            want = "trx_format"
+        elif (provider[b], t) in used:
+            want = "trx_used"
+        else:
+            want = None
+            pending.discard(b)
+            used.add((provider[b], t))
+        assert got[i]["reason"] == want, (i, r, got[i])
