@@ -62,3 +62,33 @@ def test_slot_proposals_match_serial(spark, folder):
     want = serial.publish_slots(_reqs(spark, root, "POST", "/mentor/slots"), by_user, _rows(t["mentor_slots"]),
                                 AS_OF)
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [3, 5])
+def test_seat_claims_match_serial_on_random_batches(spark, seed):
+    import json
+    import random
+
+    from tests.builders import at, requests, table
+    rng = random.Random(seed)
+    mentors = table(spark, "mentors", [{"id": 1, "user_id": 100, "display_name": "M", "hourly_rate_bdt": 1,
+                                        "status": "approved", "rating_count": 0, "sessions_completed": 0,
+                                        "created_at": at(days=-9)}])
+    courses = table(spark, "courses", [
+        {"id": c, "mentor_id": 1, "title": "C", "stack": "Go", "level": "beginner", "price_bdt": 1000,
+         "duration_weeks": 4, "seat_limit": c, "enrolled_count": 1 if c == 3 else 0, "status": "published",
+         "created_at": at(days=-9), "updated_at": at(days=-9)} for c in (1, 2, 3)])
+    enrollments = table(spark, "enrollments", [
+        {"id": 1, "course_id": 3, "student_id": 7, "amount_bdt": 1, "platform_fee_bdt": 0, "status": "active",
+         "created_at": at(days=-2)}])
+    rows = [{"request_id": i, "path": "/enrollments", "user_id": rng.choice([5, 6, 7, 8, 100]),
+             "ts": at(minutes=-60 + rng.randint(0, 5)), "body": {"course_id": rng.choice([1, 2, 3, 4])}}
+            for i in range(1, 31)]
+    api = requests(spark, rows)
+    _, out = purchases.allocate_seats(commands(api, "POST", "/enrollments"), courses, mentors, enrollments,
+                                      table(spark, "payments", []), AS_OF)
+    got = {r["request_id"]: r["reason"] for r in out.collect()}
+    reqs = [{"request_id": r["request_id"], "ts": r["ts"], "user_id": r["user_id"], "body": json.dumps(r["body"])}
+            for r in rows]
+    want = serial.allocate_seats(reqs, _rows(courses), _rows(mentors), list(_rows(enrollments).values()), AS_OF)
+    assert got == want
