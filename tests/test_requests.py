@@ -127,3 +127,27 @@ def test_utc_parts_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert (rows[0]["d"], rows[0]["h"], rows[0]["s"]) == (dt.date(2025, 5, 31), 23, "2025-05-31T23:30:05Z")
     assert (rows[1]["d"], rows[1]["h"], rows[1]["s"]) == (None, None, None)
+
+
+def test_command_fields_equal_a_json_reading(spark, sf01):
+    import json
+
+    from tests import serial
+
+    def text(v):
+        if v is None:
+            return None
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        if isinstance(v, (dict, list)):
+            return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+        return str(v)
+
+    api = read_table(spark, sf01, "api_requests")
+    got = {r["request_id"]: (r["ok"], None if r["fields"] is None else dict(r["fields"]))
+           for r in command_ingest(api).collect()}
+    want = {}
+    for r in api.filter("body IS NOT NULL").select("request_id", "body").collect():
+        obj = serial.parse(r["body"])
+        want[r["request_id"]] = (obj is not None, None if obj is None else {k: text(v) for k, v in obj.items()})
+    assert got == want

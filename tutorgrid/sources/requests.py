@@ -51,11 +51,14 @@ def body_fields(body: Column) -> Column:
     """Top-level keys of a JSON object body as text, or NULL when unusable.
 
     Strings come unquoted, numbers and booleans as text, arrays and objects as
-    compact JSON, JSON null as NULL.  A body that is not a JSON object (bad
-    text, truncated, an array or scalar) or that repeats a key gives NULL.
-    camelCase aliases are renamed only when the snake_case key is absent.
+    compact JSON in their written key order, JSON null as NULL.  A body that is
+    not a JSON object (bad text, truncated, an array or scalar) or that repeats
+    a key gives NULL (checked with ``try_parse_json``, which refuses all of
+    these).  camelCase aliases are renamed only when the snake_case key is
+    absent.
     """
-    parsed = F.try_parse_json(body).try_cast("map<string,string>")
+    usable = F.try_parse_json(body).try_cast("map<string,string>").isNotNull()
+    parsed = F.when(usable, F.from_json(body, "map<string,string>"))
 
     def rename(k: Column, _v: Column) -> Column:
         out = k
