@@ -84,7 +84,7 @@ def test_positions_per_key_split_a_hot_key(spark):
     rows = [(1 if i % 3 else 2, i, (i * 7919) % 1000) for i in range(3000)]
     df = spark.createDataFrame(rows, "k int, id int, v int")
     order = [F.col("v"), F.col("id")]
-    split = with_position_per_key(df, ["k"], order, single_task_rows=10, partitions=7)
+    split = with_position_per_key(df, ["k"], order, partitions=7)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, want.collect()))
 

@@ -37,9 +37,15 @@ def integer(name: str, fields: str = "fields") -> Column:
 
 
 def is_true(name: str, fields: str = "fields") -> Column:
-    """True only for the JSON value ``true``."""
+    """True where the value reads ``true``, as a JSON value or as text."""
     return F.coalesce(raw(name, fields) == "true", F.lit(False))
 
 
-def is_false(name: str, fields: str = "fields") -> Column:
-    return F.coalesce(raw(name, fields) == "false", F.lit(False))
+def json_true(name: str) -> Column:
+    """True only where the request sent the JSON value ``true``, not the text "true"."""
+    return F.coalesce(F.col("flags").getItem(name), F.lit(False))
+
+
+def json_false(name: str) -> Column:
+    """True only where the request sent the JSON value ``false``."""
+    return F.coalesce(~F.col("flags").getItem(name), F.lit(False))

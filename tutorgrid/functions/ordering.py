@@ -19,19 +19,11 @@ def per_key_position(keys: list[str], order: list[Column]) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
 
 
-# Up to this many rows, a global position is computed in one sorted task.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def with_ordinal(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None,
-                 dtype: str = "int", single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                 dtype: str = "int") -> DataFrame:
     """Add a global 1..n position in ``order``.
 
-    The row count is checked first: up to ``single_task_rows`` rows are
-    numbered by one sorted window (the bound is proven by the count).  Larger
-    inputs are never gathered in one task:
-
-    The rows are range-partitioned and sorted on the order keys; each row gets
+    The rows are never gathered in one task.  They are range-partitioned and sorted on the order keys; each row gets
     ``monotonically_increasing_id`` (partition index in the high bits, row index
     in the low bits) and the numbered rows are checkpointed; the per-partition
     row counts (one small row per partition) are turned into start offsets,
@@ -40,8 +32,6 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "pos", partitio
     """
     from tutorgrid.session import cut_lineage
     spark = df.sparkSession
-    if df.count() <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(dtype))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The numbered rows are written once: the counts and the rows must see the same
     # ids, which a recomputation under adaptive execution could assign differently.
@@ -87,21 +77,15 @@ def mark_first(df: DataFrame, keys: list[str], member: Column, name: str,
 
 
 def with_position_per_key(df: DataFrame, keys: list[str], order: list[Column], name: str = "pos",
-                          partitions: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                          partitions: int | None = None) -> DataFrame:
     """Add a 1.. position within each key in ``order`` (``order`` must end with a unique column).
 
-    One aggregate finds the largest key group.  While it is under
-    ``single_task_rows`` a window per key is used (each key's rows fit one
-    task by that check).  Above it, a key may hold a large share of all rows,
-    so the rows are range-partitioned on ``keys + order`` (a hot key then
-    spans several partitions), numbered inside each partition, and each
-    (partition, key) adds the row count of the same key in earlier
-    partitions.
+    A key may hold a large share of all rows, so the rows are range-partitioned
+    on ``keys + order`` (a hot key then spans several partitions), numbered
+    inside each partition, and each (partition, key) adds the row count of the
+    same key in earlier partitions.
     """
     from tutorgrid.session import cut_lineage
-    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c")).first()[0] or 0
-    if largest <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_order = [F.col(k) for k in keys] + list(order)

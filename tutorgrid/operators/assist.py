@@ -120,13 +120,13 @@ def explanation_triage(requests: DataFrame, cache: DataFrame, users: DataFrame)
     """Decide per logged explanation request: hit, generate, or a refusal."""
     admins = users.filter(F.lower(F.col("role")) == "admin").select(F.col("id").alias("_admin"))
     r = requests.select("request_id", "user_id", "ok", fld.raw("type").alias("resource_type"),
-                        fld.long("id").alias("resource_id"), fld.is_true("regenerate").alias("regen"))
+                        fld.long("id").alias("resource_id"), fld.json_true("regenerate").alias("regen"))
     keys = cache.select("resource_type", "resource_id").distinct().withColumn("cached", F.lit(True))
     r = (r.join(keys, ["resource_type", "resource_id"], "left")
          .join(admins, r["user_id"] == admins["_admin"], "left"))
     cached = F.coalesce(F.col("cached"), F.lit(False))
     decision = first_failed([
-        ("bad_request", ~F.col("ok") | ~F.col("resource_type").isin(*RESOURCE_TYPES)
+        ("bad_request", ~F.col("ok") | ~F.coalesce("resource_type", F.lit("")).isin(*RESOURCE_TYPES)
          | F.col("resource_id").isNull() | (F.col("resource_id") <= 0)),
         ("hit", cached & ~F.col("regen")),
         ("unauthorized", F.col("user_id").isNull() & ((F.col("resource_type") == "solution") | cached)),

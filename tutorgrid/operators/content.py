@@ -75,8 +75,8 @@ def apply_content_changes(table: DataFrame, cmds: DataFrame, entity: str) -> tup
 
     ``cmds``: request_id, ts, ok, op (``insert``, ``update`` or ``delete``) and
     ``fields``.  Inserts and updates must pass the entity's required-field
-    check.  Per existing id the last valid command decides: an update replaces
-    the row, a delete removes it; unknown ids succeed and change nothing.
+    check.  Per existing id a valid delete removes the row for good, whatever
+    follows; else the last valid update replaces it; unknown ids succeed and change nothing.
     Inserts get ids above every existing id in (ts, request_id) order.
     """
     from tutorgrid.operators.users import next_ids
@@ -93,7 +93,7 @@ def apply_content_changes(table: DataFrame, cmds: DataFrame, entity: str) -> tup
     inserts = next_ids(table.sparkSession, table, valid.filter(F.col("op") == "insert"),
                        [F.col("ts"), F.col("request_id")], name="id").select("id", *columns)
     last = (valid.filter(F.col("op") != "insert").groupBy("target")
-            .agg(F.max(F.struct("ts", "request_id", "op", *columns)).alias("c")))
+            .agg(F.max(F.struct((F.col("op") == "delete").alias("gone"), "ts", "request_id", "op", *columns)).alias("c")))
     current = table.join(last, table["id"] == last["target"], "left")
     changed = current.filter(F.col("c").isNull() | (F.col("c.op") == "update")).select(
         "id", *[F.when(F.col("c").isNull(), F.col(c)).otherwise(F.col(f"c.{c}")).alias(c) for c in columns])

@@ -241,7 +241,7 @@ def complete_sessions(cmds: DataFrame, mentors: DataFrame, bookings: DataFrame,
     verdict = F.lower(F.coalesce(jtrim(fld.raw("verdict")), F.lit("")))
     c = cmds.select("request_id", "ts", "user_id", "ok", fld.long("booking_id").alias("booking_id"),
                     verdict.alias("verdict"), blank_to_null(fld.raw("notes")).alias("notes"),
-                    fld.is_true("no_show").alias("no_show"))
+                    fld.json_true("no_show").alias("no_show"))
     c = _booking_mentor(c, bookings, mentors)
     static = first_failed([
         ("bad_json", ~F.col("ok")), ("unauthenticated", F.col("user_id").isNull()),
@@ -282,7 +282,7 @@ def record_ratings(cmds: DataFrame, bookings: DataFrame, feedback: DataFrame, me
     reason = first_failed([
         ("bad_json", ~F.col("ok")), ("unauthenticated", F.col("user_id").isNull()),
         ("bad_rating", F.col("rating").isNull() | (F.col("rating") < 1) | (F.col("rating") > 5)),
-        ("not_found", F.col("b_status").isNull() | (F.col("student_id") != F.col("user_id"))),
+        ("not_found", F.col("b_status").isNull() | ~F.col("student_id").eqNullSafe(F.col("user_id"))),
         ("not_completed", F.col("b_status") != "completed")])
     c = cut_lineage(c.withColumn("reason", reason))
     last = (c.filter(F.col("reason").isNull()).groupBy("booking_id")
@@ -314,7 +314,7 @@ def upsert_mentors(cmds: DataFrame, mentors: DataFrame, stacks: DataFrame, as_of
     reason = first_failed([("unauthenticated", F.col("user_id").isNull())] + mentor_rules())
     c = cmds.select("request_id", "ts", "user_id", "ok", reason.alias("reason"),
                     *[fld.text(f).alias(f) for f in PROFILE_FIELDS],
-                    F.coalesce(fld.long("years_experience"), F.lit(0)).cast("int").alias("years_experience"),
+                    F.coalesce(fld.long("years_experience"), F.lit(0)).try_cast("int").alias("years_experience"),
                     F.coalesce(fld.long("hourly_rate_bdt"), F.lit(500)).alias("hourly_rate_bdt"),
                     F.when(F.col("ok"), clean_stacks()).alias("stacks"))
     existing = mentors.select("user_id", F.col("id").alias("_mid"))

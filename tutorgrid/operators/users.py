@@ -21,7 +21,10 @@ SESSION_DAYS = 7
 
 def decode_list(text: Column) -> Column:
     """A JSON list kept as text: [] when NULL or blank, its elements as text, NULL when not a list."""
-    parsed = F.try_parse_json(text).try_cast("array<string>")
+    usable = F.try_parse_json(text).try_cast("array<string>").isNotNull()
+    # Numbers become text as written; a list without quotes holds no text that could look like one.
+    quoted = F.when(text.contains('"'), text).otherwise(F.regexp_replace(text, r"(-?\d[\d.eE+-]*)", '"$1"'))
+    parsed = F.when(usable, F.from_json(quoted, "array<string>"))
     return F.when(is_blank(text), F.array().cast("array<string>")).otherwise(parsed)
 
 
@@ -261,8 +264,9 @@ def patch_profiles_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "api_requests", "users")
     patched = patch_profiles(commands(t["api_requests"], "PUT", "/user-profile"), t["users"])
     out = new_work_dir(spark, "patch_profiles")
-    new_users = t["users"].join(patched.select("id"), "id", "left_anti").unionByName(
-        patched, allowMissingColumns=True)
+    # Columns that a patch can't name keep their stored values.
+    others = t["users"].select("id", *[c for c in t["users"].columns if c not in patched.columns])
+    new_users = t["users"].join(patched.select("id"), "id", "left_anti").unionByName(patched.join(others, "id"))
     write_table(new_users, out, "users")
     return patched
 
@@ -301,7 +305,7 @@ def moderate_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_settings_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "api_requests", "users")
-    settings = upsert_settings(commands(t["api_requests"], "PUT", "/admin/ai/settings"), t["users"])
+    settings = upsert_settings(commands(t["api_requests"], "PUT", "/admin/ai/settings", aliases=False), t["users"])
     out = new_work_dir(spark, "upsert_settings")
     write_table(settings, out, "ai_settings")
     return spark.read.parquet(f"{out}/ai_settings.parquet")

@@ -47,7 +47,7 @@ def query_params(query: Column) -> Column:
     return F.map_from_entries(last_wins)
 
 
-def body_fields(body: Column) -> Column:
+def body_fields(body: Column, aliases: bool = True) -> Column:
     """Top-level keys of a JSON object body as text, or NULL when unusable.
 
     Strings come unquoted, numbers and booleans as text, arrays and objects as
@@ -55,11 +55,21 @@ def body_fields(body: Column) -> Column:
     not a JSON object (bad text, truncated, an array or scalar) or that repeats
     a key gives NULL (checked with ``try_parse_json``, which refuses all of
     these).  camelCase aliases are renamed only when the snake_case key is
-    absent.
+    absent, and not at all without ``aliases``.
     """
     usable = F.try_parse_json(body).try_cast("map<string,string>").isNotNull()
     parsed = F.when(usable, F.from_json(body, "map<string,string>"))
+    return _rename_aliases(parsed) if aliases else parsed
 
+
+def body_flags(body: Column) -> Column:
+    """Top-level keys of a JSON object body whose value is a JSON boolean."""
+    values = F.try_parse_json(body).try_cast("map<string,variant>")
+    flags = F.map_filter(values, lambda _, v: F.schema_of_variant(v) == "BOOLEAN")
+    return _rename_aliases(F.transform_values(flags, lambda _, v: v.try_cast("boolean")))
+
+
+def _rename_aliases(parsed: Column) -> Column:
     def rename(k: Column, _v: Column) -> Column:
         out = k
         for alias, name in KEY_ALIASES.items():
@@ -69,15 +79,15 @@ def body_fields(body: Column) -> Column:
     return F.transform_keys(parsed, rename)
 
 
-def commands(api: DataFrame, method: str, path: str) -> DataFrame:
+def commands(api: DataFrame, method: str, path: str, aliases: bool = True) -> DataFrame:
     """Command requests of one route with parsed ``fields`` and ``ok``.
 
-    Columns: request_id, ts, user_id, query, fields, ok.  Commands apply one at
+    Columns: request_id, ts, user_id, query, fields, flags (JSON booleans), ok.  Commands apply one at
     a time in (ts, request_id) order.
     """
     return (route_requests(api, method, path)
             .select("request_id", "ts", "user_id", "query",
-                    body_fields(F.col("body")).alias("fields"))
+                    body_fields(F.col("body"), aliases).alias("fields"), body_flags(F.col("body")).alias("flags"))
             .withColumn("ok", F.col("fields").isNotNull()))
 
 

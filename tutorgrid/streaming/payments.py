@@ -31,21 +31,25 @@ def valid_submissions(requests: DataFrame, lateness: str = LATENESS) -> DataFram
 
 
 def hold_expiry_stream(holds: DataFrame, requests: DataFrame, sink: str, checkpoint: str,
-                       lateness: str = LATENESS):
+                       lateness: str = LATENESS, longest_hold: str = MAX_HOLD):
     """For each hold ``(kind, id, student_id, created_at, hold_expires_at)``: ``submitted`` when
     a valid submission by its student arrives within ``[created_at, hold_expires_at]``,
     else ``expired``, emitted once event time passes the hold end.
 
     A watermarked stream-stream left outer join with the window as its time
-    bound; unmatched holds come out when the watermark passes their end.
+    bound; unmatched holds come out when the watermark passes their end.  A
+    hold longer than ``longest_hold``, for which state is kept, stops the query.
     """
-    h = holds.withWatermark("created_at", lateness).alias("h")
+    longest = F.col("created_at") + F.expr(f"INTERVAL {longest_hold}")
+    held = F.when(F.col("hold_expires_at") > longest, F.raise_error(F.lit(f"a hold is longer than {longest_hold}"))
+                  .cast("timestamp")).otherwise(F.col("hold_expires_at"))
+    h = holds.withColumn("hold_expires_at", held).withWatermark("created_at", lateness).alias("h")
     s = valid_submissions(requests, lateness).alias("s")
     cond = ((F.col("h.kind") == F.col("s.kind")) & (F.col("h.id") == F.col("s.pid"))
             & (F.col("h.student_id") == F.col("s.user_id"))
             & (F.col("s.ts") >= F.col("h.created_at")) & (F.col("s.ts") <= F.col("h.hold_expires_at"))
             # Bound on event time between the two sides, so join state can be dropped.
-            & (F.col("s.ts") <= F.col("h.created_at") + F.expr(f"INTERVAL {MAX_HOLD}")))
+            & (F.col("s.ts") <= F.col("h.created_at") + F.expr(f"INTERVAL {longest_hold}")))
     joined = h.join(s, cond, "leftOuter")
     out = joined.select(F.col("h.kind").alias("kind"), F.col("h.id").alias("id"),
                         F.col("s.request_id").alias("submission"))
