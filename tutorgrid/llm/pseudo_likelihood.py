@@ -52,6 +52,11 @@ class WindowNetwork:
         embed, inner, shift, outer, bias = self.parts
         x = embed[around].reshape(len(around), -1)
         h = np.tanh(x @ inner + shift)
+        z = h @ outer
+        z += bias
+        z -= z.max(1, keepdims=True)
+        z -= np.log(np.exp(z).sum(1, keepdims=True))
+        return x, h, z
 
     def log_probabilities(self, around: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Log-probability of each token given the tokens around it."""
