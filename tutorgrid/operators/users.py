@@ -35,6 +35,36 @@ def user_progress(users: DataFrame) -> DataFrame:
         *[decode_list(F.col(c)).alias(c) for c in PROGRESS_LISTS])
 
 
+def learning_progress(users: DataFrame, content: DataFrame) -> DataFrame:
+    """Topics completed and resources solved per user and category, of those on offer.
+
+    An entry of a progress list counts when it is the id of an existing item in
+    an existing category, once per user.  Resources belong to the category of
+    their topic.
+    """
+    def of_kind(kind: str) -> DataFrame:
+        return content.filter(F.col("kind") == kind)
+
+    categories = of_kind("category").select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    topics = of_kind("topic").select(F.col("id").alias("topic_id"), "category_id").join(
+        categories.select("category_id"), "category_id")
+    items = topics.select("category_id", F.lit("topic").alias("kind"), F.col("topic_id").alias("item")).unionByName(
+        of_kind("resource").select("topic_id", F.col("id").alias("item")).join(topics, "topic_id")
+        .select("category_id", F.lit("resource").alias("kind"), "item"))
+    n_topics, n_resources = F.count_if(F.col("kind") == "topic"), F.count_if(F.col("kind") == "resource")
+    offered = items.groupBy("category_id").agg(n_topics.alias("topics_total"), n_resources.alias("resources_total"))
+
+    def listed(kind: str, column: str) -> DataFrame:
+        entries = F.array_distinct(decode_list(F.col(column)))
+        return users.select(F.col("id").alias("user_id"), F.lit(kind).alias("kind"), F.explode(entries).alias("entry"))
+
+    done = (listed("topic", "completed_topics").unionByName(listed("resource", "solved_resources"))
+            .join(items.withColumn("entry", F.col("item").cast("string")), ["kind", "entry"])
+            .groupBy("user_id", "category_id").agg(n_topics.alias("topics_done"), n_resources.alias("resources_done")))
+    return done.join(offered, "category_id").join(categories, "category_id").select(
+        "user_id", "category_id", "category_name", "topics_done", "topics_total", "resources_done", "resources_total")
+
+
 def _order():
     return [F.col("ts"), F.col("request_id")]
 
@@ -309,3 +339,8 @@ def upsert_settings_job(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "upsert_settings")
     write_table(settings, out, "ai_settings")
     return spark.read.parquet(f"{out}/ai_settings.parquet")
+
+
+def learning_progress_job(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, "users", "content")
+    return learning_progress(t["users"], t["content"])

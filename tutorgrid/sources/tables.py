@@ -42,6 +42,11 @@ SCHEMAS: dict[str, str] = {
                             "role string, content string, created_at timestamp",
     "api_requests": "request_id bigint, ts timestamp, method string, path string, query string, "
                     "user_id bigint, body string, duration_ms int",
+    "write_requests": "request_id bigint, ts timestamp, method string, path string, query string, "
+                      "user_id bigint, body string, cookie string, issued_token string",
+    "content": "id bigint, kind string, name string, category_id bigint, topic_id bigint, subtopic_id bigint, "
+               "sort_order int, is_interview boolean, url string, type string, solution_code string, "
+               "solution_github_url string",
     # Tables kept by the application that a snapshot may or may not carry.
     "sessions": "token string, user_id bigint, role string, expires_at timestamp",
     "user_suggestions": "id bigint, user_id bigint, type string, title string, url string, "
