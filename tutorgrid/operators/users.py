@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tutorgrid.functions import fields as fld
 from tutorgrid.functions.ordering import mark_first, with_ordinal
-from tutorgrid.functions.text import is_blank, jtrim, utc_date
+from tutorgrid.functions.text import is_blank, jtrim
 from tutorgrid.operators.validate import first_failed, validate_content
 from tutorgrid.session import cut_lineage, new_work_dir
-from tutorgrid.sources.requests import commands, distinct_requests
+from tutorgrid.sources.requests import body_fields, commands, distinct_requests, route_requests
 from tutorgrid.sources.tables import read_table, read_tables, write_table
 
 PROGRESS_LISTS = ["completed_topics", "completed_subtopics", "solved_resources"]
@@ -126,72 +126,46 @@ def patch_profiles(patches: DataFrame, users: DataFrame) -> DataFrame:
     return renamed.select(*cols)
 
 
-def session_events(logins: DataFrame, logouts: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(sessions, ends)`` from login and logout requests.
+def session_cookie(header: Column) -> Column:
+    """The first ``session_token`` of a raw Cookie header, or NULL."""
+    pairs = F.transform(F.split(header, ";"), jtrim)
+    own = F.get(F.filter(pairs, lambda pair: pair.startswith("session_token=")), F.lit(0))
+    return F.substr(own, F.lit(len("session_token=") + 1))
 
-    A login naming a registered email opens a session for that user that
-    expires after seven days; its token is derived from the request id.  A
-    logout ends the caller's latest session that was open at that moment.
-    """
-    u = users.select(F.col("id").alias("user_id"), F.col("email").alias("_email"), "role")
-    sessions = (logins.filter("ok").select("request_id", "ts", fld.raw("email").alias("_email"))
-                .join(u, "_email")
-                .select(F.sha2(F.concat(F.lit("session:"), F.col("request_id").cast("string")), 256).alias("token"),
-                        "user_id", "role", F.col("ts").alias("created_at"),
-                        (F.col("ts") + F.expr(f"INTERVAL {SESSION_DAYS} DAYS")).alias("expires_at")))
-    out = logouts.filter(F.col("user_id").isNotNull()).select(
-        "request_id", F.col("ts").alias("at"), "user_id")
-    ends = open_session_at(out, sessions).groupBy("token").agg(F.min("at").alias("ended_at"))
-    return sessions, ends
-
-
-def open_session_at(events: DataFrame, sessions: DataFrame, end_col: str | None = None) -> DataFrame:
-    """For each ``(request_id, at, user_id)`` event, the user's latest session open at ``at``.
-
-    An as-of lookup without a cross product: each session is listed under
-    every UTC day it can be open (at most eight), events join on
-    ``(user_id, day)``, and the latest matching session per event is kept by a
-    partially aggregated ``max``.
+
+def session_table(sessions: DataFrame, logins: DataFrame, logouts: DataFrame, users: DataFrame) -> DataFrame:
+    """The session table after later logins and logouts; expired rows stay.
+
+    A successful login adds its issued token for seven days.  A logout deletes
+    the token in its cookie; tokens are never issued again.
     """
-    days = sessions.select(
-        "token", "user_id", "created_at", "expires_at", *([end_col] if end_col else []),
-        F.explode(F.sequence(utc_date(F.col("created_at")), utc_date(F.col("expires_at")))).alias("day"))
-    ev = events.withColumn("day", utc_date(F.col("at")))
-    valid = (F.col("created_at") <= F.col("at")) & (F.col("expires_at") >= F.col("at"))
-    if end_col:
-        valid = valid & (F.col(end_col).isNull() | (F.col(end_col) > F.col("at")))
-    hits = ev.join(days, ["user_id", "day"]).filter(valid)
-    best = hits.groupBy("request_id", "at", "user_id").agg(
-        F.max(F.struct("created_at", "token")).alias("s"))
-    return best.select("request_id", "at", "user_id", F.col("s.token").alias("token"))
-
-
-def session_table(logins: DataFrame, logouts: DataFrame, users: DataFrame) -> DataFrame:
-    """Sessions opened by logins and not deleted by a logout (expired rows stay)."""
-    sessions, ends = session_events(logins, logouts, users)
-    return sessions.join(ends, "token", "left_anti").select("token", "user_id", "role", "expires_at")
-
-
-def session_attribution(requests: DataFrame, logins: DataFrame, logouts: DataFrame, users: DataFrame,
-                        mentors: DataFrame) -> DataFrame:
-    """Attribute each request to the session its caller held at that moment.
-
-    A request is attributed when its caller had a session that was opened
-    before it, not yet expired (valid at exactly the expiry time) and not
-    ended by a logout; otherwise it is anonymous.
+    opened = (logins.filter(F.col("issued_token").isNotNull())
+              .select("ts", F.col("issued_token").alias("token"), body_fields(F.col("body"))["email"].alias("email"))
+              .join(users.select("email", F.col("id").alias("user_id"), "role"), "email")
+              .select("token", "user_id", "role",
+                      (F.col("ts") + F.expr(f"INTERVAL {SESSION_DAYS} DAYS")).alias("expires_at")))
+    closed = logouts.select(session_cookie(F.col("cookie")).alias("token")).filter(F.col("token").isNotNull())
+    return (sessions.select("token", "user_id", "role", "expires_at").unionByName(opened)
+            .join(closed, "token", "left_anti"))
+
+
+def session_attribution(requests: DataFrame, cookies: DataFrame, sessions: DataFrame, mentors: DataFrame) -> DataFrame:
+    """Attribute each request to the session named by its cookie.
+
+    A session counts up to and including its expiry time.  Requests without a
+    cookie, or with an unknown or expired token, are anonymous.  Only requests
+    with a token meet the sessions, so anonymous ones never share a join key.
     """
-    sessions, ends = session_events(logins, logouts, users)
-    sessions = sessions.join(ends, "token", "left")
-    reqs = requests.select("request_id", F.col("ts").alias("at"), "user_id")
-    found = open_session_at(reqs.filter(F.col("user_id").isNotNull()), sessions, end_col="ended_at")
-    s = sessions.select("token", F.col("user_id").alias("_su"), F.col("role").alias("_role"))
-    m = mentors.select(F.col("user_id").alias("_su"), F.col("id").alias("mentor_id"), F.col("status").alias("_ms"))
-    out = (reqs.join(found.select("request_id", "token"), "request_id", "left")
-           .join(s, "token", "left").join(m, "_su", "left"))
-    return out.select(
-        "request_id", F.col("at").alias("ts"), F.col("token").alias("session_token"),
-        F.col("_su").alias("user_id"), F.col("_role").alias("role"),
-        F.coalesce(F.lower(F.col("_role")) == "admin", F.lit(False)).alias("is_admin"),
+    callers = (sessions.select("token", "user_id", "role", "expires_at")
+               .join(mentors.select("user_id", F.col("id").alias("mentor_id"), F.col("status").alias("_ms")),
+                     "user_id", "left"))
+    named = (cookies.select("request_id", session_cookie(F.col("cookie")).alias("token"))
+             .filter(F.col("token").isNotNull()).join(callers, "token"))
+    valid = (requests.select("request_id", "ts").join(named, "request_id")
+             .filter(F.col("ts") <= F.col("expires_at")).drop("ts"))
+    return requests.select("request_id", "ts").join(valid, "request_id", "left").select(
+        "request_id", "ts", F.col("token").alias("session_token"), "user_id", "role",
+        F.coalesce(F.lower("role") == "admin", F.lit(False)).alias("is_admin"),
         "mentor_id", F.coalesce(F.col("_ms") == "approved", F.lit(False)).alias("is_approved_mentor"))
 
 
@@ -302,16 +276,17 @@ def patch_profiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_table_job(spark: SparkSession, root: str) -> DataFrame:
-    t = read_tables(spark, root, "api_requests", "users")
-    api = t["api_requests"]
-    return session_table(commands(api, "POST", "/login"), commands(api, "POST", "/logout"), t["users"])
+    t = read_tables(spark, root, "session_data", "write_requests", "users")
+    later = t["write_requests"]
+    return session_table(t["session_data"].filter(F.col("kind") == "session"), route_requests(later, "POST", "/login"),
+                         route_requests(later, "POST", "/logout"), t["users"])
 
 
 def session_attribution_job(spark: SparkSession, root: str) -> DataFrame:
-    t = read_tables(spark, root, "api_requests", "users", "mentors")
-    api = t["api_requests"]
-    return session_attribution(distinct_requests(api), commands(api, "POST", "/login"),
-                               commands(api, "POST", "/logout"), t["users"], t["mentors"])
+    t = read_tables(spark, root, "api_requests", "session_data", "mentors")
+    data = t["session_data"]
+    return session_attribution(distinct_requests(t["api_requests"]), data.filter(F.col("kind") == "cookie"),
+                               data.filter(F.col("kind") == "session"), t["mentors"])
 
 
 def suggestion_feed_job(spark: SparkSession, root: str) -> DataFrame:

@@ -44,6 +44,8 @@ SCHEMAS: dict[str, str] = {
                     "user_id bigint, body string, duration_ms int",
     "write_requests": "request_id bigint, ts timestamp, method string, path string, query string, "
                       "user_id bigint, body string, cookie string, issued_token string",
+    "session_data": "id bigint, kind string, token string, user_id bigint, role string, expires_at timestamp, "
+                    "request_id bigint, cookie string",
     "content": "id bigint, kind string, name string, category_id bigint, topic_id bigint, subtopic_id bigint, "
                "sort_order int, is_interview boolean, url string, type string, solution_code string, "
                "solution_github_url string",
