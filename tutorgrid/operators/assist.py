@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tutorgrid.functions import fields as fld
 from tutorgrid.functions.text import is_blank, utc_date, utc_hour
+from tutorgrid.operators.content import catalogue
 from tutorgrid.operators.validate import first_failed
 from tutorgrid.sources.requests import commands
 from tutorgrid.sources.tables import read_table, read_tables
@@ -308,3 +309,14 @@ def daily_quota_job(spark: SparkSession, root: str, limit: int = DEFAULT_DAILY_L
 
 def chat_history_job(spark: SparkSession, root: str) -> DataFrame:
     return chat_history(read_table(spark, root, "ai_followup_messages"))
+
+
+def explanation_context_job(spark: SparkSession, root: str) -> DataFrame:
+    content = read_table(spark, root, "content")
+    categories = content.filter(F.col("kind") == "category").select("id", F.col("name").alias("category_name"))
+    return explanation_context(catalogue(content, "resource"), catalogue(content, "topic"),
+                               catalogue(content, "subtopic"), categories)
+
+
+def explanation_prompts_job(spark: SparkSession, root: str) -> DataFrame:
+    return explanation_prompts(explanation_context_job(spark, root))

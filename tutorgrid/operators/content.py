@@ -3,12 +3,15 @@ batches of content changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorgrid.functions import fields as fld
 from tutorgrid.functions.ordering import curated_sort_key, with_position_per_key
 from tutorgrid.operators.validate import first_failed, content_rules
+from tutorgrid.session import cut_lineage
+from tutorgrid.sources.requests import body_fields, query_params, route_requests
+from tutorgrid.sources.tables import read_table
 
 # Columns a full-row update of each entity replaces.
 CONTENT_COLUMNS = {
@@ -98,3 +101,39 @@ def apply_content_changes(table: DataFrame, cmds: DataFrame, entity: str) -> tup
     changed = current.filter(F.col("c").isNull() | (F.col("c.op") == "update")).select(
         "id", *[F.when(F.col("c").isNull(), F.col(c)).otherwise(F.col(f"c.{c}")).alias(c) for c in columns])
     return changed.unionByName(inserts, allowMissingColumns=True), outcomes
+
+
+def content_writes(log: DataFrame, entity: str) -> DataFrame:
+    """Logged inserts (POST), full updates (PUT) and deletes (DELETE) of one entity.
+
+    Updates and deletes name their row in the query string; deletes need no body.
+    """
+    parts = []
+    for op, method in (("insert", "POST"), ("update", "PUT"), ("delete", "DELETE")):
+        target = F.map_filter(query_params(F.col("query")), lambda key, _: key == "id")
+        body = F.map_filter(body_fields(F.col("body")), lambda key, _: key != "id")
+        fields = {"insert": body, "update": F.map_concat(body, target), "delete": target}[op]
+        parts.append(route_requests(log, method, f"/{entity}s").select(
+            "request_id", "ts", F.lit(op).alias("op"), fields.alias("fields")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("ok", F.col("fields").isNotNull())
+
+
+def catalogue(content: DataFrame, entity: str) -> DataFrame:
+    """The rows of one entity of the content table, with the entity's own columns."""
+    named = content.filter(F.col("kind") == entity).withColumn("title", F.col("name"))
+    return named.select("id", *CONTENT_COLUMNS[entity])
+
+
+# -- jobs over a snapshot folder ------------------------------------------------------------
+
+def apply_content_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Topics, subtopics and resources after all logged content writes, keyed by kind and id."""
+    content, log = read_table(spark, root, "content"), read_table(spark, root, "write_requests")
+    changed = None
+    for entity in CONTENT_COLUMNS:
+        table, _ = apply_content_changes(catalogue(content, entity), content_writes(log, entity), entity)
+        if "title" in table.columns:
+            table = table.withColumnRenamed("title", "name")
+        table = table.withColumn("kind", F.lit(entity))
+        changed = table if changed is None else changed.unionByName(table, allowMissingColumns=True)
+    return cut_lineage(changed.select("kind", *[c for c in changed.columns if c != "kind"]))
