@@ -82,6 +82,12 @@ def test_mix_reaches_its_targets(spark):
     assert (sums["taken"] - sums["target"]).abs().max() < 17
 
 
+def test_mix_takes_a_small_part_of_a_large_source(spark):
+    docs = spark.range(50000).selectExpr("id AS doc_id", "array('a') AS sources", "1 + id % 5 AS size")
+    mixed = mixing.mix_documents(docs, lambda words: {"a": 0.3 * words["a"]})
+    assert mixed.selectExpr("sum(copies * size)", "sum(size)", "count(*)").first() == (45000, 150000, 50000)
+
+
 def test_network_learns_a_pattern():
     tokens = np.tile([0, 1, 2, 3], 4000)
     around = pseudo_likelihood.windows(tokens, np.array([len(tokens)]), 5)

@@ -130,8 +130,8 @@ def mix_documents(docs: DataFrame, targets: Callable[[dict], dict], repeats: int
         rows.append((row["_pattern"], plan[row["_pattern"]][0], row["_spot"], end["x"] if end else None, gap))
     rows += [(k, q, None, None, 0) for k, (q, r) in plan.items() if not r]
     chosen = with_plan(sized, rows, f"_times long, _end int, _last {draw_type}, _gap long").withColumn(
-        "_in", F.coalesce((F.col("_spot") < F.col("_end")) | (F.col("_draw") <= F.col("_last")),
-                          F.col("_spot") < F.col("_end"), F.lit(False)))
+        "_in", F.coalesce((F.col("_spot") < F.col("_end")) | ((F.col("_spot") == F.col("_end")) & (F.col("_draw") <= F.col("_last"))),
+                          F.lit(False)))
     # Fill what is still missing with the largest documents that fit, a few for each pattern.
     gaps = {row[0]: row[4] for row in rows}
     more: dict[str, list] = {key: [] for key in gaps}
