@@ -103,6 +103,18 @@ def test_likelihood_of_odd_rows(spark):
     assert [r["n_tokens"] for r in rows] == [0, 0, 4] and rows[0]["mean_log_likelihood"] is None and rows[2]["log_likelihood"] < 0
 
 
+def test_every_word_has_its_own_probability(spark):
+    # Made-up words: w0 to w299, of which the later ones are rarer, and a few that occur once.
+    words = [f"w{i}" for i in range(300) for _ in range(1 + 600 // (i + 1))] + ["qzx", "vvk", "jjw"]
+    random.Random(3).shuffle(words)
+    docs = spark.createDataFrame([(i, " ".join(words[i::40])) for i in range(40)], "doc_id int, text string")
+    model = pseudo_likelihood.train_network(docs)
+    singles = spark.createDataFrame([(i, w) for i, w in enumerate(sorted(set(words)))], "doc_id int, text string")
+    logs = {r["text"]: r["log_likelihood"] for r in pseudo_likelihood.score_texts(singles, *model).join(singles, "doc_id").collect()}
+    assert sum(np.exp(x) for x in logs.values()) == pytest.approx(1, abs=1e-4)
+    assert max(logs[w] for w in ("qzx", "vvk", "jjw")) < min(logs[f"w{i}"] for i in range(130, 190))
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     # Made-up turns and calls.
     messages = spark.createDataFrame([(1, 0, "user", None)], "conv_id int, turn int, role string, text string")

@@ -7,8 +7,10 @@ trains a copy on its share of the positions, and the copies are averaged by the
 number of words they saw.  Over all rounds every word of the corpus is
 predicted once.
 
-The vocabulary is the most frequent words of the corpus; all others fall into a
-fixed number of classes by their hash.
+The vocabulary is every word of the corpus.  The network predicts the most
+frequent words themselves and the others by classes of their hash.  A word of a
+class has the class's probability times its share of the class's occurrences in
+all documents, so the probabilities of all words add up to 1.
 """
 
 from __future__ import annotations
@@ -21,9 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorgrid.llm.word_hashes import hash_words, text_slices
+from tutorgrid.session import cut_lineage
 
 FREQUENT_WORDS = 112
 RARE_CLASSES = 16
+#: Counts from here on are sent to every task; the many words below are joined.
+COMMON_COUNT = 100
 REACH = 2
 WIDTH = 16
 HIDDEN = 32
@@ -139,10 +144,10 @@ def _add_up(table: pa.Table) -> pa.Table:
     return pa.table({"seen": [sum(table.column("seen").to_pylist())], "total": pa.array([total.tobytes()], pa.binary())})
 
 
-def train_network(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the frequent words and the network's parameters, learned from all of ``text``."""
+def train_network(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The hashes of the frequent words, the network's parameters and the count of every word, learned from all of ``text``."""
     texts = docs.select("text")
-    counted = texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = cut_lineage(texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
     frequent = np.sort(np.array([row["word"] for row in top], np.int64).view(np.uint64))
     parameters = WindowNetwork(len(frequent) + RARE_CLASSES).parameters
@@ -153,29 +158,57 @@ def train_network(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             _add_up, "seen bigint, total binary").collect()
         if seen := sum(row["seen"] for row in sums):
             parameters = (sum(np.frombuffer(row["total"], np.float64) for row in sums) / seen).astype(np.float32)
-    return frequent, parameters
+    return frequent, parameters, counted
 
 
-def score_texts(docs: DataFrame, frequent: np.ndarray, parameters: np.ndarray) -> DataFrame:
+def score_texts(docs: DataFrame, frequent: np.ndarray, parameters: np.ndarray, counted: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``log_likelihood`` and its mean for each token, one row per row of ``docs``.
 
-    A text without words has a log-likelihood of 0 and no mean.
+    ``counted`` has the count ``n`` of every ``word`` hash.  A word that it lacks
+    is scored like one that occurred once.  A text without words has a
+    log-likelihood of 0 and no mean.
     """
     vocabulary = len(frequent) + RARE_CLASSES
+    common = counted.where(F.col("n") >= COMMON_COUNT).toArrow()
+    order = np.argsort(common.column("word").to_numpy().view(np.uint64))
+    common_words = common.column("word").to_numpy().view(np.uint64)[order]
+    common_logs = np.log(common.column("n").to_numpy()[order])
+    # The number of classes is a power of two, so signed and unsigned hashes fall into the same class.
+    sizes = counted.where(~F.col("word").isin(frequent.view(np.int64).tolist())).groupBy(
+        F.pmod("word", F.lit(RARE_CLASSES)).alias("class")).agg(F.sum("n").alias("n")).collect()
+    class_logs = np.zeros(vocabulary)
+    for row in sizes:
+        class_logs[len(frequent) + row["class"]] = np.log(row["n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(vocabulary, parameters)
         for rows, words, counts in _texts(batches):
             tokens = token_ids(words, frequent)
-            logs = np.append(0.0, np.cumsum(network.log_probabilities(windows(tokens, counts, vocabulary), tokens), dtype=np.float64))
-            ends = np.cumsum(counts)
+            logs = network.log_probabilities(windows(tokens, counts, vocabulary), tokens) - class_logs[tokens]
+            classed = tokens >= len(frequent)
+            place = np.searchsorted(common_words, words)
+            known = np.append(common_words, np.uint64(0))[place] == words
+            known &= place < len(common_words)
+            logs += np.where(classed & known, np.append(common_logs, 0.0)[place], 0.0)
+            rare = classed & ~known
+            ends = np.append(0, np.cumsum(counts))
+            sums, cuts = (np.append(0, np.cumsum(x))[ends] for x in (logs, rare))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(counts, pa.int64()), pa.array(logs[ends] - logs[ends - counts])],
-                ["doc_id", "n_tokens", "log_likelihood"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens bigint, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+                [rows.column("doc_id"), pa.array(counts, pa.int64()), pa.array(np.diff(sums)),
+                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(words[rare].view(np.int64)))],
+                ["doc_id", "n_tokens", "log_likelihood", "rare"])
+
+    scored = cut_lineage(docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens bigint, log_likelihood double, rare array<bigint>")
+        .withColumn("_row", F.monotonically_increasing_id()))
+    # The logarithm of a single occurrence is 0, so those words add nothing.
+    rarer = counted.where((F.col("n") > 1) & (F.col("n") < COMMON_COUNT))
+    more = scored.select("_row", F.explode("rare").alias("word")).join(rarer, "word").groupBy("_row").agg(
+        F.sum(F.log("n")).alias("more"))
+    return scored.join(more, "_row", "left").withColumn(
+        "log_likelihood", F.col("log_likelihood") + F.coalesce("more", F.lit(0.0))).select(
+        "doc_id", "n_tokens", "log_likelihood",
+        F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")).alias("mean_log_likelihood"))
 
 
 def document_likelihood_job(spark: SparkSession, sf_dir: str) -> DataFrame:
