@@ -59,6 +59,20 @@ def test_main_text_of_a_page():
     assert text_density.main_text(None) == text_density.main_text("") == ""
 
 
+def test_main_text_of_nested_pages():
+    long, story = "Many words, " * 40, "".join(f"<p>{i} {'word ' * 100}</p>" for i in range(6))
+    text = lambda page: [line[:5] for line in text_density.main_text(page).split("\n")]
+    paragraphs = [f"{i} wor" for i in range(6)]
+    assert text(f"<article><h1>Title</h1><div>{story}</div></article>") == ["Title", *paragraphs]
+    assert text(f"<article><div><header><h1>Title</h1></header></div><section>{story}</section><section><p>Short</p><p>End</p></section>"
+                "</article><div>Other</div>") == ["Title", *paragraphs, "Short", "End"]
+    assert text(f"<main><h1>Title</h1><article><div>{story}</div></article></main><p>Other</p>") == ["Title", *paragraphs]
+    assert text(f"<main><article>{story}</article><article><p>Other</p></article></main>") == paragraphs
+    assert text(f"<div>Other</div><article>{long}</article>") == ["Many "]
+    assert text(f"<div><h1>Title</h1><div>{story}</div><ul><li><a href='/'>Links</a></ul></div><div><p>End</div>") == [
+        "Title", *paragraphs, "End"]
+
+
 def test_rules_and_trust(spark):
     pages = spark.createDataFrame([
         (1, "http://A.Example.org/es/x", '<a href="http://far.net/">'), (2, "http://good.org/", ""), (3, "x", None), (4, None, None),

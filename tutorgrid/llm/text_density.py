@@ -2,8 +2,9 @@
 
 Every node of a page's tree gets a density: its characters per tag, lowered for
 text that is mostly links.  The node whose children's densities sum up highest
-holds the article.  The lowest density on its path to the body is the threshold
-below which nodes around it are not considered.
+belongs to the article.  Where it lies in an <article> or <main>, that whole
+element is the main text; elsewhere the text around it is taken in, without
+blocks that are mostly links.
 """
 
 from __future__ import annotations
@@ -41,6 +42,13 @@ class Node:
         self.tag, self.parent, self.skipped, self.children = tag, parent, skipped, []
 
 
+def _within(node: Node | None, *tags: str) -> bool:
+    """Whether the node or one around it has one of the tags."""
+    while node and node.tag not in tags:
+        node = node.parent
+    return node is not None
+
+
 class TreeBuilder(HTMLParser):
     """Builds the tree of a page, closing what the page leaves open."""
 
@@ -59,9 +67,8 @@ class TreeBuilder(HTMLParser):
                 node = node.parent
             if node.tag in closed:
                 self.open = node.parent
-        inside = self.open.tag in ("article", "main")
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        node = Node(tag, self.open, tag in SKIPPED or (tag == "header" and not inside) or bool(marks and MARKS.search(marks)))
+        node = Node(tag, self.open, tag in SKIPPED or (tag == "header" and not _within(self.open, "article", "main")) or bool(marks and MARKS.search(marks)))
         self.open.children.append(node)
         if tag not in VOID:
             self.open = node
@@ -114,22 +121,26 @@ def measure(root: Node) -> list[Node]:
 
 
 def main_node(root: Node) -> Node:
-    """The node that holds the article: the highest sum of child densities above the threshold of its path."""
+    """The node that holds the article around the highest sum of child densities; lists of links beside it are skipped."""
     nodes = measure(root)
     best = max(nodes, key=lambda node: node.total)
     if not best.total:
         return root
-    threshold, node = best.density, best
-    while node.parent:
-        threshold, node = min(threshold, node.density), node.parent
-    # Text of the article may surround the densest part: go up while the parent adds dense blocks and no other article.
-    while best.parent and best.tag not in ("article", "main"):
-        others = [c for c in best.parent.children if isinstance(c, Node) and not c.skipped and c is not best and c.chars]
-        if best.tag not in BLOCKS or any(c.density >= threshold for c in others) or best.tag in ("p", "li", "td", "tr", "tbody"):
-            best = best.parent
-        else:
-            break
-    return best
+    path = [max((c for c in best.children if isinstance(c, Node) and not c.skipped), key=lambda node: node.density)]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    # An article inside another one is a part of it, and the headline may stand beside the article in <main>.
+    articles, mains = ([node for node in path if node.tag == tag] for tag in ("article", "main"))
+    if mains and sum(node.tag == "article" and not _within(node.parent, "article") for node in _in_page_order(mains[-1])) < 2:
+        return mains[-1]
+    if articles or mains:
+        return (articles or mains)[-1]
+    for node, parent in zip(path[1:], path[2:]):
+        in_line = node.tag not in BLOCKS or any(isinstance(child, str) and child.strip() for child in parent.children)
+        for child in parent.children:
+            if isinstance(child, Node) and child is not node and not child.skipped and 2 * child.link_chars > child.chars:
+                child.skipped = child.tag in BLOCKS or not in_line
+    return root
 
 
 def blocks_of(node: Node) -> list[str]:
