@@ -73,6 +73,17 @@ def test_main_text_of_nested_pages():
         "Title", *paragraphs, "End"]
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    # Made-up pages.
+    story = "<p>" + "word " * 50 + "</p><p>End</p>"
+    text = lambda page: text_density.main_text(page).split("\n")[1:]
+    assert text(f'<article class="post social">{story}</article>') == ["End"]
+    assert text(f'<div class="layout sidebar"><main id="related">{story}</main></div>') == ["End"]
+    assert text(f'<div class="layout has-sidebar category-social">{story}</div>') == ["End"]
+    assert text(f'<main><article>{story}</article><div class="comments"><article>First!</article></div></main>') == ["End"]
+    assert text(f'<div>{story}<div class="share-buttons">Share</div></div>') == ["End"]
+
+
 def test_rules_and_trust(spark):
     pages = spark.createDataFrame([
         (1, "http://A.Example.org/es/x", '<a href="http://far.net/">'), (2, "http://good.org/", ""), (3, "x", None), (4, None, None),

@@ -10,7 +10,6 @@ blocks that are mostly links.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,10 +23,14 @@ BLOCKS = frozenset("""address article blockquote body dd details div dl dt field
     h5 h6 header hr li main nav ol p pre section table tbody td tfoot th thead tr ul aside summary""".split())
 SKIPPED = frozenset("""script style noscript template nav aside footer form button select textarea iframe svg canvas dialog menu
     head title object""".split())
-#: Names in class, id or role that mark what isn't part of an article.
-MARKS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|
-    modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|
-    subscribe|toolbar|widget)(?:$|[\s_-])""".replace("\n    ", ""), re.IGNORECASE)
+#: Whole names in class, id or role that mark what isn't part of an article.
+MARKS = frozenset("""ad ads advert adverts advertisement advertising ad-banner ad-container ad-slot ad-wrapper banner breadcrumb
+    breadcrumbs comment comments comment-form comment-list comments-area comments-section cookie cookies cookie-banner cookie-bar
+    cookie-consent cookie-notice consent consent-banner disqus disqus_thread footer site-footer page-footer masthead menu main-menu
+    nav-menu modal nav navbar navigation main-nav main-navigation site-nav newsletter newsletter-form newsletter-signup notice
+    notices popup promo promos promotion related related-articles related-links related-posts replies reply share sharing
+    share-buttons share-links sidebar social social-icons social-links social-media social-share sponsor sponsored sponsors
+    subscribe toolbar widget widgets widget-area""".split())
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
 _SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
@@ -36,10 +39,11 @@ _SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td"
 class Node:
     """An element: its children are nodes and strings in page order."""
 
-    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total",
+                 "marked")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
-        self.tag, self.parent, self.skipped, self.children = tag, parent, skipped, []
+    def __init__(self, tag: str, parent: Node | None, skipped: bool = False, marked: bool = False):
+        self.tag, self.parent, self.skipped, self.marked, self.children = tag, parent, skipped or marked, marked, []
 
 
 def _within(node: Node | None, *tags: str) -> bool:
@@ -55,6 +59,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("html", None)
+        self.articles: list[Node] = []
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
@@ -67,8 +72,11 @@ class TreeBuilder(HTMLParser):
                 node = node.parent
             if node.tag in closed:
                 self.open = node.parent
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        node = Node(tag, self.open, tag in SKIPPED or (tag == "header" and not _within(self.open, "article", "main")) or bool(marks and MARKS.search(marks)))
+        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower().split()
+        skipped = tag in SKIPPED or (tag == "header" and not _within(self.open, "article", "main"))
+        node = Node(tag, self.open, skipped, not skipped and tag not in ("article", "main") and not MARKS.isdisjoint(marks))
+        if tag in ("article", "main"):
+            self.articles.append(node)
         self.open.children.append(node)
         if tag not in VOID:
             self.open = node
@@ -89,6 +97,20 @@ class TreeBuilder(HTMLParser):
         self.open.children.append(data)
 
 
+def keep_longest(articles: list[Node]) -> None:
+    """Keep what contains the longest article, whatever its names; shorter ones may be comments or teasers."""
+    if any(_marked_around(article) for article in articles):
+        for node in _marked_around(max(articles, key=lambda node: sum(map(len, blocks_of(node))))):
+            node.skipped = False
+
+
+def _marked_around(node: Node) -> list[Node]:
+    found = []
+    while node := node.parent:
+        found += [node] * node.marked
+    return found
+
+
 def _in_page_order(root: Node) -> list[Node]:
     nodes, todo = [], [root]
     while todo:
@@ -177,6 +199,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    keep_longest(builder.articles)
     return "\n".join(blocks_of(main_node(builder.root)))
 
 
