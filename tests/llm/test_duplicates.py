@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tutorgrid.llm.exact_dedup import exact_duplicates
-from tutorgrid.llm.jaccard_join import jaccard_groups, linked_sets
+from tutorgrid.llm.jaccard_join import _describe, deal_shingles, jaccard_groups, linked_sets
 
 SCHEMA = "doc_id bigint, text string, component_id string, size int"
 
@@ -47,6 +48,15 @@ def test_near_duplicates_match_brute_force(spark, node_size):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_copies_of_a_text_are_dealt_out_once(spark):
+    text = " ".join(f"word{i}" for i in range(54))
+    docs = frame(spark, [(i, text) for i in range(600)] + [(600, text + " end")]).repartition(6)
+    described = docs.mapInArrow(_describe(5), "doc_id bigint, n_shingles bigint, shingle_set bigint")
+    dealt, _ = deal_shingles(docs, described, 5)
+    assert dealt.agg(F.sum(F.length("tokens"))).first()[0] == 6 * (50 + 51)
+    assert {r["component_id"] for r in jaccard_groups(docs).collect()} == {0}
+
+
 def test_signature_trees_link_all_similar_sets():
     import numpy as np
 

@@ -34,6 +34,10 @@ from tutorgrid.session import cut_lineage
 _TOKEN_BITS = 56
 _LOW_BITS = 48
 _BITMAP_BYTES = 512
+#: A set with so many texts is dealt out from one of them.
+_MANY_COPIES = 100
+#: Shingles of all texts for each hash range.
+_RANGE_SHINGLES = 1 << 20
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
@@ -56,12 +60,23 @@ def _describe(words: int):
     return run
 
 
-def _deal(words: int, range_bits: int):
-    """Rows of (range, shingles of the range, sets they belong to, sizes of these sets, shingles from each)."""
+def _deal(words: int, range_bits: int, copied: np.ndarray, dealers: np.ndarray):
+    """Rows of (range, shingles of the range, sets they belong to, sizes of these sets, shingles from each).
+
+    Of the sets in ``copied``, sorted, only the texts with the ``id_hash`` in ``dealers`` are dealt out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, tokens, sizes, prints in _sets(batch, words):
+            for rows, tokens, sizes, prints in _sets(batch, words):
+                chosen = np.arange(len(sizes))
+                if len(copied):
+                    place = np.minimum(np.searchsorted(copied, prints), len(copied) - 1)
+                    ids = batch.column("id_hash").to_numpy()[rows]
+                    chosen = np.flatnonzero((copied[place] != prints) | (dealers[place] == ids))
+                dealt = np.zeros(len(sizes), bool)
+                dealt[chosen[np.unique(prints[chosen], return_index=True)[1]]] = True
                 owner = np.repeat(np.arange(len(sizes)), sizes)
+                tokens, owner = tokens[dealt[owner]], owner[dealt[owner]]
                 range_of = (tokens >> np.uint64(_TOKEN_BITS - range_bits)).astype(np.int64)
                 order = np.argsort(range_of, kind="stable")
                 cuts = np.searchsorted(range_of[order], np.arange((1 << range_of.dtype.type(range_bits)) + 1))
@@ -181,6 +196,22 @@ def _join_nodes(percent: int):
     return run
 
 
+def deal_shingles(texts: DataFrame, described: DataFrame, words: int) -> tuple[DataFrame, int]:
+    """The shingles of all sets by hash range, and the bits of a range's number.
+
+    Ranges follow the number of shingles, and a text with many copies is dealt
+    out once, so no range grows with the input or with a group of copies.
+    """
+    id_hash = F.xxhash64("doc_id")
+    copied = described.where("n_shingles > 0").groupBy("shingle_set").agg(
+        F.count("*").alias("n"), F.min(id_hash).alias("id_hash")).where(F.col("n") >= _MANY_COPIES).toArrow().sort_by("shingle_set")
+    total = described.agg(F.sum("n_shingles")).first()[0] or 0
+    range_bits = min(20, max(_TOKEN_BITS - _LOW_BITS, (total // _RANGE_SHINGLES).bit_length()))
+    deal = _deal(words, range_bits, copied.column("shingle_set").to_numpy(), copied.column("id_hash").to_numpy())
+    return texts.select("text", id_hash.alias("id_hash")).mapInArrow(
+        deal, "token_range int, tokens binary, sets binary, sizes binary, runs binary"), range_bits
+
+
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, node_size: int = 2000) -> DataFrame:
     """Groups of texts that are connected by links of similar shingle sets.
 
@@ -191,15 +222,11 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, node_size
     are texts of their own and link, as their texts are equal.  A null
     ``doc_id`` is never the smallest of a group that has another.
     """
-    spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     described = cut_lineage(texts.mapInArrow(
         _describe(words), f"doc_id {dict(texts.dtypes)['doc_id']}, n_shingles bigint, shingle_set bigint"))
 
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
-    range_bits = min(20, max(_TOKEN_BITS - _LOW_BITS, ranges.bit_length()))
-    dealt = texts.select("text").mapInArrow(
-        _deal(words, range_bits), "token_range int, tokens binary, sets binary, sizes binary, runs binary")
+    dealt, range_bits = deal_shingles(texts, described, words)
     shared = dealt.groupBy("token_range").applyInArrow(
         _shared(range_bits), "shingle_set bigint, size bigint, keys array<bigint>")
     # Two similar sets of size n share one of the rarest n - ceil(n * percent / 100) + 1 shingles of each.
