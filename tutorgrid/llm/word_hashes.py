@@ -48,12 +48,13 @@ def text_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[in
         first = last
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of the texts that ``offsets`` cut out of ``data``.
 
+    ``between`` tells for each of the 256 bytes whether it separates words.
     Returns the hashes in text order and the number of words of each text.
     """
-    word = ~_SPACE[data]
+    word = ~between[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     inner = offsets[:-1][np.diff(offsets) > 0]
