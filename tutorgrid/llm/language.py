@@ -122,7 +122,8 @@ def pick_examples(labelled: DataFrame, each: int = TEXTS_PER_LANGUAGE) -> DataFr
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     # Only texts whose hash is low enough are compared; three times as many as needed, as some are copies.
     counts = labelled.groupBy("lang").count().withColumn("share", F.lit(3.0 * each) / F.col("count")).drop("count")
-    low = labelled.join(counts, "lang").where((mark / 2.0 ** 64 + 0.5) < F.col("share")).drop("share").distinct()
+    # One row for each language: fewer than the landmarks, which every task holds anyway.
+    low = labelled.join(F.broadcast(counts), "lang").where((mark / 2.0 ** 64 + 0.5) < F.col("share")).drop("share").distinct()
     order = Window.partitionBy("lang").orderBy(mark, "text")
     return low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= each)
 

@@ -27,7 +27,7 @@ from tutorgrid.session import cut_lineage
 
 TOP = 50
 #: Text bytes of a block; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 #: Searches are sent to the tasks in groups of about so many terms, whatever their number.
 TERMS_AT_ONCE = 500_000
 #: Share of a document's length in its terms' saturation, in percent, and the saturation itself.
