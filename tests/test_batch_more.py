@@ -193,13 +193,12 @@ def test_publish_switches_only_after_a_clean_audit(spark, tmp_path):
 
 def test_cascade_blocks_when_a_booking_would_dangle(spark):
     t = _snapshot(spark)
-    none = t["users"].select("id").limit(0)
-    tables, report = cascade.cascade_delete(
-        t, none, spark.createDataFrame([(1,), (2,), (99,)], "id bigint"), none, none, none)
+    ask = lambda *rows: spark.createDataFrame([(i, at(), *row) for i, row in enumerate(rows)], "request_id bigint, ts timestamp, kind string, id bigint")
+    tables, report = cascade.cascade_delete(t, ask(("mentors", 1), ("mentors", 2), ("mentors", 99)))
     got = {r["id"]: r["outcome"] for r in report.collect()}
     assert got == {1: "deleted", 2: "blocked_booking", 99: "not_found"}
     assert sorted(r["id"] for r in tables["mentors"].collect()) == [2]
-    tables, report = cascade.cascade_delete(t, none, none, none, spark.createDataFrame([(3,)], "id bigint"), none)
+    tables, report = cascade.cascade_delete(t, ask(("bookings", 3)))
     assert [r["outcome"] for r in report.collect()] == ["deleted"]
     assert tables["interview_feedback"].count() == 0 and tables["bookings"].count() == 0
 

@@ -117,9 +117,9 @@ def test_responses_refused_when_failed_or_empty(spark):
     assert [got[i]["reason"] for i in (2, 3, 4)] == ["http_status", "no_parts", "bad_body"]
 
 
-def _echo(requests):
+def _echo(calls):
     bodies = [json.dumps({"candidates": [{"content": {"parts": [{"text": f"len {len(r)}"}]}}],
-                          "usageMetadata": {"totalTokenCount": 3}}) for r in requests]
+                          "usageMetadata": {"totalTokenCount": 3}}) for r in calls["request_json"]]
     return pd.DataFrame({"status": [200] * len(bodies), "body": bodies})
 
 

@@ -8,21 +8,33 @@ request shape: ``system_instruction`` plus a list of ``contents`` turns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import uuid
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pyfs
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tutorgrid import SNAPSHOT_AS_OF
 from tutorgrid.functions import fields as fld
-from tutorgrid.functions.text import is_blank, utc_date, utc_hour
+from tutorgrid.functions.folds import fold_sorted_groups
+from tutorgrid.functions.text import as_int, is_blank, utc_date, utc_hour
 from tutorgrid.operators.content import catalogue
+from tutorgrid.operators.users import setting_changes
 from tutorgrid.operators.validate import first_failed
+from tutorgrid.session import cut_lineage, new_work_dir
 from tutorgrid.sources.requests import commands
-from tutorgrid.sources.tables import read_table, read_tables
+from tutorgrid.sources.tables import read_table, read_tables, write_table
 
 RESOURCE_TYPES = ["solution", "topic", "subtopic"]
 DEFAULT_DAILY_LIMIT = 10
+DAILY_LIMIT_SETTING = "daily_message_limit"
+#: So many model calls are stored together.
+CALLS_AT_ONCE = 50
 
 # Prompt templates (our own wording).
 SOLUTION_PROMPT = ("Explain the following solution to a student preparing for programming contests. "
@@ -50,21 +62,39 @@ def followup_rules() -> list[tuple[str, Column]]:
             ("bad_type", ~type_raw.isin(*RESOURCE_TYPES))]
 
 
-def daily_quota(attempts: DataFrame, messages: DataFrame, limit: int = DEFAULT_DAILY_LIMIT) -> DataFrame:
-    """Whether each logged follow-up is admitted under the user's daily limit.
+def limit_in_force(attempts: DataFrame, changes: DataFrame, default: int = DEFAULT_DAILY_LIMIT) -> DataFrame:
+    """Add ``limit``, the daily limit when each attempt was made, and ``limit_since``, when it was set.
 
-    Only stored questions count: for each attempt, the user's stored
-    ``user`` turns of that UTC day created strictly before the attempt.  The
-    count is split by hour so that a busy user's day is spread over up to 24
+    ``changes`` (``ts``, ``request_id``, ``value``) are the writes of the setting;
+    a value that isn't a whole number means ``default``, which also holds before
+    the first write.  Only the writes of an attempt's own day are looked through:
+    the last one of the days before is carried over, one row for each day.
+    """
+    own = changes.select(utc_date(F.col("ts")).alias("day"), F.struct(
+        "ts", "request_id", F.coalesce(as_int(F.col("value")), F.lit(default)).alias("limit")).alias("change"))
+    per_day = own.groupBy("day").agg(F.sort_array(F.collect_list("change")).alias("writes"))
+    days = attempts.select(utc_date(F.col("ts")).alias("day")).unionAll(own.select("day")).distinct()
+    # This window has one row for each day of the log.
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.join(per_day, "day", "left").withColumn("carried", F.last(F.get("writes", F.size("writes") - 1), True).over(before))
+    earlier = F.filter("writes", lambda w: F.struct(w["ts"], w["request_id"]) < F.struct("ts", "request_id"))
+    latest = F.coalesce(F.get(earlier, F.size(earlier) - 1), F.col("carried"))
+    return (attempts.withColumn("day", utc_date(F.col("ts"))).join(carried, "day", "left").withColumn("_latest", latest)
+            .withColumn("limit", F.coalesce("_latest.limit", F.lit(default))).withColumn("limit_since", F.col("_latest.ts"))
+            .drop("day", "writes", "carried", "_latest"))
+
+
+def stored_before(attempts: DataFrame, messages: DataFrame) -> DataFrame:
+    """``request_id`` and ``used``: the user's stored questions of the day that are older than each attempt.
+
+    The count is split by hour so that a busy user's day is spread over up to 24
     tasks: turns of the earlier hours of the day come from a small per-hour
     aggregate (a prefix sum over at most 24 rows per user and day), and turns
     earlier in the same hour from a running sum over the union of turns and
     attempts of that hour, ordered by time with attempts before turns of the
     same instant.  No attempt is paired with the turns of its day.
     """
-    a = attempts.select("request_id", "ts", "user_id", first_failed(followup_rules()).alias("early"))
-    checked = a.filter(F.col("early").isNull()).select(
-        "request_id", F.col("ts").alias("t"), "user_id", F.lit(0).alias("is_turn"))
+    checked = attempts.select("request_id", F.col("ts").alias("t"), "user_id", F.lit(0).alias("is_turn"))
     turns = messages.filter((F.col("role") == "user") & F.col("user_id").isNotNull()).select(
         F.lit(None).cast("bigint").alias("request_id"), F.col("created_at").alias("t"), "user_id",
         F.lit(1).alias("is_turn"))
@@ -81,14 +111,82 @@ def daily_quota(attempts: DataFrame, messages: DataFrame, limit: int = DEFAULT_D
     w = (Window.partitionBy("user_id", "day", "hour").orderBy("t", "is_turn", "request_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     in_hour = both.withColumn("same_hour", F.sum("is_turn").over(w)).filter(F.col("is_turn") == 0)
-    used = (in_hour.join(earlier, ["user_id", "day", "hour"], "left")
+    return (in_hour.join(earlier, ["user_id", "day", "hour"], "left")
             .select("request_id", (F.col("same_hour") + F.coalesce("earlier_hours", F.lit(0)))
                     .cast("bigint").alias("used")))
-    out = a.join(used, "request_id", "left")
-    reason = F.coalesce(F.col("early"), F.when(F.col("used") >= F.lit(limit), F.lit("quota")))
+
+
+def daily_quota(attempts: DataFrame, messages: DataFrame, limit: int = DEFAULT_DAILY_LIMIT,
+                changes: DataFrame | None = None) -> DataFrame:
+    """Whether each logged follow-up is admitted under the user's daily limit.
+
+    Only stored questions count: for each attempt, the user's stored ``user``
+    turns of that UTC day created strictly before the attempt.  With ``changes``
+    (see ``limit_in_force``) the limit is the one in force at the attempt, and
+    ``limit`` the default.
+    """
+    a = attempts.select("request_id", "ts", "user_id", first_failed(followup_rules()).alias("early"))
+    a = a.withColumn("limit", F.lit(limit)) if changes is None else limit_in_force(a, changes, limit)
+    out = a.join(stored_before(a.filter(F.col("early").isNull()), messages), "request_id", "left")
+    reason = F.coalesce(F.col("early"), F.when(F.col("used") >= F.col("limit"), F.lit("quota")))
     return out.select("request_id", "user_id", reason.isNull().alias("admitted"), reason.alias("reason"), "used")
 
 
+def _store_until_limit(day: pd.DataFrame) -> pd.DataFrame:
+    """Store one user's questions of a day in turn while fewer than the limit are stored."""
+    stored, kept = 0, []
+    for request_id, used, limit in zip(day["request_id"], day["used"], day["limit"], strict=True):
+        if used + stored < limit:
+            stored += 1
+            kept.append(request_id)
+    return pd.DataFrame({"request_id": pd.Series(kept, dtype="int64")})
+
+
+def answer_followups(questions: DataFrame, answers: DataFrame, cache: DataFrame, messages: DataFrame,
+                     limit: int = DEFAULT_DAILY_LIMIT, changes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(outcomes, exchanges)`` of all logged follow-ups, as if handled one at a time.
+
+    A question that gets stored uses up the user's quota, so it can refuse later ones.
+    It is stored when the quota admits it, an explanation is cached and the
+    model answered well.  ``answers`` are raw responses (``response_id``,
+    ``status``, ``body``, ``request_id``, ``received_at``); the first good one of
+    a question counts.  ``outcomes`` has ``request_id``, ``user_id``, ``stored``
+    and ``reason``: those of ``daily_quota``, then ``not_cached``, then ``no_answer``.
+
+    Among questions that would be stored with quota to spare, none beyond the
+    first ``limit`` under one setting can be stored, so only those are gone
+    through in turn, however many a user sends.
+    """
+    q = questions.select("request_id", "ts", "user_id", fld.raw("type").alias("resource_type"), fld.long("id").alias("resource_id"),
+                         fld.raw("message").alias("question"), first_failed(followup_rules()).alias("early"))
+    q = (q.withColumns({"limit": F.lit(limit), "limit_since": F.lit(None).cast("timestamp")}) if changes is None
+         else limit_in_force(q, changes, limit))
+    good = extract_responses(answers.filter(F.col("request_id").isNotNull()), "request_id", "received_at").filter(
+        F.col("reason").isNull())
+    first = good.groupBy("request_id").agg(F.min(F.struct("received_at", "response_id", "text")).alias("a")).select(
+        "request_id", F.col("a.text").alias("answer"))
+    cached = cache.select("resource_type", "resource_id").distinct().withColumn("cached", F.lit(True))
+    q = (q.join(stored_before(q.filter(F.col("early").isNull()), messages), "request_id", "left")
+         .join(first, "request_id", "left").join(cached, ["resource_type", "resource_id"], "left")
+         .withColumn("day", utc_date(F.col("ts"))))
+    q = cut_lineage(q.withColumn("eligible", F.col("early").isNull() & F.col("cached").isNotNull() & F.col("answer").isNotNull()))
+    place = F.row_number().over(Window.partitionBy("user_id", "day", "limit_since").orderBy("ts", "request_id"))
+    candidates = q.filter("eligible").select("request_id", "ts", "user_id", "day", "limit_since", "used", "limit").withColumn(
+        "place", place).filter(F.col("place") <= F.col("limit")).withColumn("user_day", F.concat_ws(" ", "user_id", "day"))
+    stored = fold_sorted_groups(candidates.select("user_day", "ts", "request_id", "used", "limit"), "user_day",
+                                ["ts", "request_id"], _store_until_limit, "request_id bigint").withColumn("stored", F.lit(True))
+    done = cut_lineage(q.join(stored, "request_id", "left").withColumn("stored", F.coalesce("stored", F.lit(False))))
+    earlier = Window.partitionBy("user_id", "day").orderBy("ts", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.coalesce(F.sum(F.col("stored").cast("int")).over(earlier), F.lit(0))
+    reason = first_failed([("quota", F.col("used") + F.col("fresh") >= F.col("limit")), ("not_cached", F.col("cached").isNull()),
+                           ("no_answer", F.col("answer").isNull())])
+    valid = done.filter(F.col("early").isNull()).withColumn("fresh", fresh).select("request_id", "user_id", "stored", reason.alias("reason"))
+    outcomes = valid.unionByName(done.filter(F.col("early").isNotNull()).select(
+        "request_id", "user_id", "stored", F.col("early").alias("reason")))
+    return outcomes, done.filter("stored").select(
+        "request_id", "ts", "user_id", "resource_type", "resource_id", "question", "answer")
+
+
 def chat_history(messages: DataFrame) -> DataFrame:
     """Every thread ``(user_id, resource_type, resource_id)`` with its turns in id order."""
     return (messages.groupBy("user_id", "resource_type", "resource_id")
@@ -208,8 +306,8 @@ RESPONSE_SCHEMA = ("struct<candidates:array<struct<content:struct<parts:array<st
                    "usageMetadata:struct<totalTokenCount:bigint,thoughtsTokenCount:bigint>>")
 
 
-def extract_responses(responses: DataFrame) -> DataFrame:
-    """Answer text and token counts from raw responses ``(response_id, status, body)``.
+def extract_responses(responses: DataFrame, *keep: str) -> DataFrame:
+    """Answer text and token counts from raw responses ``(response_id, status, body)``, with the columns to ``keep``.
 
     The answer is the first part of the first candidate; token counts default
     to 0.  A non-200 status, unparseable body or a response without parts is
@@ -220,7 +318,7 @@ def extract_responses(responses: DataFrame) -> DataFrame:
     reason = first_failed([("http_status", F.col("status") != 200), ("bad_body", F.try_parse_json(F.col("body")).isNull()),
                            ("no_parts", text.isNull())])
     return parsed.select(
-        "response_id", reason.alias("reason"), F.when(reason.isNull(), text).alias("text"),
+        "response_id", *keep, reason.alias("reason"), F.when(reason.isNull(), text).alias("text"),
         F.when(reason.isNull(), F.coalesce(F.col("r.usageMetadata.totalTokenCount"), F.lit(0)))
         .cast("int").alias("total_tokens"),
         F.when(reason.isNull(), F.coalesce(F.col("r.usageMetadata.thoughtsTokenCount"), F.lit(0)))
@@ -255,38 +353,65 @@ def append_chat_turns(messages: DataFrame, exchanges: DataFrame) -> DataFrame:
     return messages.unionByName(new)
 
 
-def explanation_backfill(prompts: DataFrame, cache: DataFrame, generate: Callable[[pd.Series], pd.DataFrame],
-                         as_of, regenerate: bool = False, partitions: int | None = None
+def call_once(requests: DataFrame, generate: Callable[[pd.DataFrame], pd.DataFrame], ledger: str,
+              partitions: int | None = None) -> DataFrame:
+    """Raw responses (``status``, ``body``) to ``requests``, each of which is answered once.
+
+    ``generate`` gets some rows of ``requests`` and returns a ``status`` and a
+    ``body`` for each.  The answers of every ``CALLS_AT_ONCE`` calls are stored
+    in the folder ``ledger`` before the next calls are made, under a name that
+    follows from their keys.  A retried task finds them there, and a repeated
+    run asks only for what the ledger lacks.  ``ledger`` must be reachable from
+    all executors and serve one set of requests.  Only calls that were under
+    way when a task was lost are made again.
+    """
+    spark, keys = requests.sparkSession, ["resource_type", "resource_id"]
+    columns = f"resource_type string, resource_id {dict(requests.dtypes)['resource_id']}, status int, body string"
+
+    def answered() -> DataFrame:
+        # An ignored folder that doesn't exist yet reads as an empty ledger.
+        return spark.read.schema(columns).option("ignoreMissingFiles", "true").parquet(ledger)
+
+    pyfs.FileSystem.from_uri(ledger)[0].create_dir(pyfs.FileSystem.from_uri(ledger)[1], recursive=True)
+    open_ = requests.dropDuplicates(keys).join(answered(), keys, "left_anti")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, folder = pyfs.FileSystem.from_uri(ledger)
+        for batch in batches:
+            for at in range(0, len(batch), CALLS_AT_ONCE):
+                own = batch.iloc[at:at + CALLS_AT_ONCE].reset_index(drop=True)
+                name = hashlib.sha256(own[keys].to_json().encode()).hexdigest()
+                target = f"{folder}/{name}.parquet"
+                if files.get_file_info(target).type == pyfs.FileType.NotFound:
+                    out = own[keys].assign(status=0, body=None)
+                    out[["status", "body"]] = generate(own)[["status", "body"]].to_numpy()
+                    table = pa.Table.from_pandas(out, pa.schema([
+                        ("resource_type", pa.string()), ("resource_id", pa.int64()), ("status", pa.int32()), ("body", pa.string())]),
+                        preserve_index=False)
+                    # Written under a hidden name first, so a reader never sees half a file.
+                    hidden = f"{folder}/.{name}-{uuid.uuid4().hex}"
+                    pq.write_table(table, hidden, filesystem=files)
+                    files.move(hidden, target)
+                yield pd.DataFrame({"n": [len(own)]})
+
+    open_.repartition(n, *keys).sortWithinPartitions(*keys).mapInPandas(call, "n int").agg(F.sum("n")).collect()
+    return answered().join(requests.select(*keys).distinct(), keys, "left_semi")
+
+
+def explanation_backfill(prompts: DataFrame, cache: DataFrame, generate: Callable[[pd.DataFrame], pd.DataFrame],
+                         as_of, ledger: str | None = None, regenerate: bool = False, partitions: int | None = None
                          ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(cache, usage, rejects)`` after generating explanations for every cache miss.
 
     Misses are prompts without a cached explanation (every prompt when
-    ``regenerate``).  ``generate`` maps a pandas Series of request JSON to a
-    DataFrame with ``status`` and ``body`` columns (raw responses); it runs
-    in Arrow batches inside ``mapInPandas`` on the spread-out misses.  The raw
-    responses are checkpointed as soon as they are produced and cache and usage
-    are derived from that copy (a retried task before the checkpoint still
-    calls ``generate`` again, so it should be idempotent).
+    ``regenerate``).  ``generate`` answers them as described in ``call_once``; give
+    the same ``ledger`` again to repeat a run that failed.
     """
+    ledger = ledger or new_work_dir(prompts.sparkSession, "explanation_calls")
     misses = prompts if regenerate else prompts.join(cache, ["resource_type", "resource_id"], "left_anti")
-    n = partitions or int(prompts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def call(batches):
-        for pdf in batches:
-            out = generate(pdf["request_json"])
-            yield pd.DataFrame({"resource_type": pdf["resource_type"].values,
-                                "resource_id": pdf["resource_id"].values,
-                                "status": out["status"].astype("int32").values,
-                                "body": out["body"].values})
-
-    # The raw responses are stored once; cache and usage are derived from the stored
-    # copy, so a later action or a lost executor never calls the generator again.
-    from tutorgrid.session import cut_lineage
-    raw = cut_lineage(misses.repartition(n).mapInPandas(
-        call, "resource_type string, resource_id bigint, status int, body string"))
-    parsed = extract_responses(raw.withColumn("response_id", F.concat_ws(":", "resource_type", "resource_id")))
-    parsed = parsed.join(raw.select(F.concat_ws(":", "resource_type", "resource_id").alias("response_id"),
-                                    "resource_type", "resource_id"), "response_id")
+    raw = call_once(misses, generate, ledger, partitions)
+    parsed = cut_lineage(extract_responses(raw.withColumn("response_id", F.lit(None).cast("bigint")), "resource_type", "resource_id"))
     good = parsed.filter(F.col("reason").isNull())
     new = good.select("resource_type", "resource_id", F.col("text").alias("content"),
                       F.lit(as_of).cast("timestamp").alias("updated_at"))
@@ -296,6 +421,19 @@ def explanation_backfill(prompts: DataFrame, cache: DataFrame, generate: Callabl
     return upsert_explanations(cache, new), usage, rejects
 
 
+def cached_explanations(texts: DataFrame) -> DataFrame:
+    """The cache of generated explanations among the stored model texts."""
+    return texts.filter(F.col("kind") == "explanation").select(
+        "resource_type", "resource_id", F.col("body").alias("content"), "updated_at")
+
+
+def raw_responses(texts: DataFrame) -> DataFrame:
+    """The raw answers of the model service among the stored model texts."""
+    return texts.filter(F.col("kind") == "response").select(
+        F.col("id").alias("response_id"), "request_id", "resource_type", "resource_id", F.col("status_code").alias("status"), "body",
+        F.col("updated_at").alias("received_at"))
+
+
 # -- jobs over a snapshot folder ------------------------------------------------------------
 
 def daily_message_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -320,3 +458,55 @@ def explanation_context_job(spark: SparkSession, root: str) -> DataFrame:
 
 def explanation_prompts_job(spark: SparkSession, root: str) -> DataFrame:
     return explanation_prompts(explanation_context_job(spark, root))
+
+
+def followup_prompts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, "api_requests", "ai_followup_messages", "ai_texts")
+    questions = commands(t["api_requests"], "POST", "/ai/followup")
+    return followup_prompts(questions, daily_quota(questions, t["ai_followup_messages"]), cached_explanations(t["ai_texts"]),
+                            t["ai_followup_messages"])
+
+
+def extract_responses_job(spark: SparkSession, root: str) -> DataFrame:
+    return extract_responses(raw_responses(read_table(spark, root, "ai_texts")))
+
+
+def upsert_explanations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cache after every good explanation that was received for an item, not for a question."""
+    texts = read_table(spark, root, "ai_texts")
+    answers = extract_responses(raw_responses(texts).filter(F.col("request_id").isNull()), "resource_type", "resource_id", "received_at")
+    return upsert_explanations(cached_explanations(texts), answers.filter(F.col("reason").isNull()).select(
+        "resource_type", "resource_id", F.col("text").alias("content"), F.col("received_at").alias("updated_at")))
+
+
+def recorded_answers(calls: pd.DataFrame) -> pd.DataFrame:
+    """A generator that replays answers given with the calls; a call without one finds the service unavailable."""
+    return pd.DataFrame({"status": calls["status"].fillna(503).astype("int32"), "body": calls["body"]})
+
+
+def explanation_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the cache for the whole catalogue from the model's recorded answers; an item's first answer is replayed."""
+    texts = read_table(spark, root, "ai_texts")
+    first = (raw_responses(texts).filter(F.col("request_id").isNull()).groupBy("resource_type", "resource_id")
+             .agg(F.min(F.struct("received_at", "response_id", "status", "body")).alias("a"))
+             .select("resource_type", "resource_id", "a.status", "a.body"))
+    prompts = explanation_prompts_job(spark, root).join(first, ["resource_type", "resource_id"], "left")
+    out = new_work_dir(spark, "explanation_backfill")
+    cache, usage, rejects = explanation_backfill(prompts, cached_explanations(texts), recorded_answers, SNAPSHOT_AS_OF, f"{out}/ledger")
+    write_table(cache, out, "ai_explanations")
+    write_table(usage, out, "ai_usage_log")
+    write_table(rejects, out, "rejects")
+    return spark.read.parquet(f"{out}/ai_explanations.parquet")
+
+
+def append_chat_turns_job(spark: SparkSession, root: str) -> DataFrame:
+    """All chat turns after the logged follow-ups, under the daily limits that admins set meanwhile."""
+    t = read_tables(spark, root, "api_requests", "users", "ai_followup_messages", "ai_texts")
+    changes = setting_changes(commands(t["api_requests"], "PUT", "/admin/ai/settings", aliases=False), t["users"], DAILY_LIMIT_SETTING)
+    outcomes, exchanges = answer_followups(
+        commands(t["api_requests"], "POST", "/ai/followup"), raw_responses(t["ai_texts"]), cached_explanations(t["ai_texts"]),
+        t["ai_followup_messages"], changes=changes)
+    out = new_work_dir(spark, "append_chat_turns")
+    write_table(outcomes, out, "outcomes")
+    write_table(append_chat_turns(t["ai_followup_messages"], exchanges), out, "ai_followup_messages")
+    return spark.read.parquet(f"{out}/ai_followup_messages.parquet")

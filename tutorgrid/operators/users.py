@@ -249,6 +249,12 @@ def upsert_settings(cmds: DataFrame, users: DataFrame, settings: DataFrame | Non
     return settings.join(new, "key", "left_anti").unionByName(new)
 
 
+def setting_changes(cmds: DataFrame, users: DataFrame, key: str) -> DataFrame:
+    """Every accepted write of one setting: ``ts``, ``request_id`` and the ``value`` as text."""
+    c = is_admin_caller(cmds, users).filter(F.col("ok") & F.col("is_admin") & F.map_contains_key("fields", F.lit(key)))
+    return c.select("ts", "request_id", F.col("fields")[key].alias("value"))
+
+
 # -- jobs over a snapshot folder ------------------------------------------------------------
 
 def user_progress_job(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,8 @@ SCHEMAS: dict[str, str] = {
     "content": "id bigint, kind string, name string, category_id bigint, topic_id bigint, subtopic_id bigint, "
                "sort_order int, is_interview boolean, url string, type string, solution_code string, "
                "solution_github_url string",
+    "ai_texts": "id bigint, kind string, resource_type string, resource_id bigint, body string, updated_at timestamp, "
+                "request_id bigint, user_id bigint, status_code int",
     # Tables kept by the application that a snapshot may or may not carry.
     "sessions": "token string, user_id bigint, role string, expires_at timestamp",
     "user_suggestions": "id bigint, user_id bigint, type string, title string, url string, "
