@@ -1,24 +1,29 @@
-"""Streaming payment checks: hold expiry in event time and first-claim transaction ids."""
+"""Streaming payment checks: hold expiry in event time and first-claim transaction ids.
+
+Both keep keyed state, so a micro-batch only touches the purchases and
+transaction ids that it names.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tutorgrid.functions import fields as fld
 from tutorgrid.operators.validate import first_failed, submission_rules
 from tutorgrid.sources.requests import body_fields
-from tutorgrid.streaming.common import changelog_writer
+from tutorgrid.streaming.common import changelog_writer, read_changelog
 
 LATENESS = "4 days"
-# Longest hold the join keeps state for; holds last 30 minutes.
-MAX_HOLD = "1 DAY"
 
 
-def valid_submissions(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Well-formed payment submissions from a stream of access-log rows, each request once."""
+def valid_submissions(requests: DataFrame) -> DataFrame:
+    """Well-formed payment submissions from a stream of access-log rows; a line delivered twice comes twice."""
     subs = (requests.filter((F.col("method") == "POST") & (F.col("path") == "/payments/submit"))
-            .withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
             .withColumn("fields", body_fields(F.col("body"))).withColumn("ok", F.col("fields").isNotNull()))
     booking = fld.long("booking_id")
     enrollment = fld.long("enrollment_id")
@@ -30,70 +35,109 @@ def valid_submissions(requests: DataFrame, lateness: str = LATENESS) -> DataFram
                     F.upper(fld.text("trx_id")).alias("trx_upper")))
 
 
-def hold_expiry_stream(holds: DataFrame, requests: DataFrame, sink: str, checkpoint: str,
-                       lateness: str = LATENESS, longest_hold: str = MAX_HOLD):
+def _decide_hold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a purchase's hold until a submission falls into it or event time passes its end.
+
+    State: the hold's student, start and end (-1 while unknown), and user and
+    time of the submissions that came before the hold did.
+    """
+    student, start, end, users, times = state.get if state.exists else (-1, -1, -1, [], [])
+    users, times = list(users), list(times)
+    if state.hasTimedOut:
+        state.remove()
+        if end >= 0:
+            yield pd.DataFrame({"kind": [key[0]], "id": [key[1]], "outcome": ["expired"]})
+        return
+    for rows in batches:
+        for user, at, until in zip(rows["user_id"], rows["at_us"], rows["until_us"], strict=True):
+            if until >= 0:
+                student, start, end = int(user), int(at), int(until)
+            elif end < 0 or (user == student and start <= at <= end):
+                users.append(int(user))
+                times.append(int(at))
+    if end >= 0 and any(u == student and start <= t <= end for u, t in zip(users, times, strict=True)):
+        state.remove()
+        yield pd.DataFrame({"kind": [key[0]], "id": [key[1]], "outcome": ["submitted"]})
+        return
+    if end >= 0:
+        users, times = [], []
+    state.update((student, start, end, users, times))
+    # Without a hold, submissions wait until a hold that began before them would have arrived.
+    wake = (end if end >= 0 else max(times)) // 1000 + 1
+    state.setTimeoutTimestamp(max(wake, state.getCurrentWatermarkMs() + 1))
+
+
+def hold_expiry_stream(holds: DataFrame, requests: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS):
     """For each hold ``(kind, id, student_id, created_at, hold_expires_at)``: ``submitted`` when
     a valid submission by its student arrives within ``[created_at, hold_expires_at]``,
     else ``expired``, emitted once event time passes the hold end.
 
-    A watermarked stream-stream left outer join with the window as its time
-    bound; unmatched holds come out when the watermark passes their end.  A
-    hold longer than ``longest_hold``, for which state is kept, stops the query.
+    Each purchase has its own state with a timer at the end of its hold, so a
+    hold may last however long.  A purchase has one hold.  Event time advances with
+    holds and well-formed submissions, whichever of both is behind.
     """
-    longest = F.col("created_at") + F.expr(f"INTERVAL {longest_hold}")
-    held = F.when(F.col("hold_expires_at") > longest, F.raise_error(F.lit(f"a hold is longer than {longest_hold}"))
-                  .cast("timestamp")).otherwise(F.col("hold_expires_at"))
-    h = holds.withColumn("hold_expires_at", held).withWatermark("created_at", lateness).alias("h")
-    s = valid_submissions(requests, lateness).alias("s")
-    cond = ((F.col("h.kind") == F.col("s.kind")) & (F.col("h.id") == F.col("s.pid"))
-            & (F.col("h.student_id") == F.col("s.user_id"))
-            & (F.col("s.ts") >= F.col("h.created_at")) & (F.col("s.ts") <= F.col("h.hold_expires_at"))
-            # Bound on event time between the two sides, so join state can be dropped.
-            & (F.col("s.ts") <= F.col("h.created_at") + F.expr(f"INTERVAL {longest_hold}")))
-    joined = h.join(s, cond, "leftOuter")
-    out = joined.select(F.col("h.kind").alias("kind"), F.col("h.id").alias("id"),
-                        F.col("s.request_id").alias("submission"))
+    micros = lambda column: F.unix_micros(F.col(column))
+    h = holds.withWatermark("created_at", lateness).select(
+        "kind", "id", F.col("created_at").alias("at"), F.coalesce("student_id", F.lit(-1)).alias("user_id"),
+        micros("created_at").alias("at_us"), micros("hold_expires_at").alias("until_us"))
+    s = valid_submissions(requests).withWatermark("ts", lateness).filter(F.col("user_id").isNotNull()).select(
+        "kind", F.col("pid").alias("id"), F.col("ts").alias("at"), "user_id", micros("ts").alias("at_us"),
+        F.lit(-1).cast("bigint").alias("until_us"))
+    out = h.unionByName(s).groupBy("kind", "id").applyInPandasWithState(
+        _decide_hold, "kind string, id bigint, outcome string",
+        "student bigint, start bigint, end bigint, users array<bigint>, times array<bigint>", "append", GroupStateTimeout.EventTimeTimeout)
     return (out.writeStream.outputMode("append").foreachBatch(changelog_writer(sink))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_hold_outcomes(spark: SparkSession, sink: str) -> DataFrame:
-    log = spark.read.parquet(sink)
-    return log.groupBy("kind", "id").agg(
-        F.when(F.count("submission") > 0, F.lit("submitted")).otherwise(F.lit("expired")).alias("outcome"))
+    return spark.read.parquet(sink).select("kind", "id", "outcome")
+
 
+def _first_claim(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the earliest claim of a transaction id, in order of time and request.
 
-def txn_dedup_stream(requests: DataFrame, latest_providers: DataFrame, claims: str, sink: str, checkpoint: str,
-                     lateness: str = LATENESS):
+    Every submission is reported as refused, then the earliest as accepted;
+    where a late one comes before the claim that was accepted, that one is
+    reported as refused.  A stored payment has no request and is never beaten.
+    """
+    held = tuple(state.get) if state.exists else None
+    best, again = held, False
+    result = lambda requests, claimed: pd.DataFrame({
+        "request_id": requests, "provider": key[0], "trx_upper": key[1], "claimed": claimed})
+    for rows in batches:
+        claims = sorted(zip(rows["at_us"], rows["request"], strict=True))
+        best = min(best, claims[0]) if best else claims[0]
+        again |= held in claims
+        yield result([int(r) for _, r in claims if r >= 0], False)
+    best = (int(best[0]), int(best[1]))
+    state.update(best)
+    if best[1] >= 0 and (again or best != held):
+        yield result([best[1]], True)
+    if held and best != held and held[1] >= 0:
+        yield result([held[1]], False)
+
+
+def txn_dedup_stream(requests: DataFrame, stored: DataFrame, latest_providers: DataFrame, sink: str, checkpoint: str):
     """Accept each ``(provider, transaction id)`` only the first time it is ever claimed.
 
+    ``stored`` is a stream of payments, whose transaction ids are taken.
     ``latest_providers``: ``kind, pid, provider`` of each purchase's latest
-    payment (a static table joined to the stream).  Claimed keys live in the
-    ``claims`` table, partitioned by batch id; a micro-batch reads the claims
-    of earlier batches only, so a retried batch rewrites its own partitions
-    and gives the same answer.
+    payment (a static table joined to the stream).  The claim of every
+    transaction id is kept as state for ever, and a submission counts however
+    late it comes: read the decisions with ``read_claims``.
     """
-    subs = valid_submissions(requests, lateness).join(latest_providers, ["kind", "pid"])
-    spark = requests.sparkSession
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = spark.read.parquet(claims).filter(F.col("batch_id") < batch_id).select("provider", "trx_upper")
-        first = F.row_number().over(Window.partitionBy("provider", "trx_upper").orderBy("ts", "request_id"))
-        ranked = batch.withColumn("_first", first).join(
-            earlier.distinct().withColumn("_claimed", F.lit(True)), ["provider", "trx_upper"], "left")
-        out = ranked.select("request_id", "provider", "trx_upper",
-                            ((F.col("_first") == 1) & F.col("_claimed").isNull()).alias("claimed"))
-        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        written = spark.read.parquet(f"{sink}/batch_id={batch_id}")
-        (written.filter("claimed").select("provider", "trx_upper")
-         .write.mode("overwrite").parquet(f"{claims}/batch_id={batch_id}"))
-
-    return (subs.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def seed_claims(spark: SparkSession, payments: DataFrame, claims: str) -> None:
-    """Start the claims table with the transaction ids already stored on payments (batch -1)."""
-    stored = (payments.filter(F.col("provider_txn_id").isNotNull())
-              .select("provider", F.upper("provider_txn_id").alias("trx_upper")).distinct())
-    stored.write.mode("overwrite").parquet(f"{claims}/batch_id=-1")
+    subs = valid_submissions(requests).join(latest_providers, ["kind", "pid"]).select(
+        "provider", "trx_upper", F.unix_micros("ts").alias("at_us"), F.col("request_id").alias("request"))
+    taken = stored.filter(F.col("provider_txn_id").isNotNull()).select(
+        "provider", F.upper("provider_txn_id").alias("trx_upper"), F.lit(-(1 << 62)).alias("at_us"), F.lit(-1).cast("bigint").alias("request"))
+    out = subs.unionByName(taken).groupBy("provider", "trx_upper").applyInPandasWithState(
+        _first_claim, "request_id bigint, provider string, trx_upper string, claimed boolean", "at_us bigint, request bigint",
+        "update", GroupStateTimeout.NoTimeout)
+    return (out.writeStream.outputMode("update").foreachBatch(changelog_writer(sink))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_claims(spark: SparkSession, sink: str) -> DataFrame:
+    """``request_id``, ``provider``, ``trx_upper`` and ``claimed`` as decided by the latest micro-batch that knew better."""
+    return read_changelog(spark, sink, ["request_id", "provider", "trx_upper"])
