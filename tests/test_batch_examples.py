@@ -208,6 +208,39 @@ def test_verify_then_reject_leaves_a_confirmed_booking(spark):
     assert tables["mentor_slots"].first()["status"] == "booked"
 
 
+def test_refund_of_an_older_booking_leaves_the_slot_booked(spark):
+    u = table(spark, "users", [{"id": 1, "role": "admin"}])
+    slots = table(spark, "mentor_slots", [{"id": 10, "mentor_id": 1, "start_at": at(days=2), "end_at": at(days=2, minutes=30),
+                                           "status": "held", "created_at": at(days=-9)}])
+    booking = {"slot_id": 10, "mentor_id": 1, "student_id": 9, "stack": "Go", "amount_bdt": 1, "platform_fee_bdt": 0, "created_at": at(days=-5)}
+    bookings = table(spark, "bookings", [{"id": 4, "status": "cancelled", **booking}, {"id": 5, "status": "payment_review", **booking}])
+    payments = table(spark, "payments", [
+        {"id": 60 + i, "booking_id": i, "provider": "manual", "amount_bdt": 1, "status": status, "created_at": at(days=-4), "updated_at": at(days=-4)}
+        for i, status in ((4, "refund_pending"), (5, "submitted"))])
+    c = cmds(spark, "/admin/payments", [{"user_id": 1, "body": {"payment_id": 65, "action": "verify"}},
+                                        {"user_id": 1, "body": {"payment_id": 64, "action": "refunded"}}], method="PUT")
+    tables, _ = payment_commands.review_payments(c, u, payments, bookings, slots, table(spark, "enrollments", []), table(spark, "courses", []))
+    assert tables["mentor_slots"].first()["status"] == "booked"
+    assert {r["id"]: r["status"] for r in tables["payments"].collect()} == {64: "refunded", 65: "paid"}
+
+
+def test_long_chains_of_submissions_are_decided_at_once(spark):
+    n = 1000
+    bookings = table(spark, "bookings", [
+        {"id": b, "slot_id": b, "mentor_id": 1, "student_id": 9, "stack": "Go", "amount_bdt": 1, "platform_fee_bdt": 0,
+         "status": "pending_payment", "hold_expires_at": at(minutes=20), "created_at": at(minutes=-10)} for b in range(n)][1:])
+    payments = table(spark, "payments", [
+        {"id": b, "booking_id": b, "provider": "manual", "amount_bdt": 1, "status": "initiated", "created_at": at(), "updated_at": at()}
+        for b in range(1, n)])
+    # Each booking first tries the transaction id of the one before, then its own.
+    trx = lambda b: f"TXN{b:07d}"
+    rows = [{"user_id": 9, "body": {"booking_id": b, "trx_id": t}} for b in range(1, n) for t in (trx(max(b - 1, 1)), trx(b))]
+    _, out = payment_commands.submit_payments(cmds(spark, "/payments/submit", rows), bookings, table(spark, "enrollments", []), payments)
+    got = {r["request_id"]: r["reason"] for r in out.collect()}
+    assert [got[1], got[2]] == [None, "not_pending"]
+    assert {got[i] for i in range(3, len(rows), 2)} == {"trx_used"} and {got[i] for i in range(4, len(rows) + 1, 2)} == {None}
+
+
 def test_repeat_cancel_is_refused_and_refund_flagged(spark):
     slots = table(spark, "mentor_slots", [{"id": 10, "mentor_id": 1, "start_at": at(days=2),
                                            "end_at": at(days=2, minutes=30), "status": "booked",

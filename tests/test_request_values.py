@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.builders import table
 from tutorgrid.operators import payment_commands, users
 from tutorgrid.operators.content import apply_content_changes
 from tutorgrid.sources.requests import body_fields, body_flags
@@ -49,8 +50,17 @@ def test_reviewed_slots_stay_unique(spark, sf01):
 
 
 def test_deleted_content_stays_deleted(spark):
-    table = spark.createDataFrame([(1, "old", 1, 0, False)], "id bigint, name string, category_id bigint, sort_order int, is_interview boolean")
+    content = table(spark, "content", [{"id": 1, "kind": "topic", "name": "old", "category_id": 1, "sort_order": 0}])
     fields = {"id": "1", "name": "new", "category_id": "1"}
-    cmds = spark.createDataFrame([(1, 1, True, "delete", fields), (2, 2, True, "update", fields)],
-                                 "request_id bigint, ts bigint, ok boolean, op string, fields map<string,string>")
-    assert apply_content_changes(table, cmds, "topic")[0].isEmpty()
+    cmds = spark.createDataFrame([(1, 1, True, "topic", "delete", fields), (2, 2, True, "topic", "update", fields)],
+                                 "request_id bigint, ts bigint, ok boolean, kind string, op string, fields map<string,string>")
+    assert apply_content_changes(content, cmds)[0].isEmpty()
+
+
+def test_numbers_stay_as_written(spark):
+    body = r'{"a": 1e2, "b": 0.10, "c": "x 1.50 \" 2", "d": [1.50], "e": null, "f": -3, "g": "[0.10", "h": "\\"}'
+    got = spark.createDataFrame([(body,)], "b string").select(body_fields(F.col("b"))).first()[0]
+    assert got == {"a": "1e2", "b": "0.10", "c": 'x 1.50 " 2', "d": "[1.5]", "e": None, "f": "-3", "g": "[0.10", "h": "\\"}
+    texts = [(1, r'["a", 1e2, "3.0 \"x\" 1", 0.10]'), (2, "[1, 2.50]"), (3, "[1.0"), (4, " ")]
+    lists = {r[0]: r[1] for r in spark.createDataFrame(texts, "i int, t string").select("i", users.decode_list(F.col("t"))).collect()}
+    assert lists == {1: ["a", "1e2", '3.0 "x" 1', "0.10"], 2: ["1", "2.50"], 3: None, 4: []}

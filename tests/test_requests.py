@@ -20,7 +20,7 @@ def test_body_fields_objects_only_and_aliases(spark):
               '{"slotId": 3, "slot_id": 4}', '[1]', '"text"', '{"a": 1, "a": 2}', '{"a": ', '{}']
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r["f"] for r in df.select(body_fields(F.col("body")).alias("f")).collect()]
-    assert got[0] == {"slot_id": "12", "x": "1.5", "n": None, "l": '[1,"a"]', "o": '{"k":true}'}
+    assert got[0] == {"slot_id": "12", "x": "1.50", "n": None, "l": '[1,"a"]', "o": '{"k":true}'}
     assert got[1] == {"slotId": "3", "slot_id": "4"}
     assert got[2:6] == [None, None, None, None]
     assert got[6] == {}

@@ -79,3 +79,16 @@ def iso_instant(ts: Column) -> Column:
     return F.when(ts.isNotNull(), F.concat(
         F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("T"), two(F.floor(of_day / 3600)), F.lit(":"),
         two(F.floor(of_day / 60) % 60), F.lit(":"), two(of_day % 60), F.lit("Z")))
+
+
+def quote_numbers(json: Column) -> Column:
+    """JSON text with every number outside strings put in quotes, so that it can be read as it was written.
+
+    Quotes and backslashes within strings stand aside meanwhile as control
+    characters, which JSON text can't hold.
+    """
+    plain = F.replace(F.replace(json, F.lit("\\\\"), F.lit("\x02")), F.lit('\\"'), F.lit("\x03"))
+    # A string is kept and followed by two marks, a number is put between two.
+    marked = F.regexp_replace(plain, '("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', "$1\x01$2\x01")
+    quoted = F.replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), F.lit("\x01"), F.lit('"'))
+    return F.replace(F.replace(quoted, F.lit("\x03"), F.lit('\\"')), F.lit("\x02"), F.lit("\\\\"))

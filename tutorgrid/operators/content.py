@@ -3,14 +3,14 @@ batches of content changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorgrid.functions import fields as fld
 from tutorgrid.functions.ordering import curated_sort_key, with_position_per_key
 from tutorgrid.operators.validate import first_failed, content_rules
 from tutorgrid.session import cut_lineage
-from tutorgrid.sources.requests import body_fields, query_params, route_requests
+from tutorgrid.sources.requests import body_fields, distinct_requests, query_params
 from tutorgrid.sources.tables import read_table
 
 # Columns a full-row update of each entity replaces.
@@ -62,60 +62,63 @@ def resources_by_parent(resources: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _typed(name: str, dtype: str):
-    if dtype == "bigint":
-        v = fld.long(name)
-        return F.when(v != 0, v) if name == "subtopic_id" else v
-    if dtype == "int":
-        return fld.integer(name)
-    if dtype == "boolean":
-        return fld.is_true(name)
-    return fld.raw(name)
+def _typed(column: str, names: dict[str, str]) -> Column:
+    """A command's value of one content column; a resource's name is its ``title``."""
+    if column == "name":
+        return F.when(F.col("kind") == "resource", fld.raw("title")).otherwise(fld.raw("name"))
+    value = {"bigint": fld.long, "int": fld.integer, "boolean": fld.is_true}.get(names[column], fld.raw)(column)
+    return F.when(value != 0, value) if column == "subtopic_id" else value
 
 
-def apply_content_changes(table: DataFrame, cmds: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
-    """``(table, outcomes)`` after a batch of inserts, full updates and deletes.
+def apply_content_changes(content: DataFrame, cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(content, outcomes)`` after inserts, full updates and deletes of topics, subtopics and resources.
 
-    ``cmds``: request_id, ts, ok, op (``insert``, ``update`` or ``delete``) and
-    ``fields``.  Inserts and updates must pass the entity's required-field
-    check.  Per existing id a valid delete removes the row for good, whatever
-    follows; else the last valid update replaces it; unknown ids succeed and change nothing.
-    Inserts get ids above every existing id in (ts, request_id) order.
+    ``cmds``: request_id, ts, ok, ``kind``, op (``insert``, ``update`` or ``delete``) and
+    ``fields``.  Inserts and updates must pass the kind's required-field check.
+    All kinds take their ids from one sequence, in (ts, request_id) order.  A row
+    can be changed from its insert on, so an id that a client names too early
+    changes nothing, like any unknown id.  A valid delete removes the row for
+    good; else the last valid update replaces the columns of its kind.
     """
     from tutorgrid.operators.users import next_ids
-    columns = CONTENT_COLUMNS[entity]
-    rules = content_rules("resource" if entity == "resource" else entity)
-    reason = F.when(F.col("op") == "delete", first_failed([("bad_json", ~F.col("ok")),
-                                                         ("id", fld.long("id").isNull())])).otherwise(
-        first_failed(rules + [("bad_op", ~F.col("op").isin("insert", "update"))]))
-    checked = cmds.withColumn("reason", reason)
+    kinds = {kind: {"name" if c == "title" else c: t for c, t in columns.items()} for kind, columns in CONTENT_COLUMNS.items()}
+    types = {c: t for columns in kinds.values() for c, t in columns.items()}
+    reason = F.lit("bad_op")
+    for kind in kinds:
+        reason = F.when(F.col("kind") == kind, first_failed(content_rules(kind))).otherwise(reason)
+    reason = F.when(F.col("op") == "delete", first_failed([("bad_json", ~F.col("ok")), ("id", fld.long("id").isNull())])).when(
+        F.col("op").isin("insert", "update"), reason).otherwise(F.lit("bad_op"))
+    checked = cut_lineage(cmds.withColumn("reason", reason))
     outcomes = checked.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
-    valid = checked.filter(F.col("reason").isNull()).select(
-        "request_id", "ts", "op", fld.long("id").alias("target"),
-        *[_typed(c, t).cast(t).alias(c) for c, t in columns.items()])
-    inserts = next_ids(table.sparkSession, table, valid.filter(F.col("op") == "insert"),
-                       [F.col("ts"), F.col("request_id")], name="id").select("id", *columns)
-    last = (valid.filter(F.col("op") != "insert").groupBy("target")
-            .agg(F.max(F.struct((F.col("op") == "delete").alias("gone"), "ts", "request_id", "op", *columns)).alias("c")))
-    current = table.join(last, table["id"] == last["target"], "left")
-    changed = current.filter(F.col("c").isNull() | (F.col("c.op") == "update")).select(
-        "id", *[F.when(F.col("c").isNull(), F.col(c)).otherwise(F.col(f"c.{c}")).alias(c) for c in columns])
-    return changed.unionByName(inserts, allowMissingColumns=True), outcomes
-
-
-def content_writes(log: DataFrame, entity: str) -> DataFrame:
-    """Logged inserts (POST), full updates (PUT) and deletes (DELETE) of one entity.
+    # Columns of other kinds stay empty.
+    own = {c: F.when(F.col("kind").isin(*[kind for kind in kinds if c in kinds[kind]]), _typed(c, types)).cast(t).alias(c)
+           for c, t in types.items()}
+    valid = checked.filter(F.col("reason").isNull()).select("request_id", "ts", "op", "kind", fld.long("id").alias("id"), *own.values())
+    added = cut_lineage(next_ids(content.sparkSession, content, valid.filter(F.col("op") == "insert").drop("id"),
+                                 [F.col("ts"), F.col("request_id")], name="id"))
+    born = added.select("kind", "id", F.struct("ts", "request_id").alias("born"))
+    changes = valid.filter(F.col("op") != "insert").join(born, ["kind", "id"], "left").filter(
+        F.col("born").isNull() | (F.struct("ts", "request_id") > F.col("born")))
+    last = changes.groupBy("kind", "id").agg(
+        F.max(F.struct((F.col("op") == "delete").alias("gone"), "ts", "request_id", *types)).alias("c"))
+    rows = content.select("kind", "id", *types).unionByName(added.select("kind", "id", *types)).join(last, ["kind", "id"], "left")
+    return rows.filter(~F.coalesce("c.gone", F.lit(False))).select(
+        "kind", "id", *[F.when(F.col("c").isNull(), F.col(c)).otherwise(F.col(f"c.{c}")).alias(c) for c in types]), outcomes
+
+
+def content_writes(log: DataFrame) -> DataFrame:
+    """Logged inserts (POST), full updates (PUT) and deletes (DELETE) of topics, subtopics and resources.
 
     Updates and deletes name their row in the query string; deletes need no body.
     """
-    parts = []
-    for op, method in (("insert", "POST"), ("update", "PUT"), ("delete", "DELETE")):
-        target = F.map_filter(query_params(F.col("query")), lambda key, _: key == "id")
-        body = F.map_filter(body_fields(F.col("body")), lambda key, _: key != "id")
-        fields = {"insert": body, "update": F.map_concat(body, target), "delete": target}[op]
-        parts.append(route_requests(log, method, f"/{entity}s").select(
-            "request_id", "ts", F.lit(op).alias("op"), fields.alias("fields")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("ok", F.col("fields").isNotNull())
+    op = F.when(F.col("method") == "POST", "insert").when(F.col("method") == "PUT", "update").otherwise("delete")
+    target = F.map_filter(query_params(F.col("query")), lambda key, _: key == "id")
+    body = F.map_filter(body_fields(F.col("body")), lambda key, _: key != "id")
+    fields = F.when(F.col("op") == "insert", body).when(F.col("op") == "update", F.map_concat(body, target)).otherwise(target)
+    routes = F.col("method").isin("POST", "PUT", "DELETE") & F.col("path").isin(*[f"/{kind}s" for kind in CONTENT_COLUMNS])
+    return (distinct_requests(log.filter(routes)).withColumn("op", op)
+            .select("request_id", "ts", "op", F.regexp_extract("path", "^/(.*)s$", 1).alias("kind"), fields.alias("fields"))
+            .withColumn("ok", F.col("fields").isNotNull()))
 
 
 def catalogue(content: DataFrame, entity: str) -> DataFrame:
@@ -128,12 +131,5 @@ def catalogue(content: DataFrame, entity: str) -> DataFrame:
 
 def apply_content_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Topics, subtopics and resources after all logged content writes, keyed by kind and id."""
-    content, log = read_table(spark, root, "content"), read_table(spark, root, "write_requests")
-    changed = None
-    for entity in CONTENT_COLUMNS:
-        table, _ = apply_content_changes(catalogue(content, entity), content_writes(log, entity), entity)
-        if "title" in table.columns:
-            table = table.withColumnRenamed("title", "name")
-        table = table.withColumn("kind", F.lit(entity))
-        changed = table if changed is None else changed.unionByName(table, allowMissingColumns=True)
-    return cut_lineage(changed.select("kind", *[c for c in changed.columns if c != "kind"]))
+    changed, _ = apply_content_changes(read_table(spark, root, "content"), content_writes(read_table(spark, root, "write_requests")))
+    return changed.filter(F.col("kind") != "category")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tutorgrid.functions import fields as fld
 from tutorgrid.functions.ordering import mark_first, with_ordinal
-from tutorgrid.functions.text import is_blank, jtrim
+from tutorgrid.functions.text import is_blank, jtrim, quote_numbers
 from tutorgrid.operators.validate import first_failed, validate_content
 from tutorgrid.session import cut_lineage, new_work_dir
 from tutorgrid.sources.requests import body_fields, commands, distinct_requests, route_requests
@@ -22,9 +22,7 @@ SESSION_DAYS = 7
 def decode_list(text: Column) -> Column:
     """A JSON list kept as text: [] when NULL or blank, its elements as text, NULL when not a list."""
     usable = F.try_parse_json(text).try_cast("array<string>").isNotNull()
-    # Numbers become text as written; a list without quotes holds no text that could look like one.
-    quoted = F.when(text.contains('"'), text).otherwise(F.regexp_replace(text, r"(-?\d[\d.eE+-]*)", '"$1"'))
-    parsed = F.when(usable, F.from_json(quoted, "array<string>"))
+    parsed = F.when(usable, F.from_json(quote_numbers(text), "array<string>"))
     return F.when(is_blank(text), F.array().cast("array<string>")).otherwise(parsed)
 
 

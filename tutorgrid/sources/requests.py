@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tutorgrid.functions.ordering import with_ordinal
+from tutorgrid.functions.text import quote_numbers
 
 # camelCase aliases that clients send for snake_case keys; the snake_case key wins.
 KEY_ALIASES = {"slotId": "slot_id", "courseId": "course_id", "subtopicId": "subtopic_id",
@@ -50,7 +51,7 @@ def query_params(query: Column) -> Column:
 def body_fields(body: Column, aliases: bool = True) -> Column:
     """Top-level keys of a JSON object body as text, or NULL when unusable.
 
-    Strings come unquoted, numbers and booleans as text, arrays and objects as
+    Strings come unquoted, numbers as written, booleans as text, arrays and objects as
     compact JSON in their written key order, JSON null as NULL.  A body that is
     not a JSON object (bad text, truncated, an array or scalar) or that repeats
     a key gives NULL (checked with ``try_parse_json``, which refuses all of
@@ -58,7 +59,11 @@ def body_fields(body: Column, aliases: bool = True) -> Column:
     absent, and not at all without ``aliases``.
     """
     usable = F.try_parse_json(body).try_cast("map<string,string>").isNotNull()
-    parsed = F.when(usable, F.from_json(body, "map<string,string>"))
+    read = F.from_json(body, "map<string,string>")
+    # Reading a number as text rewrites some (1e2, 0.10), so bodies that may have such a number are read with it in quotes.
+    written = F.from_json(quote_numbers(body), "map<string,string>")
+    exact = F.transform_values(read, lambda k, v: F.when(v.startswith("{") | v.startswith("["), v).otherwise(written[k]))
+    parsed = F.when(usable, F.when(body.rlike(r"[0-9][.eE]"), exact).otherwise(read))
     return _rename_aliases(parsed) if aliases else parsed
 
 
