@@ -93,6 +93,27 @@ def test_rules_and_trust(spark):
                    4: ("", None, "allow"), 5: ("bad.com", "com/de/", "block"), 6: ("bad.com", None, "block")}
 
 
+def test_trust_reaches_the_end_of_long_chains(spark):
+    # Made-up hosts: each links to the next, the last page is blocked by a rule.
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">') for i in range(13)]
+    pages += [(13, "http://h13.net/", '<a href="http://bad.com/">'), (14, "http://bad.com/de/", ""), (15, "http://apart.net/", "")]
+    got = {r["page_id"]: r["verdict"] for r in url_trust.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert got == {i: "allow" if i == 15 else "block" for i in range(16)}
+
+
+def test_trust_equals_powers_of_the_link_matrix(spark):
+    rnd = np.random.default_rng(2)
+    weights = rnd.integers(0, 3, (9, 9)) * (1 - np.eye(9, dtype=int))
+    seeds = np.array([2, 0, 0, 1, 0, 0, 0, 0, 0]), np.array([0, 1, 0, 0, 0, 0, 0, 0, 3])
+    links = spark.createDataFrame([(f"h{a}", f"h{b}", int(weights[a, b])) for a, b in zip(*np.nonzero(weights))], "a string, b string, n long")
+    rows = spark.createDataFrame([(f"h{i}", int(seeds[0][i]), int(seeds[1][i])) for i in range(9)], "host string, trust long, distrust long")
+    got = {r["host"]: (r["trust"], r["distrust"]) for r in url_trust.spread(links, rows, tolerance=1e-6).collect()}
+    for side, (seed, matrix) in enumerate(zip(seeds, (weights, weights.T))):
+        step = matrix / np.maximum(matrix.sum(1, keepdims=True), 1)
+        want = 0.15 * np.linalg.solve(np.eye(9) - 0.85 * step.T, seed / seed.sum())
+        assert [got[f"h{i}"][side] for i in range(9)] == pytest.approx(want, abs=1e-5)
+
+
 def test_flow_serves_overlapping_sources():
     taken = mixing.route_words({("a",): 100, ("a", "b"): 50, ("b",): 10}, {"a": 100, "b": 60}, 2)
     assert taken == {("a",): 100, ("a", "b"): 50, ("b",): 10}

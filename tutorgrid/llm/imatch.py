@@ -8,8 +8,11 @@ to a 256th of the terms.  An edit only changes the hashes of the subsets that
 hold one of the changed terms, so the share of equal hashes tells how alike two
 texts are.
 
-Terms are hashed to ``TERM_CLASSES`` classes, so the lexicon is a bitmap of fixed
-size at any amount of text.  All work is done by built-in functions.
+Document frequencies are counted for every term.  The band has a lower bound on the
+share of texts that have a term, so the lexicon doesn't grow with the corpus: it
+has at most 1,100 times as many terms as a mean text.  It is kept as a bitmap of
+fixed size, in which about one foreign term in fifty passes for one of the
+lexicon.  All work is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -17,36 +20,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-TERM_CLASSES = 1 << 20
+LEXICON_BITS = 1 << 24
 IDF_BAND = (1.5, 7.0)
 DRAWS = 16
 LEVELS = 4
 
 
-def term_classes(text: Column) -> Column:
-    """Distinct classes of the lower-case words of a text."""
+def term_hashes(text: Column) -> Column:
+    """Distinct hashes of the lower-case words of a text."""
     words = F.array_distinct(F.split(F.lower(text), r"[\s\p{Punct}]+"))
-    return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.pmod(F.xxhash64(w), F.lit(TERM_CLASSES))))
+    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
 def build_lexicon(texts: DataFrame, band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """One row with ``bits``, the bitmap of the term classes of ``text`` whose idf lies in the band."""
+    """One row with ``bits``, the bitmap of the terms of ``text`` whose idf lies in the band."""
     total = F.lit(max(texts.count(), 1))
     idf = F.log(total / F.col("count"))
-    terms = texts.select(F.explode(term_classes(F.col("text"))).alias("term")).groupBy("term").count().where(
+    terms = texts.select(F.explode(term_hashes(F.col("text"))).alias("term")).groupBy("term").count().where(
         idf.between(*band) & (F.col("count") > 1))
-    set_bits = terms.groupBy(F.shiftright("term", 6).alias("id")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(term & 63 as int))")).alias("bits"))
-    every = texts.sparkSession.range(TERM_CLASSES // 64).join(set_bits, "id", "left")
+    place = F.pmod("term", F.lit(LEXICON_BITS))
+    set_bits = terms.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("id")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
+    every = texts.sparkSession.range(LEXICON_BITS // 64).join(set_bits, "id", "left")
     return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))),
                                  lambda x: x["bits"]).alias("bits"))
 
 
-def lexicon_terms(classes: Column, bits: Column) -> Column:
+def lexicon_terms(terms: Column, bits: Column) -> Column:
     """Sorted terms of a text that the lexicon has."""
-    word = lambda t: F.element_at(bits, (F.shiftright(t, 6) + 1).cast("int"))
-    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int"))
-    return F.array_sort(F.filter(classes, lambda t: word(t).bitwiseAND(bit(t)) != 0))
+    place = lambda t: F.pmod(t, F.lit(LEXICON_BITS))
+    word = lambda t: F.element_at(bits, (F.shiftright(place(t), 6) + 1).cast("int"))
+    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), place(t).bitwiseAND(F.lit(63)).cast("int"))
+    return F.array_sort(F.filter(terms, lambda t: word(t).bitwiseAND(bit(t)) != 0))
 
 
 def subset_hashes(terms: Column) -> Column:
@@ -117,7 +122,7 @@ def neighbour_fingerprints(docs: DataFrame) -> DataFrame:
     hashed = edited.withColumn("bits", build_lexicon(texts).scalar()).withColumn(
         "edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
     for name, text in sides.items():
-        hashed = hashed.withColumn(name, term_classes(F.col(text)))
+        hashed = hashed.withColumn(name, term_hashes(F.col(text)))
     for name in sides:
         hashed = hashed.withColumn(f"{name}_known", lexicon_terms(F.col(name), F.col("bits")))
     # A text without any lexicon term is told by all its terms.

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_TRAINING_TEXTS = 20_000
-MAX_STEMS = 50_000
 STEM_LENGTHS = (4, 5, 6)
 THRESHOLD = 0.7
 
@@ -148,14 +147,14 @@ def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     """Weights of stems that toxic texts have far more often than others.
 
     ``texts`` has ``text`` and ``toxic`` (0 or 1).  The weight is the log-odds
-    ratio of a text having the stem, less one standard error; at most
-    ``MAX_STEMS`` stems are kept, those in most toxic texts first.
+    ratio of a text having the stem, less one standard error.  Only stems in
+    at least three toxic texts and in 0.4% of them count, so the number of stems
+    is bounded by that of the training texts.
     """
     totals = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     counted = (texts.where("toxic = 1").mapInArrow(_count_stems, "stem string, toxic bigint").groupBy("stem")
-               .agg(F.sum("toxic").alias("toxic")).where(F.col("toxic") >= max(3, 0.004 * toxic))
-               .orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS))
+               .agg(F.sum("toxic").alias("toxic")).where(F.col("toxic") >= max(3, 0.004 * toxic)))
     found = {row["stem"]: row["toxic"] for row in counted.collect()}
     others = texts.where("toxic = 0").mapInArrow(_count_clean(set(found)), "stem string, clean bigint")
     elsewhere = {row["stem"]: row["n"] for row in others.groupBy("stem").agg(F.sum("clean").alias("n")).collect()}

@@ -9,6 +9,7 @@ host whose distrust outweighs its trust is blocked.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from tutorgrid.session import cut_lineage
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 DAMPING = 0.85
-ROUNDS = 8
+#: Trust is spread until less than this share of it is still on its way.
+TOLERANCE = 1e-3
+HOPS_AT_ONCE = 6
 BLOCK_SHARE = 0.5
 
 
@@ -59,11 +62,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.unionAll(both).where("a <> b AND a <> '' AND b <> ''").groupBy("a", "b").agg(F.count("*").alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank: ``host``, ``trust`` and ``distrust``.
 
     ``seeds`` has the same columns; each kind of seed is scaled to a sum of 1.
-    Trust follows the links, distrust runs against them.
+    Trust follows the links, distrust runs against them.  A host's rank is the
+    sum of what arrives over paths of every length; longer paths are followed
+    until what is left is below ``tolerance`` and reaches no new host.
     """
     forward = links.select(F.lit("trust").alias("kind"), "a", "b", "n")
     edges = forward.unionAll(links.select(F.lit("distrust"), F.col("b"), F.col("a"), "n"))
@@ -72,13 +77,21 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: fl
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "v"))
     sums = start.groupBy("kind").agg(F.sum("v").alias("all"))
     start = cut_lineage(start.where("v > 0").join(F.broadcast(sums), "kind").select("kind", "host", (F.col("v") / F.col("all")).alias("v")))
-    rank = start
-    for done in range(1, rounds + 1):
-        moved = rank.join(edges, (rank.kind == edges.kind) & (rank.host == edges.a)).select(
-            rank.kind, F.col("b").alias("host"), (damping * F.col("v") * F.col("w")).alias("v"))
-        rank = moved.unionAll(start.withColumn("v", (1 - damping) * F.col("v"))).groupBy("kind", "host").agg(F.sum("v").alias("v"))
-        if done % 4 == 0:
-            rank = cut_lineage(rank)
+    # A link of every host to itself carries along what has arrived there.
+    ends = [edges.select("kind", "a"), edges.select("kind", "b"), start.select("kind", "host")]
+    stay = reduce(DataFrame.unionAll, ends).distinct().select("kind", "a", F.col("a").alias("b"), F.lit(0.0).alias("w"), F.lit(1.0).alias("stay"))
+    hops = cut_lineage(edges.withColumn("stay", F.lit(0.0)).unionByName(stay).withColumnRenamed("a", "host"))
+    state, hosts = start.withColumn("arrived", F.col("v")), 0
+    while True:
+        for _ in range(HOPS_AT_ONCE):
+            moved = F.sum(damping * F.col("v") * F.col("w"))
+            state = state.join(hops, ["kind", "host"]).groupBy("kind", F.col("b").alias("host")).agg(
+                moved.alias("v"), (moved + F.sum(F.col("arrived") * F.col("stay"))).alias("arrived"))
+        state = cut_lineage(state.where("arrived > 0"))
+        before, (left, hosts) = hosts, state.agg(F.sum("v"), F.count("*")).first()
+        if (left or 0.0) < tolerance and hosts == before:
+            break
+    rank = state.withColumn("v", (1 - damping) * F.col("arrived"))
     value = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("v"))), F.lit(0.0)).alias(kind)
     return rank.groupBy("host").agg(value("trust"), value("distrust"))
 
