@@ -175,3 +175,31 @@ def test_tool_calls_are_linked_and_ordered(spark):
                    ("call", "c"): (None, "no order"), ("call", "d"): (0, "unknown tool"), ("result", "b"): (1, "ok"),
                    ("result", "z"): (None, "no call")}
     assert any(r["json"] == '{"content":"done","role":"tool","tool_call_id":"b"}' for r in rows)
+
+
+def test_order_of_calls_matches_brute_force(spark):
+    # Made-up calls: a chain of 1,000, a random graph without cycles, a cycle, and calls that need unknown ones.
+    rnd = random.Random(6)
+    needs = {f"c{i:04d}": [f"c{i - 1:04d}"] if i else [] for i in range(1000)}
+    needs |= {f"g{i:02d}": [f"g{k:02d}" for k in rnd.sample(range(i), min(i, rnd.randint(0, 3)))] for i in range(60)}
+    needs |= {"x": ["y"], "y": ["x"], "z": ["y", "g00"], "u": ["nowhere"], "v": ["u"]}
+    depth = {}
+    while fresh := {c: 1 + max((depth[n] for n in own), default=-1) for c, own in needs.items() if c not in depth and all(n in depth for n in own)}:
+        depth |= fresh
+    got = tool_calls.order_calls(spark.createDataFrame(list(needs.items()), "call_id string, needs array<string>")).collect()
+    assert len(got) == len(depth) and {r["call_id"]: r["depth"] for r in got} == depth
+
+
+def test_odd_arguments_are_reported(spark):
+    # Made-up arguments.
+    schema = {"properties": {"a": {"type": ["string", "null"]}, "b": {"type": "date"}}, "additionalProperties": False}
+    texts = {"deep": "[" * 100_000, "half": '{"a": "\\ud800"}', "name": '{"\\udfff": 1}', "list": '{"a": null}', "odd": '{"b": 1}', "none": None, "bad": '{"a": 1}'}
+    calls = spark.createDataFrame([(1, 0, i, "t", text, [], 1) for i, text in texts.items()],
+                                  "conv_id int, turn int, call_id string, name string, arguments string, needs array<string>, depth int")
+    messages = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    results = spark.createDataFrame([], "call_id string, content string")
+    got = {r["call_id"]: (r["status"], r["json"]) for r in tool_calls.format_tool_calls(messages, calls, results, {"t": schema}).collect()}
+    assert {i: status for i, (status, _) in got.items()} == {
+        "deep": "arguments are nested too deeply", "half": "no result", "name": "unexpected \\udfff", "list": "no result",
+        "odd": "b has a type that the schema doesn't explain", "none": "arguments are not JSON", "bad": "a is not string or null"}
+    assert '{"a":"\\ud800"}' in got["half"][1]

@@ -1,8 +1,7 @@
 """Chat formatting: link tool calls with their results and write canonical JSON.
 
 Calls and results meet in a hash join on the call's identifier.  A call may need
-other calls; calls are ordered topologically by rounds, each of which places the
-calls whose needs are all placed.  Arguments are checked against the tool's
+other calls; calls are ordered topologically.  Arguments are checked against the tool's
 schema.  Every call, result and message becomes one line of canonical JSON (keys
 sorted, no spaces), so a conversation of any length is never gathered: its lines
 are in order by ``conv_id``, ``turn``, ``depth``, ``call_id`` and ``part``.
@@ -11,29 +10,48 @@ are in order by ``conv_id``, ``turn``, ``depth``, ``call_id`` and ``part``.
 from __future__ import annotations
 
 import json
+import re
+from collections import Counter
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tutorgrid.functions.components import connected_components
+from tutorgrid.functions.folds import fold_sorted_groups
 from tutorgrid.session import cut_lineage
 
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+ROUNDS = 2
 
 
 def canonical_json(value) -> str:
-    """JSON text with sorted keys, no spaces and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON text with sorted keys, no spaces and characters as they are; half a surrogate pair, which no text can hold, as an escape."""
+    return _writable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
+
+
+def _writable(text: str) -> str:
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _has_type(value, expected: str) -> bool:
+    return isinstance(value, _TYPES[expected]) and not (isinstance(value, bool) and expected in ("integer", "number"))
 
 
 def argument_problem(text: str | None, schema: dict | None) -> str | None:
-    """Why arguments don't fit a schema with ``properties``, ``required`` and ``additionalProperties``, or None."""
+    """Why arguments don't fit a schema with ``properties``, ``required`` and ``additionalProperties``, or None.
+
+    A property's ``type`` is one type's name or a list of them.
+    """
     if schema is None:
         return "unknown tool"
     try:
         value = json.loads(text or "")
     except ValueError:
         return "arguments are not JSON"
+    except RecursionError:
+        return "arguments are nested too deeply"
     if not isinstance(value, dict):
         return "arguments are not an object"
     known = schema.get("properties", {})
@@ -43,43 +61,65 @@ def argument_problem(text: str | None, schema: dict | None) -> str | None:
     for name in sorted(value):
         if name not in known:
             if schema.get("additionalProperties") is False:
-                return f"unexpected {name}"
+                return _writable(f"unexpected {name}")
             continue
-        expected = known[name].get("type")
-        fits = expected is None or isinstance(value[name], _TYPES[expected])
-        if not fits or (isinstance(value[name], bool) and expected in ("integer", "number")):
-            return f"{name} is not {expected}"
+        expected = known[name].get("type", [])
+        types = [expected] if isinstance(expected, str) else expected
+        if not all(kind in _TYPES for kind in types):
+            return f"{name} has a type that the schema doesn't explain"
+        if types and not any(_has_type(value[name], kind) for kind in types):
+            return f"{name} is not {' or '.join(types)}"
         if "enum" in known[name] and value[name] not in known[name]["enum"]:
             return f"{name} has no allowed value"
     return None
 
 
+def _order_chain(waits: pd.DataFrame) -> pd.DataFrame:
+    """Depths of connected calls: a call is placed once all that it needs is."""
+    waiting, needed_by, depth, deepest = Counter(waits["call_id"]), {}, {}, {}
+    for call, need, known in zip(waits["call_id"], waits["need"], waits["known"], strict=True):
+        needed_by.setdefault(need, []).append(call)
+        if known >= 0:
+            depth[need] = known
+    todo, found = list(depth), []
+    while todo:
+        need = todo.pop()
+        for call in needed_by.get(need, ()):
+            deepest[call] = max(deepest.get(call, 0), depth[need] + 1)
+            waiting[call] -= 1
+            if not waiting[call]:
+                depth[call] = deepest[call]
+                found.append((call, depth[call]))
+                todo.append(call)
+    return pd.DataFrame(found, columns=["call_id", "depth"]).astype({"depth": "int32"})
+
+
 def order_calls(calls: DataFrame) -> DataFrame:
     """``call_id`` and ``depth``: 0 for calls that need no other, else one more than the deepest call needed.
 
     ``calls`` has ``call_id`` and ``needs`` (an array of identifiers).  Calls on
-    a cycle, or that need one of these or an unknown call, have no row.  There
-    is one round for each depth.
+    a cycle, or that need one of these or an unknown call, have no row.  The
+    first ``ROUNDS`` depths, which hold most calls, are placed in a round each.
+    What remains are chains, each of which is gone through once, however long it is.
     """
-    ids = calls.select("call_id", "needs")
-    placed = ids.where(F.coalesce(F.size("needs"), F.lit(0)) <= 0).select("call_id", F.lit(0).alias("depth")).distinct()
+    ids = calls.select("call_id", "needs").where("call_id IS NOT NULL")
+    newest = cut_lineage(ids.where(F.coalesce(F.size("needs"), F.lit(0)) <= 0).select("call_id", F.lit(0).alias("depth")).distinct())
     waits = cut_lineage(ids.where(F.size("needs") > 0).select("call_id", F.explode(F.array_distinct("needs")).alias("need")).distinct())
-    newest, done = placed, [placed]
-    while not waits.isEmpty():
-        met = waits.join(newest.select(F.col("call_id").alias("need"), "depth"), "need", "left")
-        state = cut_lineage(met.withColumn("reached", F.col("depth").isNotNull()))
-        open_ = state.where("NOT reached").select("call_id").distinct()
-        depth = len(done)
-        ready = state.where("reached").select("call_id").distinct().join(open_, "call_id", "left_anti")
+    done = [newest]
+    met = lambda: waits.join(newest.select(F.col("call_id").alias("need"), F.col("depth").alias("known")), "need", "left")
+    for depth in range(1, ROUNDS + 1):
+        state = cut_lineage(met())
+        open_ = state.where("known IS NULL").select("call_id").distinct()
+        ready = state.where("known IS NOT NULL").select("call_id").distinct().join(open_, "call_id", "left_anti")
         newest = cut_lineage(ready.select("call_id", F.lit(depth).alias("depth")))
-        if newest.isEmpty():
-            break
         done.append(newest)
-        waits = state.where("NOT reached").select("call_id", "need")
-    result = done[0]
-    for frame in done[1:]:
-        result = result.unionAll(frame)
-    return result
+        waits = state.where("known IS NULL").select("call_id", "need")
+    if not waits.isEmpty():
+        rest = cut_lineage(met().select("call_id", "need", F.coalesce("known", F.lit(-1)).alias("known")))
+        chains = connected_components(rest.select(F.col("call_id").alias("a"), F.col("need").alias("b")))
+        grouped = rest.join(chains.withColumnRenamed("node", "call_id"), "call_id")
+        done.append(fold_sorted_groups(grouped, "root", ["call_id"], _order_chain, "call_id string, depth int"))
+    return reduce(DataFrame.unionAll, done)
 
 
 def format_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -93,7 +133,7 @@ def format_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame,
     ``status`` is ``ok``, the problem of the arguments, ``no order`` for a call on a
     cycle or in need of an unknown call, ``no result`` for a call without one, and
     ``no call`` for a result whose call doesn't exist; such a result has no
-    conversation.  Rows repeated in full count once for calls and results.  A
+    conversation.  Arguments that can't be read, or nest too deeply, are written as text.  Rows repeated in full count once for calls and results.  A
     null text or content is written as JSON null, a null identifier links with nothing.
     """
     def check(names: pd.Series, arguments: pd.Series) -> pd.Series:
@@ -103,7 +143,7 @@ def format_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame,
         def line(i, n, a):
             try:
                 a = json.loads(a or "")
-            except ValueError:
+            except (ValueError, RecursionError):
                 pass  # kept as text; the status tells
             return canonical_json({"role": "assistant", "tool_calls": [{"id": i, "name": n, "arguments": a}]})
         return pd.Series([line(*x) for x in zip(ids, names, arguments, strict=True)], dtype="object")
