@@ -2,6 +2,10 @@
 
 Each stage gets the documents that the one before kept, written as Parquet and
 read again, so a stage that fails can be repeated from its input.
+
+Documents have ``doc_id``, ``text`` and ``source``, and may have any other columns.
+A null text counts as empty and stays, once.  Rows that share a ``doc_id`` are
+documents of their own: stages that compare documents number the rows first.
 """
 
 from __future__ import annotations
@@ -21,30 +25,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.score_column(spark, lexicon, weights)("text") < toxicity.THRESHOLD)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every document as one ``row``, with an ``id`` of its own that is ordered like ``doc_id``."""
+    own = F.struct("doc_id", F.monotonically_increasing_id().alias("place"))
+    return cut_lineage(docs.select(own.alias("id"), F.struct("*").alias("row")))
+
+
+def _comparable(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("id").alias("doc_id"), "row.text", "row.source")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of equal texts, the one with the largest ``doc_id``."""
-    kept = cut_lineage(exact_dedup.exact_duplicates(docs).where("kept")
-                       .groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).count())
-    sha = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    once = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (sha == F.col("_sha")), "left_semi")
-    if kept.where("count > 1").isEmpty():
-        return once
-    return once.withColumn("_text", F.coalesce("text", F.lit(""))).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    rows = _numbered(docs)
+    kept = exact_dedup.exact_duplicates(_comparable(rows)).where("kept").select(F.col("doc_id").alias("id"))
+    return rows.join(kept, "id", "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest ``doc_id``."""
-    groups = jaccard_join.jaccard_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    rows = _numbered(docs)
+    kept = jaccard_join.jaccard_groups(_comparable(rows)).where("doc_id = component_id").select(F.col("doc_id").alias("id"))
+    return rows.join(kept, "id", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    mixed = mixing.weighted_mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("copies").cast("int").alias("_copies"))
-    return (docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    rows = _numbered(docs)
+    mixed = mixing.weighted_mix(_comparable(rows)).where("copies > 0").select(F.col("doc_id").alias("id"), F.col("copies").cast("int"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return rows.join(mixed, "id").select("row", copies.alias("copy")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
