@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -69,10 +70,33 @@ def test_main_text_of_nested_pages():
     assert text(f"<main><h1>Title</h1><article><div>{story}</div></article></main><p>Other</p>") == ["Title", *paragraphs]
     assert text(f"<main><article>{story}</article><article><p>Other</p></article></main>") == paragraphs
     assert text(f"<div>Other</div><article>{long}</article>") == ["Many "]
-    assert text(f"<div><h1>Title</h1><div>{story}</div><ul><li><a href='/'>Links</a></ul></div><div><p>End</div>") == [
+    assert text(f"<div><h1>Title</h1><div>{story}</div><ul><li><a href='/'>Links</a></ul><p>End</div><div><p>Other</div>") == [
         "Title", *paragraphs, "End"]
 
 
+def test_main_text_of_pages_without_article_tags():
+    # Made-up pages: a side column and a copyright line that no name gives away.
+    story = "".join(f"<p>{i} {'word ' * 30}</p>" for i in range(6))
+    side = "<div><h3>About this site</h3><p>We write about words and more.</p></div>"
+    text = lambda page: [line[:5].strip() for line in text_density.main_text(page).split("\n")]
+    paragraphs = [f"{i} wor" for i in range(6)]
+    for page in (f"<div><h1>Title</h1>{story}</div>{side}<div>Copyright 2024</div>",
+                 f"<div><div><h1>Title</h1><div>{story}</div></div>{side}</div><p>Copyright 2024</p>",
+                 f"{side}<h1>Title</h1><div>{story}</div>Copyright <b>2024</b>",
+                 f"<table><tr><td>{side}<td><h1>Title</h1>{story}</table>",
+                 f"<h1>Title</h1>{story}{side}"):
+        assert text(page) == ["Title", *paragraphs], page
+    assert text(f"<h1>Title</h1><div>{story}</div><div>{story}</div>{side}") == ["Title", *paragraphs, *paragraphs]
+    assert text("One<br>two <b>three</b>") == ["One t"]
+
+
+@pytest.mark.parametrize("piece", ["<div></b>", "<b><p>", "<div><td>", "<article>x", "<main><header>", "<a>x"])
+def test_deep_pages_take_linear_time(piece):
+    start = time.process_time()
+    text_density.main_text(piece * 40_000 + "end")
+    assert time.process_time() - start < 10
+
+
 def test_names_of_wrappers_do_not_hide_the_article():
     # Made-up pages.
     story = "<p>" + "word " * 50 + "</p><p>End</p>"

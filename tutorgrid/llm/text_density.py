@@ -3,13 +3,17 @@
 Every node of a page's tree gets a density: its characters per tag, lowered for
 text that is mostly links.  The node whose children's densities sum up highest
 belongs to the article.  Where it lies in an <article> or <main>, that whole
-element is the main text; elsewhere the text around it is taken in, without
-blocks that are mostly links.
+element is the main text.  Elsewhere the lowest density on the way from it up to
+the body is the threshold for what stands beside that way: columns, notices and
+loose lines below half of it are left out, and so are blocks that are mostly links.
+
+A page takes time in proportion to its length, however deep its elements nest.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,6 +35,9 @@ MARKS = frozenset("""ad ads advert adverts advertisement advertising ad-banner a
     notices popup promo promos promotion related related-articles related-links related-posts replies reply share sharing
     share-buttons share-links sidebar social social-icons social-links social-media social-share sponsor sponsored sponsors
     subscribe toolbar widget widgets widget-area""".split())
+#: Elements that lay out a page; what else stands beside the article's text is a part of its column.
+CONTAINERS = frozenset("div section table tbody tr td fieldset details address".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
 _SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
@@ -46,13 +53,6 @@ class Node:
         self.tag, self.parent, self.skipped, self.marked, self.children = tag, parent, skipped or marked, marked, []
 
 
-def _within(node: Node | None, *tags: str) -> bool:
-    """Whether the node or one around it has one of the tags."""
-    while node and node.tag not in tags:
-        node = node.parent
-    return node is not None
-
-
 class TreeBuilder(HTMLParser):
     """Builds the tree of a page, closing what the page leaves open."""
 
@@ -60,92 +60,161 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("html", None)
         self.articles: list[Node] = []
+        self.around: Counter[str] = Counter()
+
+    def _close(self, node: Node) -> None:
+        """End the open elements up to this one."""
+        while self.open is not node.parent:
+            self.around[self.open.tag] -= 1
+            self.open = self.open.parent
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
             return
         closed = _CLOSES.get(tag) or ({"p"} if tag in BLOCKS else None)
-        if closed:
+        if closed and any(self.around[x] for x in closed):
             node, fence = self.open, _SCOPES.get(tag, ()) if tag in _CLOSES else ()
             while node.parent and node.tag not in closed and node.tag not in fence and (
                     node.tag not in BLOCKS or tag in _SCOPES):
                 node = node.parent
             if node.tag in closed:
-                self.open = node.parent
+                self._close(node)
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower().split()
-        skipped = tag in SKIPPED or (tag == "header" and not _within(self.open, "article", "main"))
+        skipped = tag in SKIPPED or (tag == "header" and not (self.around["article"] or self.around["main"]))
         node = Node(tag, self.open, skipped, not skipped and tag not in ("article", "main") and not MARKS.isdisjoint(marks))
         if tag in ("article", "main"):
             self.articles.append(node)
         self.open.children.append(node)
         if tag not in VOID:
             self.open = node
+            self.around[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.open.tag == tag:
-            self.open = self.open.parent
+            self._close(self.open)
 
     def handle_endtag(self, tag):
-        node = self.open
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
-            self.open = node.parent
+        if self.around[tag]:
+            node = self.open
+            while node.tag != tag:
+                node = node.parent
+            self._close(node)
 
     def handle_data(self, data):
         self.open.children.append(data)
 
 
-def keep_longest(articles: list[Node]) -> None:
-    """Keep what contains the longest article, whatever its names; shorter ones may be comments or teasers."""
-    if any(_marked_around(article) for article in articles):
-        for node in _marked_around(max(articles, key=lambda node: sum(map(len, blocks_of(node))))):
-            node.skipped = False
-
-
-def _marked_around(node: Node) -> list[Node]:
-    found = []
-    while node := node.parent:
-        found += [node] * node.marked
-    return found
-
-
-def _in_page_order(root: Node) -> list[Node]:
+def _in_page_order(root: Node, whole: bool = False) -> list[Node]:
+    """The nodes that may hold main text, or all of them."""
     nodes, todo = [], [root]
     while todo:
         node = todo.pop()
-        if not node.skipped:
+        if whole or not node.skipped:
             nodes.append(node)
             todo += [child for child in reversed(node.children) if isinstance(child, Node)]
     return nodes
 
 
-def measure(root: Node) -> list[Node]:
-    """Set the density of every node that may hold main text and the sum over its children."""
+def keep_longest(root: Node, articles: list[Node]) -> None:
+    """Keep what contains the longest article, whatever its names; shorter ones may be comments or teasers."""
+    if not articles:
+        return
+    for node in reversed(_in_page_order(root, whole=True)):
+        node.chars = sum(len(child.strip()) if isinstance(child, str) else 0 if child.skipped else child.chars for child in node.children)
+    node = max(articles, key=lambda node: node.chars)
+    while node := node.parent:
+        node.skipped &= not node.marked
+
+
+def density(chars: int, tags: int, link_chars: int, link_tags: int, page_links: float) -> float:
+    """Characters per tag, lowered by the share of links; ``page_links`` is that share of the whole page."""
+    if not chars:
+        return 0.0
+    base = math.log(chars / max(chars - link_chars, 1) * link_chars + page_links * chars + math.e)
+    ratio = chars / max(link_chars, 1) * max(tags, 1) / max(link_tags, 1)
+    return chars / max(tags, 1) * math.log(max(ratio, 1)) / max(math.log(base), 1)
+
+
+def _sizes(parts: list[Node | str]) -> tuple[int, int, int, int]:
+    """Characters, tags, characters in links and links of nodes and strings together."""
+    nodes = [part for part in parts if isinstance(part, Node) and not part.skipped]
+    return (sum(len(part.strip()) for part in parts if isinstance(part, str)) + sum(node.chars for node in nodes),
+            sum(node.tags + 1 for node in nodes), sum(node.link_chars for node in nodes), sum(node.link_tags for node in nodes))
+
+
+def measure(root: Node) -> float:
+    """Set the density of every node that may hold main text and the sum over its children; returns the page's share of links."""
     nodes = _in_page_order(root)
     for node in reversed(nodes):
-        below = [child for child in node.children if isinstance(child, Node) and not child.skipped]
-        own = sum(len(child.strip()) for child in node.children if isinstance(child, str))
-        node.chars = own + sum(child.chars for child in below)
-        node.tags = sum(child.tags + 1 for child in below)
-        link = node.tag == "a"
-        node.link_chars = node.chars if link else sum(child.link_chars for child in below)
-        node.link_tags = int(link) + sum(child.link_tags for child in below)
+        node.chars, node.tags, node.link_chars, node.link_tags = _sizes(node.children)
+        if node.tag == "a":
+            node.link_chars, node.link_tags = node.chars, node.link_tags + 1
     page_links = root.link_chars / max(root.chars, 1)
     for node in reversed(nodes):
-        chars, links = node.chars, node.link_chars
-        base = math.log(chars / max(chars - links, 1) * links + page_links * chars + math.e)
-        ratio = chars / max(links, 1) * max(node.tags, 1) / max(node.link_tags, 1)
-        node.density = chars / max(node.tags, 1) * math.log(max(ratio, 1)) / max(math.log(base), 1) if chars else 0.0
+        node.density = density(node.chars, node.tags, node.link_chars, node.link_tags, page_links)
         node.total = sum(child.density for child in node.children if isinstance(child, Node) and not child.skipped)
-    return nodes
+    return page_links
+
+
+def _outer_articles(node: Node) -> int:
+    """The number of articles below a node that aren't part of another one."""
+    found, todo = 0, [node]
+    while todo:
+        below = [child for child in todo.pop().children if isinstance(child, Node) and not child.skipped]
+        found += sum(child.tag == "article" for child in below)
+        todo += [child for child in below if child.tag != "article"]
+    return found
+
+
+def _lines(children: list[Node | str]) -> Iterator[list[Node | str]]:
+    """The blocks among a node's children, each alone, and the runs of text between them."""
+    run = []
+    for child in children:
+        if isinstance(child, Node) and child.tag in BLOCKS:
+            yield from ([run] if run else [])
+            yield [child]
+            run = []
+        else:
+            run.append(child)
+    yield from ([run] if run else [])
+
+
+def _leave_out_others(best: Node, page_links: float) -> None:
+    """Take away what stands beside the way from ``best`` to the body and is less dense than the threshold."""
+    way = [best]
+    while way[-1].parent:
+        way.append(way[-1].parent)
+    threshold, whole = min(node.density for node in way) / 2, way[-1].chars
+    for below, node in zip([None, *way], way):
+        kept, follows = [], False
+        for line in reversed(list(_lines(node.children))):
+            first = line[0]
+            block = isinstance(first, Node) and first.tag in BLOCKS
+            chars, tags, link_chars, link_tags = _sizes(line)
+            if below in line:
+                stays = True
+            elif 2 * link_chars > chars:
+                stays = False
+            elif block and first.tag in HEADINGS:
+                stays = follows or node.chars < whole  # a heading belongs to what it stands above
+            elif below is None:  # the article's own node: only columns of a page without any layout are judged
+                column = block and first.tag in CONTAINERS and any(isinstance(x, Node) and x.tag in BLOCKS for x in first.children)
+                stays = node.chars < whole or not column or first.density >= threshold
+            else:
+                judged = node.chars == whole or block and first.tag in CONTAINERS
+                stays = not judged or density(chars, tags, link_chars, link_tags, page_links) >= threshold
+            if stays:
+                kept.append(line)
+            if chars:
+                follows = stays
+        node.children = [child for line in reversed(kept) for child in line]
 
 
 def main_node(root: Node) -> Node:
-    """The node that holds the article around the highest sum of child densities; lists of links beside it are skipped."""
-    nodes = measure(root)
-    best = max(nodes, key=lambda node: node.total)
+    """The node that holds the article around the highest sum of child densities; what else stands in it is taken away."""
+    page_links = measure(root)
+    best = max(_in_page_order(root), key=lambda node: node.total)
     if not best.total:
         return root
     path = [max((c for c in best.children if isinstance(c, Node) and not c.skipped), key=lambda node: node.density)]
@@ -153,15 +222,11 @@ def main_node(root: Node) -> Node:
         path.append(path[-1].parent)
     # An article inside another one is a part of it, and the headline may stand beside the article in <main>.
     articles, mains = ([node for node in path if node.tag == tag] for tag in ("article", "main"))
-    if mains and sum(node.tag == "article" and not _within(node.parent, "article") for node in _in_page_order(mains[-1])) < 2:
+    if mains and _outer_articles(mains[-1]) < 2:
         return mains[-1]
     if articles or mains:
         return (articles or mains)[-1]
-    for node, parent in zip(path[1:], path[2:]):
-        in_line = node.tag not in BLOCKS or any(isinstance(child, str) and child.strip() for child in parent.children)
-        for child in parent.children:
-            if isinstance(child, Node) and child is not node and not child.skipped and 2 * child.link_chars > child.chars:
-                child.skipped = child.tag in BLOCKS or not in_line
+    _leave_out_others(best, page_links)
     return root
 
 
@@ -199,7 +264,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    keep_longest(builder.articles)
+    keep_longest(builder.root, builder.articles)
     return "\n".join(blocks_of(main_node(builder.root)))
 
 
