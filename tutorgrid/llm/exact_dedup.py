@@ -21,6 +21,8 @@ CHUNK_BYTES = 1 << 20
 PRIMES = (2147483647, 2147483629)
 _BASE = 1_000_003
 _STEP = 1 << 14
+#: The rows of one group of copies meet their group's row in so many tasks.
+SALTS = 16
 
 
 def _chunk_share(primes: tuple[int, int]):
@@ -71,6 +73,10 @@ def text_fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES,
     return short.select("doc_id", "text_sha256", "n_bytes", "share.*").unionByName(long)
 
 
+def _for_each_salt(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("salt", F.explode(F.array(*[F.lit(k).cast("bigint") for k in range(SALTS)])))
+
+
 def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES,
                      primes: tuple[int, int] = PRIMES) -> DataFrame:
     """Groups of equal texts, one row per row of ``docs`` (``doc_id``, ``text``).
@@ -82,18 +88,19 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES,
     kept only where the whole group has no other.
     """
     key = ["a", "b", "n_bytes"]
-    prints = cut_lineage(text_fingerprints(docs, chunk_bytes, primes))
-    repeated = prints.join(prints.groupBy(key).count().where("count > 1").drop("count"), key)
+    salted = [*key, "salt"]
+    prints = cut_lineage(text_fingerprints(docs, chunk_bytes, primes)).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    repeated = prints.join(_for_each_salt(prints.groupBy(key).count().where("count > 1").drop("count")), salted)
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
     again = repeated.select("doc_id", "text_sha256", *key).distinct()
     chunks = texts.join(again, F.col("id").eqNullSafe(F.col("doc_id")) & (F.sha2("data", 256) == F.col("text_sha256")))
     different = (chunks.select(*key, _explode_chunks(F.col("data"), chunk_bytes).alias("chunk"))
                  .groupBy(*key, "chunk.start").agg(F.min("chunk.bytes").alias("least"), F.max("chunk.bytes").alias("most"))
                  .where("least <> most").select(key).distinct().withColumn("clash", F.lit(True)))
-    told = cut_lineage(prints.join(different, key, "left").withColumn(
+    told = cut_lineage(prints.join(_for_each_salt(different), salted, "left").withColumn(
         "apart", F.when(F.col("clash"), F.col("text_sha256")).otherwise("")).drop("clash"))
     groups = told.groupBy(*key, "apart").agg(F.max("doc_id").alias("keep"), F.count("*").alias("size")).where("size > 1")
-    return told.join(groups, [*key, "apart"], "left").select(
+    return told.join(_for_each_salt(groups), [*salted, "apart"], "left").select(
         "doc_id", F.coalesce("keep", "doc_id").alias("keep_id"), F.coalesce("size", F.lit(1)).alias("group_size"),
         F.col("doc_id").eqNullSafe(F.coalesce("keep", "doc_id")).alias("kept"), "text_sha256")
 
