@@ -1,14 +1,18 @@
 """Integrity audit of a marketplace snapshot.
 
 Parquet files enforce no keys or checks, so every declared rule is checked
-as a query: repeated keys are a ``groupBy().count() > 1``, dangling
-references a ``left_anti`` join against the parent's keys, and row checks a
-``filter``.  All rules are unioned into one result; a clean snapshot gives
-no rows.
+here.  Each table is read once: a row gives one key for every rule that it falls
+under, and all keys are counted in one aggregation, which combines before the
+shuffle.  A repeated key has a count above 1, a dangling reference a parent
+count of 0, and a failed row check any count.  A clean snapshot gives no rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,64 +32,79 @@ LIVE_BOOKING = ["pending_payment", "payment_review", "confirmed", "completed"]
 LIVE_ENROLLMENT = ["pending_payment", "payment_review", "active", "completed"]
 
 
-def _key_text(cols: list[Column]) -> Column:
-    return F.concat_ws(",", *[F.coalesce(c.cast("string"), F.lit("NULL")) for c in cols])
+@dataclass(frozen=True)
+class Rule:
+    """A declared rule: which rows of ``table`` give which key, and when a key breaks the rule.
 
+    Keys are counted in the rule's ``space``.  A primary key and all references
+    to it share one, so that a reference finds its parent's count beside its own.
+    """
 
-def _repeated(df: DataFrame, table: str, rule: str, cols: list[Column], where: Column | None = None) -> DataFrame:
-    rows = df.filter(where) if where is not None else df
-    keyed = rows.select(_key_text(cols).alias("key"))
-    return (keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-            .select(F.lit(table).alias("tbl"), F.lit(rule).alias("rule"), "key", "n"))
+    table: str
+    name: str
+    columns: tuple[str | Column, ...]
+    where: Column | None = None
+    space: str = ""
+    broken: Callable[[Column, Column], Column] = lambda n, parents: n > 1
 
 
-def _row_rule(df: DataFrame, table: str, rule: str, failed: Column) -> DataFrame:
-    return (df.filter(F.coalesce(failed, F.lit(False)))
-            .groupBy(F.col("id").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(table).alias("tbl"), F.lit(rule).alias("rule"), "key", "n"))
+def _key_text(cols: tuple[str | Column, ...]) -> Column:
+    return F.concat_ws(",", *[F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("NULL")) for c in cols])
 
 
-def constraint_audit(t: dict[str, DataFrame]) -> DataFrame:
-    """One row per violating key: ``tbl, rule, key, n``."""
-    parts = []
-    for name in SNAPSHOT_TABLES:
-        df = t[name]
-        ids = df.select("id")
-        dup = (ids.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-               .filter((F.col("n") > 1) | F.col("id").isNull())
-               .select(F.lit(name).alias("tbl"), F.lit("pk").alias("rule"),
-                       F.coalesce(F.col("id").cast("string"), F.lit("NULL")).alias("key"), "n"))
-        parts.append(dup)
-    for table, col, parent in FOREIGN_KEYS:
-        child = t[table].filter(F.col(col).isNotNull()).select(F.col(col).alias("_ref"))
-        keys = t[parent].select(F.col("id").alias("_ref"))
-        orphans = child.join(keys, "_ref", "left_anti")
-        parts.append(orphans.groupBy(F.col("_ref").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n"))
-                     .select(F.lit(table).alias("tbl"), F.lit(f"fk_{col}").alias("rule"), "key", "n"))
+def _rules() -> list[Rule]:
     c = F.col
-    parts += [
-        _repeated(t["mentors"], "mentors", "uq_mentors", [c("user_id")]),
-        _repeated(t["mentor_stacks"], "mentor_stacks", "uq_stack", [c("mentor_id"), c("stack")]),
-        _repeated(t["mentor_slots"], "mentor_slots", "uq_slot", [c("mentor_id"), c("start_at")]),
-        _repeated(t["course_syllabus"], "course_syllabus", "uq_syllabus", [c("course_id"), c("position")]),
-        _repeated(t["interview_feedback"], "interview_feedback", "uq_feedback", [c("booking_id")]),
-        _repeated(t["payments"], "payments", "uq_idem", [c("idempotency_key")], c("idempotency_key").isNotNull()),
-        _repeated(t["payments"], "payments", "uq_txn", [c("provider"), F.upper(c("provider_txn_id"))],
-                  c("provider_txn_id").isNotNull()),
-        _repeated(t["bookings"], "bookings", "uq_live_booking", [c("slot_id")], c("status").isin(LIVE_BOOKING)),
-        _repeated(t["enrollments"], "enrollments", "uq_live_enrollment", [c("course_id"), c("student_id")],
-                  c("status").isin(LIVE_ENROLLMENT)),
-        _row_rule(t["interview_feedback"], "interview_feedback", "rating",
-                  (c("student_rating") < 1) | (c("student_rating") > 5)),
-        _row_rule(t["courses"], "courses", "seats",
-                  (c("enrolled_count") < 0) | (c("enrolled_count") > c("seat_limit"))),
-        _row_rule(t["payments"], "payments", "target",
-                  c("booking_id").isNull() == c("enrollment_id").isNull()),
+    keys = [Rule(table, "pk", ("id",), space=table) for table in SNAPSHOT_TABLES]
+    references = [Rule(table, f"fk_{column}", (column,), c(column).isNotNull(), parent, lambda n, parents: (n > 0) & (parents == 0))
+                  for table, column, parent in FOREIGN_KEYS]
+    unique = [
+        Rule("mentors", "uq_mentors", ("user_id",)),
+        Rule("mentor_stacks", "uq_stack", ("mentor_id", "stack")),
+        Rule("mentor_slots", "uq_slot", ("mentor_id", "start_at")),
+        Rule("course_syllabus", "uq_syllabus", ("course_id", "position")),
+        Rule("interview_feedback", "uq_feedback", ("booking_id",)),
+        Rule("payments", "uq_idem", ("idempotency_key",), c("idempotency_key").isNotNull()),
+        Rule("payments", "uq_txn", ("provider", F.upper("provider_txn_id")), c("provider_txn_id").isNotNull()),
+        Rule("bookings", "uq_live_booking", ("slot_id",), c("status").isin(LIVE_BOOKING)),
+        Rule("enrollments", "uq_live_enrollment", ("course_id", "student_id"), c("status").isin(LIVE_ENROLLMENT)),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("tbl", "rule", "key", F.col("n").cast("bigint").alias("n"))
+    failed_rows = [Rule(table, name, ("id",), failed, broken=lambda n, parents: n > 0) for table, name, failed in [
+        ("interview_feedback", "rating", (c("student_rating") < 1) | (c("student_rating") > 5)),
+        ("courses", "seats", (c("enrolled_count") < 0) | (c("enrolled_count") > c("seat_limit"))),
+        ("payments", "target", c("booking_id").isNull() == c("enrollment_id").isNull()),
+    ]]
+    return keys + references + unique + failed_rows
+
+
+def constraint_audit(t: dict[str, DataFrame]) -> DataFrame:
+    """One row per violating key: ``tbl, rule, key, n``.
+
+    A NULL id breaks the primary key even if it occurs once; NULL references are allowed.
+    """
+    spaces: dict[str, list[Rule]] = {}
+    for rule in _rules():
+        spaces.setdefault(rule.space or f"{rule.table}.{rule.name}", []).append(rule)
+    places = {(rule.table, rule.name): (number, place) for number, rules in enumerate(spaces.values())
+              for place, rule in enumerate(rules)}
+    found = []
+    for table in SNAPSHOT_TABLES:
+        keys = [F.when(F.lit(True) if rule.where is None else rule.where, F.struct(
+            *[F.lit(x).alias(name) for name, x in zip(("space", "place"), places[table, rule.name])],
+            _key_text(rule.columns).alias("key"))) for rules in spaces.values() for rule in rules if rule.table == table]
+        found.append(t[table].select(F.inline(F.array_compact(F.array(*keys)))))
+    width = max(map(len, spaces.values()))
+    counts = reduce(DataFrame.unionByName, found).groupBy("space", "key").agg(
+        *[F.count_if(F.col("place") == place).alias(f"n{place}") for place in range(width)])
+    broken = []
+    for number, rules in enumerate(spaces.values()):
+        for place, rule in enumerate(rules):
+            n = F.col(f"n{place}")
+            wrong = rule.broken(n, F.col("n0"))
+            if rule.name == "pk":
+                wrong |= (n > 0) & (F.col("key") == "NULL")
+            broken.append(F.when((F.col("space") == number) & wrong, F.struct(
+                F.lit(rule.table).alias("tbl"), F.lit(rule.name).alias("rule"), "key", n.cast("bigint").alias("n"))))
+    return counts.select(F.inline(F.array_compact(F.array(*broken))))
 
 
 def constraint_audit_job(spark: SparkSession, root: str) -> DataFrame:
