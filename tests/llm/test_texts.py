@@ -167,6 +167,19 @@ def test_network_learns_a_pattern():
     assert network.log_probabilities(around, tokens).mean() > before / 4
 
 
+def test_neighbours_of_rare_words_change_their_probability():
+    # Groups 3 and 19 are of one class: the first follows token 0, the second token 1.
+    groups = pseudo_likelihood.WordGroups(np.bincount([3, 19], minlength=256) * 4000.0)
+    network = pseudo_likelihood.WindowNetwork(18, groups=groups)
+    tokens, own = np.tile([0, 5, 1, 5], 4000), np.tile([-1, 3, -1, 19], 4000)
+    around = pseudo_likelihood.windows(tokens, np.full(8000, 2), 18)
+    network.learn(around, tokens, own)
+    chance = lambda place, group: np.exp(network.log_probabilities(around[[place]], np.array([5]), np.array([group])))[0]
+    assert chance(1, 3) > 5 * chance(1, 19) and chance(3, 19) > 5 * chance(3, 3)
+    whole = np.exp(network.log_probabilities(around[[1]], np.array([5]), np.array([-1])))[0]
+    assert sum(chance(1, 3 + 16 * k) for k in range(16)) == pytest.approx(whole, rel=1e-4)
+
+
 def test_likelihood_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, "a b a b"), (2, "")], "doc_id int, text string")
     rows = pseudo_likelihood.score_texts(docs, *pseudo_likelihood.train_network(docs)).orderBy("n_tokens").collect()

@@ -8,9 +8,12 @@ number of words they saw.  Over all rounds every word of the corpus is
 predicted once.
 
 The vocabulary is every word of the corpus.  The network predicts the most
-frequent words themselves and the others by classes of their hash.  A word of a
-class has the class's probability times its share of the class's occurrences in
-all documents, so the probabilities of all words add up to 1.
+frequent words themselves and the others digit by digit of their hash: each
+digit starts from the counts of the words that share it, and the words around
+shift it.  The number of digits grows with the number of distinct words, so a
+group with the same digits stays small.  A word has its group's probability
+times its share of the group's occurrences in all documents, so the
+probabilities of all words add up to 1.
 """
 
 from __future__ import annotations
@@ -26,9 +29,15 @@ from tutorgrid.llm.word_hashes import hash_words, text_slices
 from tutorgrid.session import cut_lineage
 
 FREQUENT_WORDS = 112
+#: Values of a digit of a word's hash; the first digit is the word's class.
 RARE_CLASSES = 16
-#: Counts from here on are sent to every task; the many words below are joined.
-COMMON_COUNT = 100
+#: Groups of words have at least this many words on average, and there are at most 16^5 groups (4 MB in each task).
+GROUP_WORDS = 4
+MOST_DIGITS = 5
+#: As neighbours, words are told apart by this many digits.
+SEEN_DIGITS = 2
+#: The counts of fewer than this many words, the most common ones, are sent to every task; the others are joined.
+COMMON_WORDS = 1 << 16
 REACH = 2
 WIDTH = 16
 HIDDEN = 32
@@ -37,16 +46,40 @@ RATE = 0.05
 _BATCH = 512
 
 
+class WordGroups:
+    """Occurrences of the words that share the last digits of their hash, for every number of digits."""
+
+    def __init__(self, counts: np.ndarray):
+        self.size, self.logs, self.next_digit = len(counts), np.log(np.maximum(counts, 1)), []
+        while len(counts) > RARE_CLASSES:
+            by_digit = counts.reshape(RARE_CLASSES, -1)
+            self.next_digit.insert(0, np.log(np.maximum(by_digit.T, 1e-9)).astype(np.float32))
+            counts = by_digit.sum(0)
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        return (words % np.uint64(self.size)).astype(np.int64)
+
+
 class WindowNetwork:
-    """Predicts a token from the ``REACH`` tokens on each side; all parameters lie in one vector."""
+    """Predicts a token from the ``REACH`` tokens on each side; all parameters lie in one vector.
 
-    def __init__(self, vocabulary: int, parameters: np.ndarray | None = None, seed: int = 7):
-        shapes = [(vocabulary + 1, WIDTH), (2 * REACH * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, vocabulary), (vocabulary,)]
+    Tokens that stand for a class of words may have a group, whose further
+    digits are predicted too; other tokens have the group -1.  There are ``seen``
+    different tokens on the sides, or as many as are predicted.
+    """
+
+    def __init__(self, vocabulary: int, parameters: np.ndarray | None = None, seed: int = 7,
+                 groups: WordGroups | None = None, seen: int | None = None):
+        self.next_digit = groups.next_digit if groups else []
+        shapes = [((seen or vocabulary) + 1, WIDTH), (2 * REACH * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, vocabulary), (vocabulary,)]
         sizes = [int(np.prod(shape)) for shape in shapes]
         if parameters is None:
             draw = np.random.default_rng(seed)
             parameters = np.concatenate([draw.normal(0, 1 / np.sqrt(shape[0]) if i else 0.3, size) * (len(shape) > 1)
-                                         for i, (shape, size) in enumerate(zip(shapes, sizes, strict=True))])
+                                         for i, (shape, size) in enumerate(zip(shapes, sizes, strict=True))]
+                                        + [np.zeros(HIDDEN * RARE_CLASSES)] * len(self.next_digit))
+        shapes += [(HIDDEN, RARE_CLASSES)] * len(self.next_digit)
+        sizes += [HIDDEN * RARE_CLASSES] * len(self.next_digit)
         self.vocabulary, self.parameters = vocabulary, parameters.astype(np.float32)
         cuts = np.cumsum([0, *sizes])
         self.parts = [self.parameters[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], shapes)]
@@ -54,44 +87,68 @@ class WindowNetwork:
         self.square_parts = [self.squares[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], shapes)]
 
     def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embed, inner, shift, outer, bias = self.parts
+        embed, inner, shift, outer, bias = self.parts[:5]
         x = embed[around].reshape(len(around), -1)
         h = np.tanh(x @ inner + shift)
         z = h @ outer
         z += bias
-        z -= z.max(1, keepdims=True)
-        z -= np.log(np.exp(z).sum(1, keepdims=True))
-        return x, h, z
+        return x, h, _normalise(z)
 
-    def log_probabilities(self, around: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Log-probability of each token given the tokens around it."""
+    def _digits(self, h: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each further digit: its weights, the log-probabilities of its values and the true value of each group."""
+        for k, (weights, counts) in enumerate(zip(self.parts[5:], self.next_digit, strict=True), 1):
+            before = RARE_CLASSES ** k
+            yield weights, _normalise(h @ weights + counts[groups % before]), groups // before % RARE_CLASSES
+
+    def log_probabilities(self, around: np.ndarray, tokens: np.ndarray, groups: np.ndarray | None = None) -> np.ndarray:
+        """Log-probability of each token, and its group, given the tokens around it."""
         found = np.empty(len(tokens), np.float32)
         for at in range(0, len(tokens), _BATCH):
             own = tokens[at:at + _BATCH]
-            found[at:at + _BATCH] = self._forward(around[at:at + _BATCH])[2][np.arange(len(own)), own]
+            _, h, logs = self._forward(around[at:at + _BATCH])
+            found[at:at + _BATCH] = logs[np.arange(len(own)), own]
+            if self.next_digit:
+                grouped = np.flatnonzero(groups[at:at + _BATCH] >= 0)
+                for _, logs, digit in self._digits(h[grouped], groups[at + grouped]):
+                    found[at + grouped] += logs[np.arange(len(digit)), digit]
         return found
 
-    def learn(self, around: np.ndarray, tokens: np.ndarray) -> None:
+    def learn(self, around: np.ndarray, tokens: np.ndarray, groups: np.ndarray | None = None) -> None:
         """One pass of adaptive gradient steps."""
-        embed, inner, _, outer, _ = self.parts
+        embed, inner, _, outer, _ = self.parts[:5]
         for at in range(0, len(tokens), _BATCH):
             near, own = around[at:at + _BATCH], tokens[at:at + _BATCH]
             x, h, logs = self._forward(near)
             d = np.exp(logs, out=logs)
             d[np.arange(len(own)), own] -= 1
             d /= len(own)
-            dh = (d @ outer.T) * (1 - h * h)
+            dh, digit_steps = d @ outer.T, []
+            if self.next_digit:
+                grouped = np.flatnonzero(groups[at:at + _BATCH] >= 0)
+                for weights, logs, digit in self._digits(h[grouped], groups[at + grouped]):
+                    e = np.exp(logs, out=logs)
+                    e[np.arange(len(digit)), digit] -= 1
+                    e /= len(own)
+                    dh[grouped] += e @ weights.T
+                    digit_steps.append(h[grouped].T @ e)
+            dh *= 1 - h * h
             dx = (dh @ inner.T).reshape(-1, WIDTH)
             steps = [np.stack([np.bincount(near.ravel(), dx[:, k], len(embed)) for k in range(WIDTH)], 1),
-                     x.T @ dh, dh.sum(0), h.T @ d, d.sum(0)]
+                     x.T @ dh, dh.sum(0), h.T @ d, d.sum(0), *digit_steps]
             for part, square, step in zip(self.parts, self.square_parts, steps, strict=True):
                 square += step.astype(np.float32) ** 2
                 part -= RATE * step.astype(np.float32) / np.sqrt(square)
 
 
-def token_ids(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def _normalise(z: np.ndarray) -> np.ndarray:
+    z -= z.max(1, keepdims=True)
+    z -= np.log(np.exp(z).sum(1, keepdims=True))
+    return z
+
+
+def token_ids(words: np.ndarray, frequent: np.ndarray, classes: int = RARE_CLASSES) -> np.ndarray:
     """Vocabulary ids of word hashes: the place in the sorted ``frequent`` hashes, or a class by the hash."""
-    rare = len(frequent) + (words % np.uint64(RARE_CLASSES)).astype(np.int64)
+    rare = len(frequent) + (words % np.uint64(classes)).astype(np.int64)
     if not len(frequent):
         return rare
     place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
@@ -123,15 +180,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts, pa.int64())], ["word", "n"])
 
 
-def _train_share(frequent: np.ndarray, parameters: np.ndarray | None, round_: int):
-    vocabulary = len(frequent) + RARE_CLASSES
+def _network(frequent: np.ndarray, groups: WordGroups, parameters: np.ndarray | None = None) -> WindowNetwork:
+    return WindowNetwork(len(frequent) + RARE_CLASSES, parameters, groups=groups, seen=len(frequent) + RARE_CLASSES ** SEEN_DIGITS)
+
+
+def _positions(words: np.ndarray, counts: np.ndarray, frequent: np.ndarray,
+               groups: WordGroups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What stands around each word, the word's token and its group."""
+    tokens, seen = token_ids(words, frequent), RARE_CLASSES ** SEEN_DIGITS
+    around = windows(token_ids(words, frequent, seen), counts, len(frequent) + seen)
+    return around, tokens, np.where(tokens >= len(frequent), groups.of(words), -1)
+
 
+def _train_share(frequent: np.ndarray, groups: WordGroups, parameters: np.ndarray, round_: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = WindowNetwork(vocabulary, parameters), 0
+        network, seen = _network(frequent, groups, parameters), 0
         for _, words, counts in _texts(batches):
-            tokens = token_ids(words, frequent)
-            own = np.arange(round_, len(tokens), ROUNDS)
-            network.learn(windows(tokens, counts, vocabulary)[own], tokens[own])
+            own = np.arange(round_, len(words), ROUNDS)
+            network.learn(*[part[own] for part in _positions(words, counts, frequent, groups)])
             seen += len(own)
         if seen:
             total = network.parameters.astype(np.float64) * seen
@@ -144,47 +210,60 @@ def _add_up(table: pa.Table) -> pa.Table:
     return pa.table({"seen": [sum(table.column("seen").to_pylist())], "total": pa.array([total.tobytes()], pa.binary())})
 
 
-def train_network(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFrame]:
-    """The hashes of the frequent words, the network's parameters and the count of every word, learned from all of ``text``."""
+def _group_words(counted: DataFrame, frequent: np.ndarray) -> WordGroups:
+    """Counts of the other words by as many digits as their number allows."""
+    digits, words = 1, counted.count()
+    while digits < MOST_DIGITS and GROUP_WORDS * RARE_CLASSES ** (digits + 1) <= words:
+        digits += 1
+    counts = np.zeros(RARE_CLASSES ** digits)
+    # The number of groups is a power of two, so signed and unsigned hashes fall into the same group.
+    sums = counted.where(~F.col("word").isin(frequent.view(np.int64).tolist())).groupBy(
+        F.pmod("word", F.lit(len(counts))).alias("place")).agg(F.sum("n").alias("n")).toArrow()
+    counts[sums.column("place").to_numpy()] = sums.column("n").to_numpy()
+    return WordGroups(counts)
+
+
+def train_network(docs: DataFrame) -> tuple[np.ndarray, WordGroups, np.ndarray, DataFrame]:
+    """The hashes of the frequent words, the groups of the others, the network's parameters and the count of every word.
+
+    All are learned from all of ``text``.
+    """
     texts = docs.select("text")
     counted = cut_lineage(texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
     frequent = np.sort(np.array([row["word"] for row in top], np.int64).view(np.uint64))
-    parameters = WindowNetwork(len(frequent) + RARE_CLASSES).parameters
+    groups = _group_words(counted, frequent)
+    parameters = _network(frequent, groups).parameters
     for round_ in range(ROUNDS):
-        copies = texts.mapInArrow(_train_share(frequent, parameters, round_), "seen bigint, total binary")
+        copies = texts.mapInArrow(_train_share(frequent, groups, parameters, round_), "seen bigint, total binary")
         # Copies meet in groups first, so neither one task nor the driver gets those of all tasks.
         sums = copies.groupBy(F.pmod(F.xxhash64("seen", "total"), F.lit(64)).alias("g")).applyInArrow(
             _add_up, "seen bigint, total binary").collect()
         if seen := sum(row["seen"] for row in sums):
             parameters = (sum(np.frombuffer(row["total"], np.float64) for row in sums) / seen).astype(np.float32)
-    return frequent, parameters, counted
+    return frequent, groups, parameters, counted
 
 
-def score_texts(docs: DataFrame, frequent: np.ndarray, parameters: np.ndarray, counted: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, frequent: np.ndarray, groups: WordGroups, parameters: np.ndarray,
+                counted: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``log_likelihood`` and its mean for each token, one row per row of ``docs``.
 
     ``counted`` has the count ``n`` of every ``word`` hash.  A word that it lacks
     is scored like one that occurred once.  A text without words has a
     log-likelihood of 0 and no mean.
     """
-    vocabulary = len(frequent) + RARE_CLASSES
-    common = counted.where(F.col("n") >= COMMON_COUNT).toArrow()
+    last = counted.orderBy(F.desc("n")).select("n").limit(COMMON_WORDS).agg(F.min("n"), F.count("*")).first()
+    bar = last[0] if last[1] == COMMON_WORDS else 0
+    common = counted.where(F.col("n") > bar).toArrow()
     order = np.argsort(common.column("word").to_numpy().view(np.uint64))
     common_words = common.column("word").to_numpy().view(np.uint64)[order]
     common_logs = np.log(common.column("n").to_numpy()[order])
-    # The number of classes is a power of two, so signed and unsigned hashes fall into the same class.
-    sizes = counted.where(~F.col("word").isin(frequent.view(np.int64).tolist())).groupBy(
-        F.pmod("word", F.lit(RARE_CLASSES)).alias("class")).agg(F.sum("n").alias("n")).collect()
-    class_logs = np.zeros(vocabulary)
-    for row in sizes:
-        class_logs[len(frequent) + row["class"]] = np.log(row["n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(vocabulary, parameters)
+        network = _network(frequent, groups, parameters)
         for rows, words, counts in _texts(batches):
-            tokens = token_ids(words, frequent)
-            logs = network.log_probabilities(windows(tokens, counts, vocabulary), tokens) - class_logs[tokens]
+            around, tokens, own_groups = _positions(words, counts, frequent, groups)
+            logs = network.log_probabilities(around, tokens, own_groups) - np.where(own_groups >= 0, groups.logs[own_groups], 0)
             classed = tokens >= len(frequent)
             place = np.searchsorted(common_words, words)
             known = np.append(common_words, np.uint64(0))[place] == words
@@ -202,7 +281,7 @@ def score_texts(docs: DataFrame, frequent: np.ndarray, parameters: np.ndarray, c
         run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens bigint, log_likelihood double, rare array<bigint>")
         .withColumn("_row", F.monotonically_increasing_id()))
     # The logarithm of a single occurrence is 0, so those words add nothing.
-    rarer = counted.where((F.col("n") > 1) & (F.col("n") < COMMON_COUNT))
+    rarer = counted.where((F.col("n") > 1) & (F.col("n") <= bar))
     more = scored.select("_row", F.explode("rare").alias("word")).join(rarer, "word").groupBy("_row").agg(
         F.sum(F.log("n")).alias("more"))
     return scored.join(more, "_row", "left").withColumn(
