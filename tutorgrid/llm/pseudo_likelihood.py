@@ -60,6 +60,26 @@ class WordGroups:
         return (words % np.uint64(self.size)).astype(np.int64)
 
 
+def _exponentials(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of logits, and their sum for each row; logits are kept within what single precision can hold."""
+    e = np.exp(np.clip(z, -80, 80, out=z))
+    return e, e @ np.ones(e.shape[1], e.dtype)
+
+
+def _log_chance(z: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log-probability of each row's own value."""
+    total = _exponentials(z)[1]
+    return z[np.arange(len(own)), own] - np.log(total)
+
+
+def _error(z: np.ndarray, own: np.ndarray, rows: int) -> np.ndarray:
+    """Slope of the mean loss over ``rows`` positions by the logits."""
+    e, total = _exponentials(z)
+    e /= (total * np.float32(rows))[:, None]
+    e[np.arange(len(own)), own] -= np.float32(1 / rows)
+    return e
+
+
 class WindowNetwork:
     """Predicts a token from the ``REACH`` tokens on each side; all parameters lie in one vector.
 
@@ -87,30 +107,31 @@ class WindowNetwork:
         self.square_parts = [self.squares[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], shapes)]
 
     def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The neighbours' vectors, the hidden layer and a logit for each token."""
         embed, inner, shift, outer, bias = self.parts[:5]
         x = embed[around].reshape(len(around), -1)
         h = np.tanh(x @ inner + shift)
         z = h @ outer
         z += bias
-        return x, h, _normalise(z)
+        return x, h, z
 
     def _digits(self, h: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each further digit: its weights, the log-probabilities of its values and the true value of each group."""
+        """For each further digit: its weights, the logits of its values and the true value of each group."""
         for k, (weights, counts) in enumerate(zip(self.parts[5:], self.next_digit, strict=True), 1):
-            before = RARE_CLASSES ** k
-            yield weights, _normalise(h @ weights + counts[groups % before]), groups // before % RARE_CLASSES
+            bits = 4 * k  # a digit has 16 values
+            yield weights, h @ weights + counts[groups & ((1 << bits) - 1)], groups >> bits & RARE_CLASSES - 1
 
     def log_probabilities(self, around: np.ndarray, tokens: np.ndarray, groups: np.ndarray | None = None) -> np.ndarray:
         """Log-probability of each token, and its group, given the tokens around it."""
         found = np.empty(len(tokens), np.float32)
         for at in range(0, len(tokens), _BATCH):
             own = tokens[at:at + _BATCH]
-            _, h, logs = self._forward(around[at:at + _BATCH])
-            found[at:at + _BATCH] = logs[np.arange(len(own)), own]
+            _, h, z = self._forward(around[at:at + _BATCH])
+            found[at:at + _BATCH] = _log_chance(z, own)
             if self.next_digit:
                 grouped = np.flatnonzero(groups[at:at + _BATCH] >= 0)
-                for _, logs, digit in self._digits(h[grouped], groups[at + grouped]):
-                    found[at + grouped] += logs[np.arange(len(digit)), digit]
+                for _, z, digit in self._digits(h[grouped], groups[at + grouped]):
+                    found[at + grouped] += _log_chance(z, digit)
         return found
 
     def learn(self, around: np.ndarray, tokens: np.ndarray, groups: np.ndarray | None = None) -> None:
@@ -118,34 +139,25 @@ class WindowNetwork:
         embed, inner, _, outer, _ = self.parts[:5]
         for at in range(0, len(tokens), _BATCH):
             near, own = around[at:at + _BATCH], tokens[at:at + _BATCH]
-            x, h, logs = self._forward(near)
-            d = np.exp(logs, out=logs)
-            d[np.arange(len(own)), own] -= 1
-            d /= len(own)
+            x, h, z = self._forward(near)
+            d = _error(z, own, len(own))
             dh, digit_steps = d @ outer.T, []
             if self.next_digit:
                 grouped = np.flatnonzero(groups[at:at + _BATCH] >= 0)
-                for weights, logs, digit in self._digits(h[grouped], groups[at + grouped]):
-                    e = np.exp(logs, out=logs)
-                    e[np.arange(len(digit)), digit] -= 1
-                    e /= len(own)
+                for weights, z, digit in self._digits(h[grouped], groups[at + grouped]):
+                    e = _error(z, digit, len(own))
                     dh[grouped] += e @ weights.T
                     digit_steps.append(h[grouped].T @ e)
             dh *= 1 - h * h
-            dx = (dh @ inner.T).reshape(-1, WIDTH)
-            steps = [np.stack([np.bincount(near.ravel(), dx[:, k], len(embed)) for k in range(WIDTH)], 1),
+            dx = dh @ inner.T
+            cells = near[:, :, None] * WIDTH + np.arange(WIDTH)
+            steps = [np.bincount(cells.ravel(), dx.ravel(), embed.size).reshape(embed.shape),
                      x.T @ dh, dh.sum(0), h.T @ d, d.sum(0), *digit_steps]
             for part, square, step in zip(self.parts, self.square_parts, steps, strict=True):
                 square += step.astype(np.float32) ** 2
                 part -= RATE * step.astype(np.float32) / np.sqrt(square)
 
 
-def _normalise(z: np.ndarray) -> np.ndarray:
-    z -= z.max(1, keepdims=True)
-    z -= np.log(np.exp(z).sum(1, keepdims=True))
-    return z
-
-
 def token_ids(words: np.ndarray, frequent: np.ndarray, classes: int = RARE_CLASSES) -> np.ndarray:
     """Vocabulary ids of word hashes: the place in the sorted ``frequent`` hashes, or a class by the hash."""
     rare = len(frequent) + (words % np.uint64(classes)).astype(np.int64)
