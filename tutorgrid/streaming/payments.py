@@ -1,7 +1,7 @@
 """Streaming payment checks: hold expiry in event time and first-claim transaction ids.
 
-Both keep keyed state, so a micro-batch only touches the purchases and
-transaction ids that it names.
+Both keep keyed state, so a micro-batch only touches the transaction ids and the
+blocks of purchases that it names.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ from tutorgrid.sources.requests import body_fields
 from tutorgrid.streaming.common import changelog_writer, read_changelog
 
 LATENESS = "4 days"
+#: Purchases whose ids differ only in so many low bits share one state: 1,024 at most.
+_BLOCK_BITS = 10
+#: Stands for a missing purchase id in the state.
+_NO_ID = -(1 << 63)
 
 
 def valid_submissions(requests: DataFrame) -> DataFrame:
@@ -35,35 +39,36 @@ def valid_submissions(requests: DataFrame) -> DataFrame:
                     F.upper(fld.text("trx_id")).alias("trx_upper")))
 
 
-def _decide_hold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a purchase's hold until a submission falls into it or event time passes its end.
+def _decide_holds(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the holds of a block of purchases until a submission falls into them or event time passes their end.
 
-    State: the hold's student, start and end (-1 while unknown), and user and
-    time of the submissions that came before the hold did.
+    State: purchase, student, start and end of the open holds, and purchase,
+    user and time of the submissions that came before the hold did.
     """
-    student, start, end, users, times = state.get if state.exists else (-1, -1, -1, [], [])
-    users, times = list(users), list(times)
-    if state.hasTimedOut:
+    kept = [pd.Series(values, dtype="int64") for values in (state.get if state.exists else [[]] * 7)]
+    holds = pd.DataFrame(dict(zip(("id", "student", "start", "end"), kept[:4], strict=True)))
+    claims = pd.DataFrame(dict(zip(("id", "user_id", "at_us"), kept[4:], strict=True)))
+    if not state.hasTimedOut:
+        rows = pd.concat(batches)
+        is_hold = rows["until_us"] >= 0
+        new = rows[is_hold].rename(columns={"user_id": "student", "at_us": "start", "until_us": "end"})
+        holds = pd.concat([holds, new[holds.columns]]).drop_duplicates("id", keep="last")
+        claims = pd.concat([claims, rows.loc[~is_hold, claims.columns]])
+    met = claims.merge(holds, on="id")
+    met = met[(met["user_id"] == met["student"]) & met["at_us"].between(met["start"], met["end"])]
+    submitted = holds["id"].isin(met["id"])
+    # Rows older than the watermark no longer arrive, neither submissions nor holds.
+    passed = state.getCurrentWatermarkMs() * 1000
+    expired = ~submitted & (holds["end"] < passed)
+    claims = claims[~claims["id"].isin(holds["id"]) & (claims["at_us"] >= passed)]
+    for outcome, decided in (("submitted", holds[submitted]), ("expired", holds[expired])):
+        yield pd.DataFrame({"kind": key[0], "id": decided["id"], "outcome": outcome})
+    holds = holds[~submitted & ~expired]
+    if holds.empty and claims.empty:
         state.remove()
-        if end >= 0:
-            yield pd.DataFrame({"kind": [key[0]], "id": [key[1]], "outcome": ["expired"]})
         return
-    for rows in batches:
-        for user, at, until in zip(rows["user_id"], rows["at_us"], rows["until_us"], strict=True):
-            if until >= 0:
-                student, start, end = int(user), int(at), int(until)
-            elif end < 0 or (user == student and start <= at <= end):
-                users.append(int(user))
-                times.append(int(at))
-    if end >= 0 and any(u == student and start <= t <= end for u, t in zip(users, times, strict=True)):
-        state.remove()
-        yield pd.DataFrame({"kind": [key[0]], "id": [key[1]], "outcome": ["submitted"]})
-        return
-    if end >= 0:
-        users, times = [], []
-    state.update((student, start, end, users, times))
-    # Without a hold, submissions wait until a hold that began before them would have arrived.
-    wake = (end if end >= 0 else max(times)) // 1000 + 1
+    state.update(tuple(table[column].tolist() for table in (holds, claims) for column in table))
+    wake = int(pd.concat([holds["end"], claims["at_us"]]).min()) // 1000 + 1
     state.setTimeoutTimestamp(max(wake, state.getCurrentWatermarkMs() + 1))
 
 
@@ -72,9 +77,10 @@ def hold_expiry_stream(holds: DataFrame, requests: DataFrame, sink: str, checkpo
     a valid submission by its student arrives within ``[created_at, hold_expires_at]``,
     else ``expired``, emitted once event time passes the hold end.
 
-    Each purchase has its own state with a timer at the end of its hold, so a
-    hold may last however long.  A purchase has one hold.  Event time advances with
-    holds and well-formed submissions, whichever of both is behind.
+    Purchases with neighbouring ids share one state, whose timer is set to the
+    first end of their open holds, so a hold may last however long.  A purchase
+    has one hold.  Event time advances with holds and well-formed submissions,
+    whichever of both is behind.
     """
     micros = lambda column: F.unix_micros(F.col(column))
     h = holds.withWatermark("created_at", lateness).select(
@@ -83,9 +89,12 @@ def hold_expiry_stream(holds: DataFrame, requests: DataFrame, sink: str, checkpo
     s = valid_submissions(requests).withWatermark("ts", lateness).filter(F.col("user_id").isNotNull()).select(
         "kind", F.col("pid").alias("id"), F.col("ts").alias("at"), "user_id", micros("ts").alias("at_us"),
         F.lit(-1).cast("bigint").alias("until_us"))
-    out = h.unionByName(s).groupBy("kind", "id").applyInPandasWithState(
-        _decide_hold, "kind string, id bigint, outcome string",
-        "student bigint, start bigint, end bigint, users array<bigint>, times array<bigint>", "append", GroupStateTimeout.EventTimeTimeout)
+    rows = (h.unionByName(s).withColumn("id", F.coalesce("id", F.lit(_NO_ID)))
+            .withColumn("block", F.shiftright("id", _BLOCK_BITS)))
+    state = ", ".join(f"{name} array<bigint>" for name in ("holds", "students", "starts", "ends", "claims", "users", "times"))
+    out = rows.groupBy("kind", "block").applyInPandasWithState(
+        _decide_holds, "kind string, id bigint, outcome string", state, "append", GroupStateTimeout.EventTimeTimeout
+    ).withColumn("id", F.nullif("id", F.lit(_NO_ID)))
     return (out.writeStream.outputMode("append").foreachBatch(changelog_writer(sink))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
