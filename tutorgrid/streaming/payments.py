@@ -103,50 +103,38 @@ def read_hold_outcomes(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("kind", "id", "outcome")
 
 
-def _first_claim(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the earliest claim of a transaction id, in order of time and request.
-
-    Every submission is reported as refused, then the earliest as accepted;
-    where a late one comes before the claim that was accepted, that one is
-    reported as refused.  A stored payment has no request and is never beaten.
-    """
-    held = tuple(state.get) if state.exists else None
-    best, again = held, False
-    result = lambda requests, claimed: pd.DataFrame({
-        "request_id": requests, "provider": key[0], "trx_upper": key[1], "claimed": claimed})
-    for rows in batches:
-        claims = sorted(zip(rows["at_us"], rows["request"], strict=True))
-        best = min(best, claims[0]) if best else claims[0]
-        again |= held in claims
-        yield result([int(r) for _, r in claims if r >= 0], False)
-    best = (int(best[0]), int(best[1]))
-    state.update(best)
-    if best[1] >= 0 and (again or best != held):
-        yield result([best[1]], True)
-    if held and best != held and held[1] >= 0:
-        yield result([held[1]], False)
-
-
 def txn_dedup_stream(requests: DataFrame, stored: DataFrame, latest_providers: DataFrame, sink: str, checkpoint: str):
     """Accept each ``(provider, transaction id)`` only the first time it is ever claimed.
 
     ``stored`` is a stream of payments, whose transaction ids are taken.
     ``latest_providers``: ``kind, pid, provider`` of each purchase's latest
-    payment (a static table joined to the stream).  The claim of every
-    transaction id is kept as state for ever, and a submission counts however
-    late it comes: read the decisions with ``read_claims``.
+    payment (a static table joined to the stream).  The earliest claim of every
+    transaction id, in order of time and request, is kept as state for ever, and
+    a submission counts however late it comes: read the decisions with ``read_claims``.
+
+    One aggregation keeps both the earliest claim of each id, without a
+    ``request_id``, and the submissions to decide, each with its own.
     """
+    claim = lambda at_us, request: F.struct(at_us.alias("at_us"), request.alias("request"))
     subs = valid_submissions(requests).join(latest_providers, ["kind", "pid"]).select(
-        "provider", "trx_upper", F.unix_micros("ts").alias("at_us"), F.col("request_id").alias("request"))
+        "provider", "trx_upper", F.explode(F.array(F.lit(None), "request_id")).alias("request_id"),
+        claim(F.unix_micros("ts"), F.col("request_id")).alias("claim"))
+    # A stored payment has no request and is never beaten.
+    none = F.lit(None).cast("bigint")
     taken = stored.filter(F.col("provider_txn_id").isNotNull()).select(
-        "provider", F.upper("provider_txn_id").alias("trx_upper"), F.lit(-(1 << 62)).alias("at_us"), F.lit(-1).cast("bigint").alias("request"))
-    out = subs.unionByName(taken).groupBy("provider", "trx_upper").applyInPandasWithState(
-        _first_claim, "request_id bigint, provider string, trx_upper string, claimed boolean", "at_us bigint, request bigint",
-        "update", GroupStateTimeout.NoTimeout)
+        "provider", F.upper("provider_txn_id").alias("trx_upper"), none.alias("request_id"),
+        claim(F.lit(-(1 << 62)), none).alias("claim"))
+    out = subs.unionByName(taken).groupBy("provider", "trx_upper", "request_id").agg(F.min("claim").alias("first"))
     return (out.writeStream.outputMode("update").foreachBatch(changelog_writer(sink))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_claims(spark: SparkSession, sink: str) -> DataFrame:
     """``request_id``, ``provider``, ``trx_upper`` and ``claimed`` as decided by the latest micro-batch that knew better."""
-    return read_changelog(spark, sink, ["request_id", "provider", "trx_upper"])
+    log = read_changelog(spark, sink, ["request_id", "provider", "trx_upper"])
+    subs = log.filter(F.col("request_id").isNotNull()).drop("first")
+    first = log.filter(F.col("request_id").isNull()).select(
+        F.col("provider").alias("_provider"), F.col("trx_upper").alias("_trx"), F.col("first.request").alias("_request"))
+    same_id = F.col("provider").eqNullSafe(F.col("_provider")) & F.col("trx_upper").eqNullSafe(F.col("_trx"))
+    return subs.join(first, same_id).select(
+        "request_id", "provider", "trx_upper", F.col("request_id").eqNullSafe(F.col("_request")).alias("claimed"))
