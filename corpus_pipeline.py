@@ -1,7 +1,8 @@
 """A training corpus from raw documents: filter, de-duplicate, mix and tokenise.
 
 Each stage gets the documents that the one before kept, written as Parquet and
-read again, so a stage that fails can be repeated from its input.
+read again, so a stage that fails can be repeated from its input.  What a stage
+writes on its way is deleted when its result is written.
 
 Documents have ``doc_id``, ``text`` and ``source``, and may have any other columns.
 A null text counts as empty and stays, once.  Rows that share a ``doc_id`` are
@@ -10,11 +11,13 @@ documents of their own: stages that compare documents number the rows first.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorgrid.llm import bpe, exact_dedup, jaccard_join, mixing, toxicity
-from tutorgrid.session import cut_lineage
+from tutorgrid.session import cut_lineage, cut_to_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +48,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest ``doc_id``."""
     rows = _numbered(docs)
-    kept = jaccard_join.jaccard_groups(_comparable(rows)).where("doc_id = component_id").select(F.col("doc_id").alias("id"))
+    kept = cut_to_result(lambda: jaccard_join.jaccard_groups(_comparable(rows)).where("doc_id = component_id").select(
+        F.col("doc_id").alias("id")))
     return rows.join(kept, "id", "left_semi").select("row.*")
 
 
@@ -75,5 +79,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
+        docs = cut_to_result(partial(stage, spark, docs, sf_dir))
     return docs

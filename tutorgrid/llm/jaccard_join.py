@@ -21,6 +21,7 @@ texts with 1,000 shingles each coincide with probability below 1e-10.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ _BITMAP_BYTES = 512
 _MANY_COPIES = 100
 #: Shingles of all texts for each hash range.
 _RANGE_SHINGLES = 1 << 20
+#: Ranges are counted in so many turns, so the disk holds only a part of all shingles at a time.
+_TURNS = 2
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
@@ -227,8 +230,9 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, node_size
         _describe(words), f"doc_id {dict(texts.dtypes)['doc_id']}, n_shingles bigint, shingle_set bigint"))
 
     dealt, range_bits = deal_shingles(texts, described, words)
-    shared = dealt.groupBy("token_range").applyInArrow(
-        _shared(range_bits), "shingle_set bigint, size bigint, keys array<bigint>")
+    shared = reduce(DataFrame.unionAll, [
+        cut_lineage(dealt.where(F.col("token_range") % _TURNS == turn).groupBy("token_range").applyInArrow(
+            _shared(range_bits), "shingle_set bigint, size bigint, keys array<bigint>")) for turn in range(_TURNS)])
     # Two similar sets of size n share one of the rarest n - ceil(n * percent / 100) + 1 shingles of each.
     may_differ = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     sets = cut_lineage(
