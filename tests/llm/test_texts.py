@@ -7,7 +7,7 @@ import time
 import numpy as np
 import pytest
 
-from tutorgrid.llm import bpe, imatch, mixing, pseudo_likelihood, text_density, tool_calls, toxicity, url_trust
+from tutorgrid.llm import bpe, imatch, mixing, pseudo_likelihood, text_density, tool_calls, toxicity, url_trust, word_hashes
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -180,6 +180,21 @@ def test_neighbours_of_rare_words_change_their_probability():
     assert sum(chance(1, 3 + 16 * k) for k in range(16)) == pytest.approx(whole, rel=1e-4)
 
 
+def test_rare_words_skip_the_outputs_of_frequent_words():
+    network = pseudo_likelihood.WindowNetwork(128, groups=pseudo_likelihood.WordGroups(np.ones(256)))
+    outputs = np.arange(len(network.parts[4]))
+    looked_at = [(len(np.arange(3)[rows]), len(outputs[columns])) for rows, columns, _ in network._choices(np.array([5, 112, 127]))]
+    assert looked_at == [(3, 17), (1, 112)]
+
+
+def test_a_word_has_one_hash_wherever_it_stands():
+    # Made-up texts; the long word and the long gap exceed what is hashed at a time.
+    texts = ["x" * 200000 + " Ab", "ab " + "x" * 200000, " " * 300000 + "ab"]
+    data, ends = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])
+    hashes, counts = word_hashes.hash_words(data, ends)
+    assert counts.tolist() == [2, 2, 1] and hashes[0] == hashes[3] != hashes[1] == hashes[2] == hashes[4]
+
+
 def test_likelihood_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, "a b a b"), (2, "")], "doc_id int, text string")
     rows = pseudo_likelihood.score_texts(docs, *pseudo_likelihood.train_network(docs)).orderBy("n_tokens").collect()

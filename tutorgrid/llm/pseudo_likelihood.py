@@ -7,9 +7,10 @@ trains a copy on its share of the positions, and the copies are averaged by the
 number of words they saw.  Over all rounds every word of the corpus is
 predicted once.
 
-The vocabulary is every word of the corpus.  The network predicts the most
-frequent words themselves and the others digit by digit of their hash: each
-digit starts from the counts of the words that share it, and the words around
+The vocabulary is every word of the corpus.  The network first tells the classes
+of rare words from each other and from the most frequent words.  It then predicts
+a frequent word itself and the others digit by digit of their hash: each digit
+starts from the counts of the words that share it, and the words around
 shift it.  The number of digits grows with the number of distinct words, so a
 group with the same digits stays small.  A word has its group's probability
 times its share of the group's occurrences in all documents, so the
@@ -53,7 +54,7 @@ class WordGroups:
         self.size, self.logs, self.next_digit = len(counts), np.log(np.maximum(counts, 1)), []
         while len(counts) > RARE_CLASSES:
             by_digit = counts.reshape(RARE_CLASSES, -1)
-            self.next_digit.insert(0, np.log(np.maximum(by_digit.T, 1e-9)).astype(np.float32))
+            self.next_digit.insert(0, np.log(np.maximum(by_digit.T, 1e-9)).astype(np.float32, order="C"))
             counts = by_digit.sum(0)
 
     def of(self, words: np.ndarray) -> np.ndarray:
@@ -63,87 +64,106 @@ class WordGroups:
 class WindowNetwork:
     """Predicts a token from the ``REACH`` tokens on each side; all parameters lie in one vector.
 
-    Tokens that stand for a class of words may have a group, whose further
-    digits are predicted too; other tokens have the group -1.  There are ``seen``
-    different tokens on the sides, or as many as are predicted.
+    With ``groups``, the last ``RARE_CLASSES`` tokens stand for classes of words
+    and may have a group, whose further digits are predicted too; other tokens
+    have the group -1.  There are ``seen`` different tokens on the sides, or as
+    many as are predicted.
     """
 
     def __init__(self, vocabulary: int, parameters: np.ndarray | None = None, seed: int = 7,
                  groups: WordGroups | None = None, seen: int | None = None):
         self.next_digit = groups.next_digit if groups else []
-        shapes = [((seen or vocabulary) + 1, WIDTH), (2 * REACH * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, vocabulary), (vocabulary,)]
+        self.words = vocabulary - RARE_CLASSES if groups else vocabulary
+        # With classes, one more output stands for all words together.
+        outputs = vocabulary + 1 if groups else vocabulary
+        shapes = [((seen or vocabulary) + 1, WIDTH), (2 * REACH * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, outputs), (outputs,)]
         sizes = [int(np.prod(shape)) for shape in shapes]
         if parameters is None:
             draw = np.random.default_rng(seed)
             parameters = np.concatenate([draw.normal(0, 1 / np.sqrt(shape[0]) if i else 0.3, size) * (len(shape) > 1)
                                          for i, (shape, size) in enumerate(zip(shapes, sizes, strict=True))]
                                         + [np.zeros(HIDDEN * RARE_CLASSES)] * len(self.next_digit))
-        shapes += [(HIDDEN, RARE_CLASSES)] * len(self.next_digit)
-        sizes += [HIDDEN * RARE_CLASSES] * len(self.next_digit)
+        shapes.append((len(self.next_digit), HIDDEN, RARE_CLASSES))
+        sizes.append(HIDDEN * RARE_CLASSES * len(self.next_digit))
         self.vocabulary, self.parameters = vocabulary, parameters.astype(np.float32)
         cuts = np.cumsum([0, *sizes])
         self.parts = [self.parameters[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], shapes)]
         self.squares = np.full(len(self.parameters), 1e-3, np.float32)
-        self.square_parts = [self.squares[a:b].reshape(shape) for a, b, shape in zip(cuts, cuts[1:], shapes)]
-
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embed, inner, shift, outer, bias = self.parts[:5]
-        x = embed[around].reshape(len(around), -1)
-        h = np.tanh(x @ inner + shift)
-        z = h @ outer
-        z += bias
-        return x, h, _normalise(z)
-
-    def _digits(self, h: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each further digit: its weights, the log-probabilities of its values and the true value of each group."""
-        for k, (weights, counts) in enumerate(zip(self.parts[5:], self.next_digit, strict=True), 1):
-            before = RARE_CLASSES ** k
-            yield weights, _normalise(h @ weights + counts[groups % before]), groups // before % RARE_CLASSES
+
+    def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        embed, inner, shift = self.parts[:3]
+        x = embed.take(around, 0).reshape(len(around), -1)
+        h = x @ inner
+        h += shift
+        return x, np.tanh(h, out=h)
+
+    def _choices(self, tokens: np.ndarray) -> Iterator[tuple[slice | np.ndarray, slice, np.ndarray]]:
+        """The choices that lead to the tokens: positions that make one, its outputs and the output that is right."""
+        if self.words == self.vocabulary:
+            yield slice(None), slice(None), tokens
+            return
+        yield slice(None), slice(self.words, None), np.where(tokens < self.words, RARE_CLASSES, tokens - self.words)
+        whole = np.flatnonzero(tokens < self.words)
+        yield whole, slice(self.words), tokens[whole]
+
+    def _digits(self, h: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+        """Weights and their sums for the values of each further digit, and where those of the true values are."""
+        z, true = np.matmul(h, self.parts[5]), []
+        for k, counts in enumerate(self.next_digit):
+            before = RARE_CLASSES ** (k + 1)
+            z[k] += counts.take(groups % before, 0)
+            true.append(groups // before % RARE_CLASSES)
+        return *_weigh(z), (np.arange(len(z))[:, None], np.arange(len(h)), np.array(true))
 
     def log_probabilities(self, around: np.ndarray, tokens: np.ndarray, groups: np.ndarray | None = None) -> np.ndarray:
         """Log-probability of each token, and its group, given the tokens around it."""
-        found = np.empty(len(tokens), np.float32)
+        found, (outer, bias) = np.zeros(len(tokens), np.float32), self.parts[3:5]
         for at in range(0, len(tokens), _BATCH):
-            own = tokens[at:at + _BATCH]
-            _, h, logs = self._forward(around[at:at + _BATCH])
-            found[at:at + _BATCH] = logs[np.arange(len(own)), own]
+            logs = found[at:at + _BATCH]
+            _, h = self._hidden(around[at:at + _BATCH])
+            for rows, outputs, true in self._choices(tokens[at:at + _BATCH]):
+                e, total = _weigh(h[rows] @ outer[:, outputs] + bias[outputs])
+                logs[rows] += np.log(e[np.arange(len(e)), true]) - np.log(total)
             if self.next_digit:
                 grouped = np.flatnonzero(groups[at:at + _BATCH] >= 0)
-                for _, logs, digit in self._digits(h[grouped], groups[at + grouped]):
-                    found[at + grouped] += logs[np.arange(len(digit)), digit]
+                e, total, true = self._digits(h[grouped], groups[at + grouped])
+                logs[grouped] += (np.log(e[true]) - np.log(total)).sum(0)
         return found
 
     def learn(self, around: np.ndarray, tokens: np.ndarray, groups: np.ndarray | None = None) -> None:
         """One pass of adaptive gradient steps."""
-        embed, inner, _, outer, _ = self.parts[:5]
+        embed, inner, _, outer, bias, digits = self.parts
         for at in range(0, len(tokens), _BATCH):
             near, own = around[at:at + _BATCH], tokens[at:at + _BATCH]
-            x, h, logs = self._forward(near)
-            d = np.exp(logs, out=logs)
-            d[np.arange(len(own)), own] -= 1
-            d /= len(own)
-            dh, digit_steps = d @ outer.T, []
+            x, h = self._hidden(near)
+            dh, outer_step, bias_step, digit_steps = np.zeros_like(h), np.empty_like(outer), np.empty_like(bias), digits
+            for rows, outputs, true in self._choices(own):
+                e, total = _weigh(h[rows] @ outer[:, outputs] + bias[outputs])
+                e /= (total * len(own))[:, None]
+                e[np.arange(len(e)), true] -= 1 / len(own)
+                dh[rows] += e @ outer[:, outputs].T
+                outer_step[:, outputs], bias_step[outputs] = h[rows].T @ e, e.sum(0)
             if self.next_digit:
                 grouped = np.flatnonzero(groups[at:at + _BATCH] >= 0)
-                for weights, logs, digit in self._digits(h[grouped], groups[at + grouped]):
-                    e = np.exp(logs, out=logs)
-                    e[np.arange(len(digit)), digit] -= 1
-                    e /= len(own)
-                    dh[grouped] += e @ weights.T
-                    digit_steps.append(h[grouped].T @ e)
+                e, total, true = self._digits(h[grouped], groups[at + grouped])
+                e /= (total * len(own))[:, :, None]
+                e[true] -= 1 / len(own)
+                dh[grouped] += np.matmul(e, digits.transpose(0, 2, 1)).sum(0)
+                digit_steps = np.matmul(h[grouped].T, e)
             dh *= 1 - h * h
-            dx = (dh @ inner.T).reshape(-1, WIDTH)
-            steps = [np.stack([np.bincount(near.ravel(), dx[:, k], len(embed)) for k in range(WIDTH)], 1),
-                     x.T @ dh, dh.sum(0), h.T @ d, d.sum(0), *digit_steps]
-            for part, square, step in zip(self.parts, self.square_parts, steps, strict=True):
-                square += step.astype(np.float32) ** 2
-                part -= RATE * step.astype(np.float32) / np.sqrt(square)
+            dx, near = (dh @ inner.T).reshape(-1, WIDTH), near.ravel()
+            embed_step = np.stack([np.bincount(near, dx[:, k], len(embed)) for k in range(WIDTH)], 1)
+            step = np.concatenate([part.ravel() for part in (
+                embed_step, x.T @ dh, dh.sum(0), outer_step, bias_step, digit_steps)], dtype=np.float32, casting="same_kind")
+            self.squares += step * step
+            self.parameters -= RATE * step / np.sqrt(self.squares)
 
 
-def _normalise(z: np.ndarray) -> np.ndarray:
-    z -= z.max(1, keepdims=True)
-    z -= np.log(np.exp(z).sum(1, keepdims=True))
-    return z
+def _weigh(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of ``z`` and their sums over the last axis; beyond 80 they would leave the range of 32 bits."""
+    np.clip(z, -80, 80, out=z)
+    np.exp(z, out=z)
+    return z, z @ np.ones(z.shape[-1], z.dtype)
 
 
 def token_ids(words: np.ndarray, frequent: np.ndarray, classes: int = RARE_CLASSES) -> np.ndarray:
@@ -188,7 +208,8 @@ def _positions(words: np.ndarray, counts: np.ndarray, frequent: np.ndarray,
                groups: WordGroups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What stands around each word, the word's token and its group."""
     tokens, seen = token_ids(words, frequent), RARE_CLASSES ** SEEN_DIGITS
-    around = windows(token_ids(words, frequent, seen), counts, len(frequent) + seen)
+    beside = np.where(tokens < len(frequent), tokens, len(frequent) + (words % np.uint64(seen)).astype(np.int64))
+    around = windows(beside, counts, len(frequent) + seen)
     return around, tokens, np.where(tokens >= len(frequent), groups.of(words), -1)
 
 

@@ -17,7 +17,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -28,6 +28,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE = mix((_FOLD.astype(np.uint64) + np.uint64(1)) * _STEP)
+_BASE = _STEP | np.uint64(1)
+_POWERS = np.cumprod(np.full(2 * _BLOCK_BYTES, _BASE))
+#: What takes a power of the base back to the first; odd numbers have an inverse modulo 2^64.
+_BACK = np.cumprod(np.append(np.uint64(1), np.full(_BLOCK_BYTES, np.uint64(pow(int(_BASE), -1, 1 << 64)))))
 
 
 def text_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -62,16 +66,14 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPA
     starts = np.flatnonzero(begins)
     counts = np.diff(np.searchsorted(starts, offsets))
     hashes = np.empty(len(starts), np.uint64)
+    values = np.where(between, np.uint64(0), _BYTE)
     at = 0
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + _BLOCK_BYTES)))
-        stop = starts[to] if to < len(starts) else len(data)
-        letters = np.flatnonzero(word[starts[at]:stop]) + starts[at]
-        heads = np.searchsorted(letters, starts[at:to])
-        lengths = np.diff(np.append(heads, len(letters)))
-        powers = np.cumprod(np.full(int(lengths.max()), _STEP | np.uint64(1)))
-        places = np.arange(len(letters)) - np.repeat(heads, lengths)
-        hashes[at:to] = np.add.reduceat(_BYTE[data[letters]] * powers[places], heads)
+        block = data[starts[at]:starts[to] if to < len(starts) else len(data)]
+        powers = _POWERS if len(block) <= len(_POWERS) else np.cumprod(np.full(len(block), _BASE))
+        places = starts[at:to] - starts[at]
+        hashes[at:to] = np.add.reduceat(values[block] * powers[:len(block)], places) * _BACK[places]
         at = to
     return mix(hashes), counts
 
