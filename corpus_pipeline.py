@@ -29,35 +29,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Every document as one ``row``, with an ``id`` of its own that is ordered like ``doc_id``."""
+    """Every document as one ``row``, with an ``id`` of its own that is ordered like ``doc_id``.
+
+    The ids hold for one reading; write the rows before they are read again.
+    """
     own = F.struct("doc_id", F.monotonically_increasing_id().alias("place"))
-    return cut_lineage(docs.select(own.alias("id"), F.struct("*").alias("row")))
+    return docs.select(own.alias("id"), F.struct("*").alias("row"))
 
 
-def _comparable(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("id").alias("doc_id"), "row.text", "row.source")
+def _comparable(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.select(F.col("id").alias("doc_id"), "row.text", "row.source", *more)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of equal texts, the one with the largest ``doc_id``."""
-    rows = _numbered(docs)
+    rows = cut_lineage(_numbered(docs))
     kept = exact_dedup.exact_duplicates(_comparable(rows)).where("kept").select(F.col("doc_id").alias("id"))
     return rows.join(kept, "id", "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest ``doc_id``."""
-    rows = _numbered(docs)
+    rows = cut_lineage(_numbered(docs))
     kept = jaccard_join.jaccard_groups(_comparable(rows)).where("doc_id = component_id").select(F.col("doc_id").alias("id"))
     return rows.join(kept, "id", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    rows = _numbered(docs)
-    mixed = mixing.weighted_mix(_comparable(rows)).where("copies > 0").select(F.col("doc_id").alias("id"), F.col("copies").cast("int"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return rows.join(mixed, "id").select("row", copies.alias("copy")).select("row.*")
+    mixed = mixing.weighted_mix(_comparable(_numbered(docs), "row"), keep=["row"]).where("copies > 0")
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return mixed.select("row", copies.alias("copy")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,3 +20,15 @@ def test_stages_keep_rows_apart(spark):
     mixed = corpus_pipeline.mix_sources(spark, apart, "")
     assert mixed.columns == docs.columns and mixed.count() > 0
     assert {r["_id"] for r in mixed.collect()} == {7}
+
+
+def test_mixing_shuffles_no_texts(spark):
+    docs = cut_lineage(spark.createDataFrame([(i, f"word{i} " * i, "ab"[i % 2]) for i in range(40)], "doc_id bigint, text string, source string"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = corpus_pipeline.mix_sources(spark, docs, "")
+        assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+        assert set(mixed.collect()) <= set(docs.collect()) and mixed.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -150,14 +150,16 @@ def mix_documents(docs: DataFrame, targets: Callable[[dict], dict], repeats: int
     return filled.withColumn("copies", F.coalesce("_times", F.lit(0)) + extra.cast("long")).select(*docs.columns, "copies")
 
 
-def weighted_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: int = 2) -> DataFrame:
+def weighted_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: int = 2,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Mix documents of one source each: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
 
     Sources in the order of their code points, null last, get the weights in
     turn and share ``share`` times all words; a target stops at ``repeats``
     times its source's words.  ``taken`` counts words, repetitions included.
+    The columns of ``docs`` named in ``keep`` follow; they are never shuffled.
     """
-    sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *keep))
     quotas, sizes = {}, {}
 
     def targets(words: dict) -> dict:
@@ -172,7 +174,7 @@ def weighted_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: f
     known = docs.sparkSession.createDataFrame([(n, sizes[n], float(quotas[n])) for n in quotas],
                                               "name string, source_size long, target double")
     return mixed.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *keep)
 
 
 def source_mix_job(spark: SparkSession, sf_dir: str) -> DataFrame:
